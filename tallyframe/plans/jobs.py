@@ -46,3 +46,94 @@ def trust_by_frustration(spark: SparkSession, folder: str) -> DataFrame:
 def trust_by_task(spark: SparkSession, folder: str) -> DataFrame:
     s = staged(spark, folder)
     return marts.trust_by_task(s, long.tasks_long(s))
+
+
+# --- checks ------------------------------------------------------------------
+
+from tallyframe.plans import model_checks as checks  # noqa: E402
+
+
+def _models(spark: SparkSession, folder: str) -> checks.Models:
+    return checks.build_models(staged(spark, folder))
+
+
+def not_null_violations(spark: SparkSession, folder: str) -> DataFrame:
+    return checks.not_null_violations(_models(spark, folder))
+
+
+def accepted_value_violations(spark: SparkSession, folder: str) -> DataFrame:
+    return checks.accepted_value_violations(_models(spark, folder))
+
+
+def orphan_long_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return checks.orphan_long_rows(_models(spark, folder))
+
+
+def duplicate_response_ids(spark: SparkSession, folder: str) -> DataFrame:
+    return checks.duplicate_response_ids(staged(spark, folder))
+
+
+def check_frustrations_grain(spark: SparkSession, folder: str) -> DataFrame:
+    return checks.check_frustrations_grain(frustrations_long(spark, folder))
+
+
+def check_tasks_grain(spark: SparkSession, folder: str) -> DataFrame:
+    return checks.check_tasks_grain(tasks_long(spark, folder))
+
+
+def check_role_mart_grain(spark: SparkSession, folder: str) -> DataFrame:
+    return checks.check_role_mart_grain(trust_by_role(spark, folder))
+
+
+def check_frustration_mart_grain(spark: SparkSession, folder: str) -> DataFrame:
+    return checks.check_frustration_mart_grain(trust_by_frustration(spark, folder))
+
+
+def check_task_mart_grain(spark: SparkSession, folder: str) -> DataFrame:
+    return checks.check_task_mart_grain(trust_by_task(spark, folder))
+
+
+def check_single_status(spark: SparkSession, folder: str) -> DataFrame:
+    return checks.check_single_status(tasks_long(spark, folder))
+
+
+def check_frustrations_reconcile(spark: SparkSession, folder: str) -> DataFrame:
+    s = staged(spark, folder)
+    return checks.check_frustrations_reconcile(spark, s, long.frustrations_long(s))
+
+
+def check_complete_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    return checks.check_complete_distribution(trust_by_role(spark, folder))
+
+
+def check_flag_and_rank(spark: SparkSession, folder: str) -> DataFrame:
+    return checks.check_flag_and_rank(trust_by_frustration(spark, folder))
+
+
+def check_status_shares(spark: SparkSession, folder: str) -> DataFrame:
+    return checks.check_status_shares(trust_by_task(spark, folder))
+
+
+def check_frustration_shares(spark: SparkSession, folder: str) -> DataFrame:
+    return checks.check_frustration_shares(trust_by_frustration(spark, folder))
+
+
+def check_task_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    return checks.check_task_metrics(trust_by_task(spark, folder))
+
+
+def check_task_share_bounds(spark: SparkSession, folder: str) -> DataFrame:
+    return checks.check_task_share_bounds(trust_by_task(spark, folder))
+
+
+def check_role_share_bounds(spark: SparkSession, folder: str) -> DataFrame:
+    return checks.check_role_share_bounds(trust_by_role(spark, folder))
+
+
+def check_task_mart_reconcile(spark: SparkSession, folder: str) -> DataFrame:
+    s = staged(spark, folder)
+    return checks.check_task_mart_reconcile(spark, s, marts.trust_by_task(s, long.tasks_long(s)))
+
+
+def quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    return checks.quality_report(spark, _models(spark, folder))
