@@ -137,3 +137,162 @@ def check_task_mart_reconcile(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality_report(spark: SparkSession, folder: str) -> DataFrame:
     return checks.quality_report(spark, _models(spark, folder))
+
+
+# --- audits ------------------------------------------------------------------
+
+from tallyframe.plans import audits  # noqa: E402
+
+
+def audit_frustrations_long(spark: SparkSession, folder: str) -> DataFrame:
+    s = staged(spark, folder)
+    return audits.audit_frustrations_long(spark, s, long.frustrations_long(s))
+
+
+def audit_tasks_long(spark: SparkSession, folder: str) -> DataFrame:
+    s = staged(spark, folder)
+    return audits.audit_tasks_long(spark, s, long.tasks_long(s))
+
+
+def response_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.response_coverage(staged(spark, folder))
+
+
+def audit_write_in_columns(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.audit_write_in_columns(staged(spark, folder))
+
+
+# --- profiles, cross-tabulations, technology, ranks, compensation, events ----
+
+from tallyframe.plans import compensation, crosstabs, events, profiles, ranks, technology  # noqa: E402
+
+
+def _raw(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "survey_responses")
+
+
+def unexpected_labels_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return profiles.unexpected_labels_profile(
+        _raw(spark, folder), read_table(spark, folder, "question_catalog"), read_table(spark, folder, "answer_options")
+    )
+
+
+def question_response_rates(spark: SparkSession, folder: str) -> DataFrame:
+    return profiles.question_response_rates(_raw(spark, folder))
+
+
+def write_in_texts(spark: SparkSession, folder: str) -> DataFrame:
+    return profiles.write_in_texts(_raw(spark, folder), read_table(spark, folder, "question_catalog"))
+
+
+def multiselect_option_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return profiles.multiselect_option_counts(
+        _raw(spark, folder), read_table(spark, folder, "question_catalog"), read_table(spark, folder, "answer_options")
+    )
+
+
+def agent_impact_long(spark: SparkSession, folder: str) -> DataFrame:
+    return long.agent_impact_long(staged(spark, folder))
+
+
+def agent_challenges_long(spark: SparkSession, folder: str) -> DataFrame:
+    return long.agent_challenges_long(staged(spark, folder))
+
+
+def agent_impact_by_trust(spark: SparkSession, folder: str) -> DataFrame:
+    s = staged(spark, folder)
+    return crosstabs.agent_impact_by_trust(s, long.agent_impact_long(s))
+
+
+def technology_usage_long(spark: SparkSession, folder: str) -> DataFrame:
+    return long.technology_usage_long(staged(spark, folder))
+
+
+def technology_admiration(spark: SparkSession, folder: str) -> DataFrame:
+    return technology.technology_admiration(technology_usage_long(spark, folder))
+
+
+def language_pair_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return technology.language_pair_counts(technology_usage_long(spark, folder))
+
+
+def language_have_want_transitions(spark: SparkSession, folder: str) -> DataFrame:
+    return technology.language_have_want_transitions(technology_usage_long(spark, folder))
+
+
+def frequent_language_sets(spark: SparkSession, folder: str) -> DataFrame:
+    return technology.frequent_language_sets(technology_usage_long(spark, folder))
+
+
+def technology_components(spark: SparkSession, folder: str) -> DataFrame:
+    return technology.technology_components(technology_usage_long(spark, folder))
+
+
+def trust_by_country(spark: SparkSession, folder: str) -> DataFrame:
+    return crosstabs.trust_by_country(staged(spark, folder))
+
+
+def trust_by_experience_band(spark: SparkSession, folder: str) -> DataFrame:
+    return crosstabs.trust_by_experience_band(staged(spark, folder))
+
+
+def ai_sentiment_by_role(spark: SparkSession, folder: str) -> DataFrame:
+    return crosstabs.ai_sentiment_by_role(staged(spark, folder))
+
+
+def frustration_by_role(spark: SparkSession, folder: str) -> DataFrame:
+    s = staged(spark, folder)
+    return crosstabs.frustration_by_role(s, long.frustrations_long(s))
+
+
+def frustration_pair_counts(spark: SparkSession, folder: str) -> DataFrame:
+    s = staged(spark, folder)
+    return crosstabs.frustration_pair_counts(s, long.frustrations_long(s))
+
+
+def task_adoption_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return crosstabs.task_adoption_summary(tasks_long(spark, folder))
+
+
+def rank_top_choice(spark: SparkSession, folder: str) -> DataFrame:
+    return ranks.rank_top_choice(_raw(spark, folder))
+
+
+def rank_position_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    return ranks.rank_position_distribution(_raw(spark, folder))
+
+
+def job_satisfaction_by_remote_work(spark: SparkSession, folder: str) -> DataFrame:
+    return compensation.job_satisfaction_by_remote_work(staged(spark, folder))
+
+
+def compensation_summary_by_role(spark: SparkSession, folder: str) -> DataFrame:
+    return compensation.compensation_summary_by_role(staged(spark, folder))
+
+
+def approx_compensation_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return compensation.approx_compensation_quantiles(staged(spark, folder))
+
+
+def _events(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "response_events")
+
+
+def session_durations(spark: SparkSession, folder: str) -> DataFrame:
+    return events.session_durations(_events(spark, folder))
+
+
+def abandoned_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    return events.abandoned_sessions(_events(spark, folder))
+
+
+def completion_funnel_by_channel(spark: SparkSession, folder: str) -> DataFrame:
+    return events.completion_funnel_by_channel(_events(spark, folder))
+
+
+def late_event_report(spark: SparkSession, folder: str) -> DataFrame:
+    return events.late_event_report(_events(spark, folder))
+
+
+def export_log_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    return events.export_log_reconciliation(_raw(spark, folder), _events(spark, folder))

@@ -89,3 +89,28 @@ def rebuild_trust_by_task(spark: SparkSession, staged: DataFrame) -> DataFrame:
     FROM c JOIN gb ON c.lvl = gb.lvl JOIN tb ON c.lvl = tb.lvl AND c.task = tb.task
     """
     return spark.sql(q, staged=staged)
+
+
+def rebuild_tasks_long(spark: SparkSession, staged: DataFrame) -> DataFrame:
+    """Expected long task rows, rebuilt from the five staged status cells with Spark SQL."""
+    branches = " UNION ALL ".join(
+        f"SELECT response_id, '{label}' AS status, {order} AS status_order, "
+        f"{_CLEAN.format(c=col)} AS cell FROM {{staged}}"
+        for col, label, order in _TASK_STATUS
+    )
+    q = f"""
+    WITH cells AS ({branches}),
+    toks AS (
+        SELECT response_id, status, status_order, split(cell, '[;]', -1) AS parts
+        FROM cells WHERE cell IS NOT NULL
+    )
+    SELECT response_id,
+           CASE WHEN trim(t.tok) = 'Other (write in):' THEN 'Other' ELSE trim(t.tok) END AS ai_task,
+           status AS ai_task_status, CAST(status_order AS INT) AS ai_task_status_order,
+           CAST(min(t.pos) AS INT) AS task_position
+    FROM toks
+    LATERAL VIEW explode(transform(parts, (x, i) -> named_struct('tok', x, 'pos', i + 1))) z AS t
+    WHERE length(trim(t.tok)) > 0
+    GROUP BY 1, 2, 3, 4
+    """
+    return spark.sql(q, staged=staged)
