@@ -32,29 +32,19 @@ def add_share(
     return df.withColumn(out, expr)
 
 
-def level_distribution(
+def level_counters(
     df: DataFrame,
     group: str,
     level: str,
     id_col: str,
     levels: Sequence[tuple[str, int]],
-    out_group: str,
-    out_level: str,
-    out_order: str,
-    out_count: str,
-    out_base: str,
-    out_share: str,
+    out_base: str = "_base",
 ) -> DataFrame:
-    """Zero-filled distribution of ``level`` within each ``group``.
+    """Per group: distinct respondents (``out_base``) and, per known level i, distinct respondents ``_n<i>``.
 
-    The population is the rows with both columns present.  The group base counts
-    every distinct respondent of the group, whatever its level text; each of the
-    known ``levels`` gets one row per group with the distinct respondents giving
-    exactly that text (0 if none) and its half-up share of the base.
-
-    Plan: one aggregation keyed on (group, respondent) that sets a flag per known
-    level, then a tiny per-group sum and a literal explode to the level rows --
-    no join and no cross product.
+    The population is the rows with both columns present.  One aggregation keyed
+    on (group, respondent) sets a flag per known level; a tiny per-group sum
+    follows.  The counters add up over batches holding disjoint respondents.
     """
     pop = df.filter(F.col(group).isNotNull() & F.col(level).isNotNull())
     flags = [
@@ -62,21 +52,36 @@ def level_distribution(
         for i, (label, _) in enumerate(levels)
     ]
     per_respondent = pop.groupBy(group, id_col).agg(*flags)
-    per_group = per_respondent.groupBy(group).agg(
+    return per_respondent.groupBy(group).agg(
         F.count(F.lit(1)).alias(out_base),
         *[F.sum(f"_l{i}").cast("long").alias(f"_n{i}") for i in range(len(levels))],
     )
+
+
+def level_cells(
+    counters: DataFrame,
+    group: str,
+    levels: Sequence[tuple[str, int]],
+    out_group: str,
+    out_level: str,
+    out_order: str,
+    out_count: str,
+    out_base: str,
+    out_share: str,
+    base: str = "_base",
+) -> DataFrame:
+    """Explode level counters to one row per group and known level, with the half-up share of the base."""
     cells = F.array(
         *[
             F.struct(
                 F.lit(label).alias(out_level),
                 F.lit(order).cast("int").alias(out_order),
-                F.col(f"_n{i}").alias(out_count),
+                F.col(f"_n{i}").cast("long").alias(out_count),
             )
             for i, (label, order) in enumerate(levels)
         ]
     )
-    exploded = per_group.select(F.col(group).alias(out_group), out_base, F.inline(cells))
+    exploded = counters.select(F.col(group).alias(out_group), F.col(base).cast("long").alias(out_base), F.inline(cells))
     return exploded.select(
         out_group,
         out_level,
@@ -87,6 +92,31 @@ def level_distribution(
     )
 
 
+def level_distribution(
+    df: DataFrame,
+    group: str,
+    level: str,
+    id_col: str,
+    levels: Sequence[tuple[str, int]],
+    out_group: str,
+    out_level: str,
+    out_order: str,
+    out_count: str,
+    out_base: str,
+    out_share: str,
+) -> DataFrame:
+    """Zero-filled distribution of ``level`` within each ``group``.
+
+    The group base counts every distinct respondent of the group, whatever its
+    level text; each of the known ``levels`` gets one row per group with the
+    distinct respondents giving exactly that text (0 if none) and its half-up
+    share of the base.  Two small aggregations and a literal explode: no join
+    and no cross product.
+    """
+    counters = level_counters(df, group, level, id_col, levels)
+    return level_cells(counters, group, levels, out_group, out_level, out_order, out_count, out_base, out_share)
+
+
 def dense_rank_desc(
     df: DataFrame,
     by: Sequence[str],

@@ -124,3 +124,22 @@ def agent_impact_by_trust(staged: DataFrame, impact: DataFrame) -> DataFrame:
         staged, impact, "statement", "agreement_level", "agreement_order",
         "trust_statement_respondent_count", "respondent_share_within_trust_statement",
     )
+
+
+def approx_respondents_by_cell(staged: DataFrame, frustrations: DataFrame, rsd: float = 0.01) -> DataFrame:
+    """Approximate distinct respondents per (trust level, frustration option) and per trust level.
+
+    Cells are the observed ones of the frustration mart; counts come from
+    HyperLogLog++ sketches merged across tasks (relative error about ``rsd``),
+    so no exact-distinct shuffle on the respondent id is needed for the counts.
+    """
+    joined = frustrations.select(ID, "ai_frustration").join(marts.known_trust_rows(staged), ID)
+    cells = joined.groupBy("ai_trust_level", "ai_frustration").agg(
+        F.approx_count_distinct(ID, rsd).cast("double").alias("approx_respondent_count")
+    )
+    groups = joined.groupBy("ai_trust_level").agg(
+        F.approx_count_distinct(ID, rsd).cast("double").alias("approx_trust_group_count")
+    )
+    return cells.join(F.broadcast(groups), "ai_trust_level").select(
+        "ai_trust_level", "ai_frustration", "approx_respondent_count", "approx_trust_group_count"
+    )

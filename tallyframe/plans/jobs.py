@@ -296,3 +296,91 @@ def late_event_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def export_log_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     return events.export_log_reconciliation(_raw(spark, folder), _events(spark, folder))
+
+
+# --- stored outputs: build, exports, streaming -------------------------------
+
+import hashlib  # noqa: E402
+import uuid  # noqa: E402
+
+from tallyframe.plans import build  # noqa: E402
+from tallyframe.sources.storage import job_folder  # noqa: E402
+from tallyframe.streaming import events as stream_events  # noqa: E402
+from tallyframe.streaming import marts as stream_marts  # noqa: E402
+
+
+def run_folder(spark: SparkSession, folder: str, name: str) -> str:
+    """A stable output folder for job ``name`` on input ``folder`` (reruns overwrite it)."""
+    key = hashlib.sha1(folder.rstrip("/").encode()).hexdigest()[:12]
+    return job_folder(spark, "runs", key, name)
+
+
+def fresh_folder(spark: SparkSession, name: str) -> str:
+    """A new folder for one run of a streaming job (its own checkpoint and tables)."""
+    return job_folder(spark, "streams", name, uuid.uuid4().hex)
+
+
+def survey_build(spark: SparkSession, folder: str) -> DataFrame:
+    return build.survey_build(spark, _raw(spark, folder), run_folder(spark, folder, "survey_build"))
+
+
+def quality_report_stored(spark: SparkSession, folder: str) -> DataFrame:
+    """The quality report over models stored once (faster than the fully lazy report)."""
+    out = run_folder(spark, folder, "quality_report")
+    return checks.quality_report(spark, build.store_models(spark, _raw(spark, folder), out))
+
+
+def export_role_mart_csv(spark: SparkSession, folder: str) -> DataFrame:
+    path = run_folder(spark, folder, "exports") + "/trust_by_role"
+    build.export_role_mart(trust_by_role(spark, folder), path)
+    return build.read_export(spark, path)
+
+
+def export_frustration_mart_csv(spark: SparkSession, folder: str) -> DataFrame:
+    path = run_folder(spark, folder, "exports") + "/trust_by_frustration"
+    build.export_frustration_mart(trust_by_frustration(spark, folder), path)
+    return build.read_export(spark, path)
+
+
+def numeric_cast_failures(spark: SparkSession, folder: str) -> DataFrame:
+    """Quarantine table of unconvertible numeric cells, stored and read back."""
+    path = run_folder(spark, folder, "quarantine") + "/numeric_cast_failures"
+    from tallyframe.sources.sinks import publish_table
+
+    return publish_table(profiles.numeric_cast_failures(_raw(spark, folder)), path)
+
+
+def deduplicated_events(spark: SparkSession, folder: str) -> DataFrame:
+    return stream_events.deduplicated_events(
+        spark, stream_events.event_stream(spark, folder), fresh_folder(spark, "deduplicated_events")
+    )
+
+
+def response_status_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    return stream_events.response_status_upsert(
+        spark, stream_events.event_stream(spark, folder), fresh_folder(spark, "response_status_upsert")
+    )
+
+
+def completed_responses_stream(spark: SparkSession, folder: str) -> DataFrame:
+    return stream_events.completed_responses_stream(
+        spark, stream_events.event_stream(spark, folder), fresh_folder(spark, "completed_responses_stream")
+    )
+
+
+def daily_completions_windowed(spark: SparkSession, folder: str) -> DataFrame:
+    return stream_events.daily_completions_windowed(
+        spark, stream_events.event_stream(spark, folder), fresh_folder(spark, "daily_completions_windowed")
+    )
+
+
+def streaming_trust_by_role(spark: SparkSession, folder: str) -> DataFrame:
+    return stream_marts.streaming_trust_by_role(
+        spark, stream_events.event_stream(spark, folder), _raw(spark, folder),
+        fresh_folder(spark, "streaming_trust_by_role"),
+    )
+
+
+def approx_respondents_by_cell(spark: SparkSession, folder: str) -> DataFrame:
+    s = staged(spark, folder)
+    return crosstabs.approx_respondents_by_cell(s, long.frustrations_long(s))

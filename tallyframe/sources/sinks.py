@@ -66,6 +66,8 @@ def export_csv(
         .option("escape", '"')
         .option("quoteAll", False)
         .option("emptyValue", '""')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("encoding", "UTF-8")
         .csv(path)
     )
