@@ -8,8 +8,11 @@ from tests.compare import duck_rows, same_rows
 NAMES = sql.available()
 
 
+SPECIAL = {"stage_responses": jobs.stage_responses_job, "quality_report": jobs.quality_report_stored}
+
+
 def job_for(name):
-    return getattr(jobs, name)
+    return SPECIAL.get(name) or getattr(jobs, name)
 
 
 @pytest.mark.parametrize("name", NAMES)
