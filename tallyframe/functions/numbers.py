@@ -16,8 +16,9 @@ def to_decimal(text: Column, precision: int = 38, scale: int = 0) -> Column:
     are accepted (``'1e3'``), and values that overflow the type (``'1e40'``),
     grouping commas, units, ``NaN`` and non-ASCII digits give null.
     """
+    # Only ASCII text can be a plain numeral; the cast rejects every other ASCII text.
     return F.when(
-        text.rlike(NUMERAL_PATTERN), text.try_cast(f"decimal({precision},{scale})")
+        F.octet_length(text) == F.length(text), text.try_cast(f"decimal({precision},{scale})")
     )
 
 

@@ -1,8 +1,8 @@
 """The end-to-end build: staged view, long views, stored marts, dashboard exports and all checks.
 
 The raw table is scanned once: a narrow staged copy (the columns the models and
-checks read) and the two long tables are stored under the run folder, and the
-marts and checks read those.  The published views stay lazy definitions over
+checks read), the two long tables and the marts are persisted while the marts
+are stored and the checks run.  The published views stay lazy definitions over
 the raw table.  Every store overwrites, so a rerun after a stop, or on the same
 input, leaves the same tables and returns the same rows.
 """
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyframe.plans import long as long_models
 from tallyframe.plans import marts as mart_models
-from tallyframe.plans.model_checks import Models, quality_report
+from tallyframe.plans.model_checks import Models, run_checks
 from tallyframe.plans.schema import RAW_TO_STAGED, TASK_STATUS_COLUMNS
 from tallyframe.plans.staging import stage_responses
 from tallyframe.sources.sinks import export_csv, publish_table, publish_view, read_csv_text
@@ -26,31 +26,52 @@ MODEL_COLUMNS = [
 ]
 
 
-def store_models(spark: SparkSession, raw: DataFrame, out: str) -> Models:
-    """Build the six models from raw answers, storing the narrow staged copy, long tables and marts."""
-    staged = stage_responses(raw)
-    narrow = publish_table(staged.select(*MODEL_COLUMNS), f"{out}/work/stage_responses")
-    fl = publish_table(long_models.frustrations_long(narrow), f"{out}/work/frustrations_long")
-    tl = publish_table(long_models.tasks_long(narrow), f"{out}/work/tasks_long")
-    role = publish_table(mart_models.trust_by_role(narrow), f"{out}/marts/trust_by_role")
-    fr = publish_table(mart_models.trust_by_frustration(narrow, fl), f"{out}/marts/trust_by_frustration")
-    task = publish_table(mart_models.trust_by_task(narrow, tl), f"{out}/marts/trust_by_task")
-    return Models(narrow, fl, tl, role, fr, task)
+def cached_models(raw: DataFrame) -> tuple[Models, list[DataFrame]]:
+    """The six models with the narrow staged copy, the long tables and the marts persisted.
+
+    The checks read each of them several times; persisting (memory, spilling to
+    disk) computes each once.  A lost cached block is recomputed from lineage.
+    Returns the models and the frames to unpersist afterwards.
+    """
+    narrow = stage_responses(raw, MODEL_COLUMNS).persist()
+    fl = long_models.frustrations_long(narrow).persist()
+    tl = long_models.tasks_long(narrow).persist()
+    role = mart_models.trust_by_role(narrow).persist()
+    fr = mart_models.trust_by_frustration(narrow, fl).persist()
+    task = mart_models.trust_by_task(narrow, tl).persist()
+    models = Models(narrow, fl, tl, role, fr, task)
+    return models, [narrow, fl, tl, role, fr, task]
+
+
+def checked_report(spark: SparkSession, models: Models) -> DataFrame:
+    """The 67-row quality report over the models."""
+    return run_checks(spark, models)
 
 
 def survey_build(spark: SparkSession, raw: DataFrame, out: str) -> DataFrame:
     """Build and publish every model, export the role and frustration marts, run the 67 checks.
 
-    Returns the stored quality report: one (model, check, failing_rows) row per
-    check.  A failing check is reported, never raised.
+    The staged view and the two long views are published lazily; the three marts
+    are written as tables under ``out/marts`` (replaced on each run) and exported
+    as CSV under ``out/exports``.  Returns the stored quality report: one
+    (model, check, failing_rows) row per check.  A failing check is reported,
+    never raised.
     """
     staged = publish_view(stage_responses(raw), "stage_responses")
     publish_view(long_models.frustrations_long(staged), "frustrations_long")
     publish_view(long_models.tasks_long(staged), "tasks_long")
-    models = store_models(spark, raw, out)
-    export_role_mart(models.trust_by_role, f"{out}/exports/trust_by_role")
-    export_frustration_mart(models.trust_by_frustration, f"{out}/exports/trust_by_frustration")
-    return publish_table(quality_report(spark, models), f"{out}/quality_report")
+    models, cached = cached_models(raw)
+    try:
+        role = publish_table(models.trust_by_role, f"{out}/marts/trust_by_role")
+        fr = publish_table(models.trust_by_frustration, f"{out}/marts/trust_by_frustration")
+        task = publish_table(models.trust_by_task, f"{out}/marts/trust_by_task")
+        export_role_mart(role, f"{out}/exports/trust_by_role")
+        export_frustration_mart(fr, f"{out}/exports/trust_by_frustration")
+        stored = Models(models.stage_responses, models.frustrations_long, models.tasks_long, role, fr, task)
+        return publish_table(run_checks(spark, stored), f"{out}/quality_report")
+    finally:
+        for df in cached:
+            df.unpersist()
 
 
 def export_role_mart(mart: DataFrame, path: str) -> str:

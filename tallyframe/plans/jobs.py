@@ -13,38 +13,65 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyframe.plans import long, marts
 from tallyframe.plans.staging import stage_responses
-from tallyframe.sources.tables import read_table
-
-
-def staged(spark: SparkSession, folder: str) -> DataFrame:
-    """The staged answers of the folder's ``survey_responses`` table."""
-    return stage_responses(read_table(spark, folder, "survey_responses"))
+from tallyframe.sources.tables import read_table, spread_small_input
+
+
+def staged(spark: SparkSession, folder: str, columns: list[str] | None = None) -> DataFrame:
+    """The staged answers of the folder's ``survey_responses`` table (only ``columns`` when given)."""
+    return stage_responses(read_table(spark, folder, "survey_responses"), columns)
+
+
+ID = "response_id"
+TASK_COLUMNS = [
+    "ai_tasks_currently_mostly_ai", "ai_tasks_currently_partially_ai", "ai_tasks_plan_to_mostly_use",
+    "ai_tasks_plan_to_partially_use", "ai_tasks_do_not_plan_to_use",
+]
+FRUSTRATION_INPUT = [ID, "ai_frustrations"]
+TASK_INPUT = [ID, *TASK_COLUMNS]
+ROLE_INPUT = [ID, "developer_role", "ai_trust_level"]
+FRUSTRATION_MART_INPUT = [ID, "ai_trust_level", "ai_frustrations"]
+TASK_MART_INPUT = [ID, "ai_trust_level", *TASK_COLUMNS]
+AGENT_IMPACT_INPUT = [ID] + [c for c in (
+    "ai_agent_impact_strongly_agree", "ai_agent_impact_somewhat_agree", "ai_agent_impact_neutral",
+    "ai_agent_impact_somewhat_disagree", "ai_agent_impact_strongly_disagree")]
+AGENT_CHALLENGES_INPUT = [ID] + [c for c in (
+    "ai_agent_challenges_strongly_agree", "ai_agent_challenges_somewhat_agree", "ai_agent_challenges_neutral",
+    "ai_agent_challenges_somewhat_disagree", "ai_agent_challenges_strongly_disagree")]
+MODEL_INPUT = [
+    ID, "developer_role", "ai_trust_level", "ai_frustrations", "purchase_influence",
+    "technology_selection_context", *TASK_COLUMNS,
+]
+TECHNOLOGY_INPUT = [ID] + [c for c, _, _ in long.technology_columns()]
 
 
 def stage_responses_job(spark: SparkSession, folder: str) -> DataFrame:
-    """All 172 staged columns."""
-    return staged(spark, folder)
+    """All 172 staged columns.
+
+    Full-width staging is the heaviest per-row step; an answer table stored in
+    fewer splits than there are cores is spread over them first.
+    """
+    return stage_responses(spread_small_input(read_table(spark, folder, "survey_responses")))
 
 
 def frustrations_long(spark: SparkSession, folder: str) -> DataFrame:
-    return long.frustrations_long(staged(spark, folder))
+    return long.frustrations_long(staged(spark, folder, FRUSTRATION_INPUT))
 
 
 def tasks_long(spark: SparkSession, folder: str) -> DataFrame:
-    return long.tasks_long(staged(spark, folder))
+    return long.tasks_long(staged(spark, folder, TASK_INPUT))
 
 
 def trust_by_role(spark: SparkSession, folder: str) -> DataFrame:
-    return marts.trust_by_role(staged(spark, folder))
+    return marts.trust_by_role(staged(spark, folder, ROLE_INPUT))
 
 
 def trust_by_frustration(spark: SparkSession, folder: str) -> DataFrame:
-    s = staged(spark, folder)
+    s = staged(spark, folder, FRUSTRATION_MART_INPUT)
     return marts.trust_by_frustration(s, long.frustrations_long(s))
 
 
 def trust_by_task(spark: SparkSession, folder: str) -> DataFrame:
-    s = staged(spark, folder)
+    s = staged(spark, folder, TASK_MART_INPUT)
     return marts.trust_by_task(s, long.tasks_long(s))
 
 
@@ -54,7 +81,7 @@ from tallyframe.plans import model_checks as checks  # noqa: E402
 
 
 def _models(spark: SparkSession, folder: str) -> checks.Models:
-    return checks.build_models(staged(spark, folder))
+    return checks.build_models(staged(spark, folder, MODEL_INPUT))
 
 
 def not_null_violations(spark: SparkSession, folder: str) -> DataFrame:
@@ -70,7 +97,7 @@ def orphan_long_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def duplicate_response_ids(spark: SparkSession, folder: str) -> DataFrame:
-    return checks.duplicate_response_ids(staged(spark, folder))
+    return checks.duplicate_response_ids(staged(spark, folder, [ID]))
 
 
 def check_frustrations_grain(spark: SparkSession, folder: str) -> DataFrame:
@@ -98,7 +125,7 @@ def check_single_status(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def check_frustrations_reconcile(spark: SparkSession, folder: str) -> DataFrame:
-    s = staged(spark, folder)
+    s = staged(spark, folder, FRUSTRATION_INPUT)
     return checks.check_frustrations_reconcile(spark, s, long.frustrations_long(s))
 
 
@@ -131,7 +158,7 @@ def check_role_share_bounds(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def check_task_mart_reconcile(spark: SparkSession, folder: str) -> DataFrame:
-    s = staged(spark, folder)
+    s = staged(spark, folder, TASK_MART_INPUT)
     return checks.check_task_mart_reconcile(spark, s, marts.trust_by_task(s, long.tasks_long(s)))
 
 
@@ -145,17 +172,18 @@ from tallyframe.plans import audits  # noqa: E402
 
 
 def audit_frustrations_long(spark: SparkSession, folder: str) -> DataFrame:
-    s = staged(spark, folder)
+    s = staged(spark, folder, FRUSTRATION_INPUT)
     return audits.audit_frustrations_long(spark, s, long.frustrations_long(s))
 
 
 def audit_tasks_long(spark: SparkSession, folder: str) -> DataFrame:
-    s = staged(spark, folder)
+    s = staged(spark, folder, TASK_INPUT)
     return audits.audit_tasks_long(spark, s, long.tasks_long(s))
 
 
 def response_coverage(spark: SparkSession, folder: str) -> DataFrame:
-    return audits.response_coverage(staged(spark, folder))
+    cols = [ID, "ai_trust_level", "ai_frustrations", "developer_role", *TASK_COLUMNS]
+    return audits.response_coverage(staged(spark, folder, cols))
 
 
 def audit_write_in_columns(spark: SparkSession, folder: str) -> DataFrame:
@@ -192,20 +220,20 @@ def multiselect_option_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def agent_impact_long(spark: SparkSession, folder: str) -> DataFrame:
-    return long.agent_impact_long(staged(spark, folder))
+    return long.agent_impact_long(staged(spark, folder, AGENT_IMPACT_INPUT))
 
 
 def agent_challenges_long(spark: SparkSession, folder: str) -> DataFrame:
-    return long.agent_challenges_long(staged(spark, folder))
+    return long.agent_challenges_long(staged(spark, folder, AGENT_CHALLENGES_INPUT))
 
 
 def agent_impact_by_trust(spark: SparkSession, folder: str) -> DataFrame:
-    s = staged(spark, folder)
+    s = staged(spark, folder, [*AGENT_IMPACT_INPUT, "ai_trust_level"])
     return crosstabs.agent_impact_by_trust(s, long.agent_impact_long(s))
 
 
 def technology_usage_long(spark: SparkSession, folder: str) -> DataFrame:
-    return long.technology_usage_long(staged(spark, folder))
+    return long.technology_usage_long(staged(spark, folder, TECHNOLOGY_INPUT))
 
 
 def technology_admiration(spark: SparkSession, folder: str) -> DataFrame:
@@ -229,24 +257,25 @@ def technology_components(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def trust_by_country(spark: SparkSession, folder: str) -> DataFrame:
-    return crosstabs.trust_by_country(staged(spark, folder))
+    return crosstabs.trust_by_country(staged(spark, folder, [ID, "country", "ai_trust_level"]))
 
 
 def trust_by_experience_band(spark: SparkSession, folder: str) -> DataFrame:
-    return crosstabs.trust_by_experience_band(staged(spark, folder))
+    cols = [ID, "years_coding_total", "ai_trust_level"]
+    return crosstabs.trust_by_experience_band(staged(spark, folder, cols))
 
 
 def ai_sentiment_by_role(spark: SparkSession, folder: str) -> DataFrame:
-    return crosstabs.ai_sentiment_by_role(staged(spark, folder))
+    return crosstabs.ai_sentiment_by_role(staged(spark, folder, [ID, "developer_role", "ai_sentiment"]))
 
 
 def frustration_by_role(spark: SparkSession, folder: str) -> DataFrame:
-    s = staged(spark, folder)
+    s = staged(spark, folder, [ID, "developer_role", "ai_frustrations"])
     return crosstabs.frustration_by_role(s, long.frustrations_long(s))
 
 
 def frustration_pair_counts(spark: SparkSession, folder: str) -> DataFrame:
-    s = staged(spark, folder)
+    s = staged(spark, folder, FRUSTRATION_MART_INPUT)
     return crosstabs.frustration_pair_counts(s, long.frustrations_long(s))
 
 
@@ -263,15 +292,18 @@ def rank_position_distribution(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def job_satisfaction_by_remote_work(spark: SparkSession, folder: str) -> DataFrame:
-    return compensation.job_satisfaction_by_remote_work(staged(spark, folder))
+    cols = [ID, "remote_work", "job_satisfaction_score"]
+    return compensation.job_satisfaction_by_remote_work(staged(spark, folder, cols))
 
 
 def compensation_summary_by_role(spark: SparkSession, folder: str) -> DataFrame:
-    return compensation.compensation_summary_by_role(staged(spark, folder))
+    cols = [ID, "developer_role", "compensation_yearly_usd"]
+    return compensation.compensation_summary_by_role(staged(spark, folder, cols))
 
 
 def approx_compensation_quantiles(spark: SparkSession, folder: str) -> DataFrame:
-    return compensation.approx_compensation_quantiles(staged(spark, folder))
+    cols = [ID, "developer_role", "compensation_yearly_usd"]
+    return compensation.approx_compensation_quantiles(staged(spark, folder, cols))
 
 
 def _events(spark: SparkSession, folder: str) -> DataFrame:
@@ -325,9 +357,13 @@ def survey_build(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quality_report_stored(spark: SparkSession, folder: str) -> DataFrame:
-    """The quality report over models stored once (faster than the fully lazy report)."""
-    out = run_folder(spark, folder, "quality_report")
-    return checks.quality_report(spark, build.store_models(spark, _raw(spark, folder), out))
+    """The quality report over models computed once (persisted while the checks run)."""
+    models, cached = build.cached_models(_raw(spark, folder))
+    try:
+        return build.checked_report(spark, models)
+    finally:
+        for df in cached:
+            df.unpersist()
 
 
 def export_role_mart_csv(spark: SparkSession, folder: str) -> DataFrame:
@@ -382,5 +418,5 @@ def streaming_trust_by_role(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_respondents_by_cell(spark: SparkSession, folder: str) -> DataFrame:
-    s = staged(spark, folder)
+    s = staged(spark, folder, FRUSTRATION_MART_INPUT)
     return crosstabs.approx_respondents_by_cell(s, long.frustrations_long(s))

@@ -386,3 +386,51 @@ def quality_report(spark: SparkSession, models: Models) -> DataFrame:
     for model, check, df in written_checks(spark, models):
         frames.append(_count_row(model, check, F.count(F.lit(1)), df))
     return reduce(DataFrame.unionByName, frames)
+
+
+def check_plans(spark: SparkSession, models: Models) -> list[tuple[str, str, DataFrame]]:
+    """(model, check, one-row DataFrame with ``failing_rows``) for each of the 67 checks.
+
+    The declared column checks of one model share one aggregation, which is
+    returned once under the pseudo check name ``*declared*`` with one column per check.
+    """
+    out = []
+    nn = not_null_columns(models)
+    for name, df in models.by_name().items():
+        rules: dict[str, Column] = {}
+        for c in nn.get(name, []):
+            rules[f"not_null:{c}"] = F.count_if(F.col(c).isNull())
+        for c, allowed in ACCEPTED_VALUES.get(name, {}).items():
+            rules[f"accepted_values:{c}"] = F.count_distinct(_bad_value(c, allowed))
+        out.append((name, "*declared*", df.agg(*[e.cast("long").alias(k) for k, e in rules.items()])))
+    out.append(("stage_responses", "unique:response_id", duplicate_response_ids(models.stage_responses)))
+    parent = models.stage_responses.select("response_id")
+    for m in ("frustrations_long", "tasks_long"):
+        child = models.by_name()[m].select("response_id")
+        out.append((m, "relationships:response_id", check_relationship(child, "response_id", parent, "response_id")))
+    out.extend(written_checks(spark, models))
+    return out
+
+
+def run_checks(spark: SparkSession, models: Models, parallel_jobs: int = 8) -> DataFrame:
+    """Run the 67 checks as separate jobs, as a test runner does, and report the failing-row counts.
+
+    Each check is a distributed job over the (ideally persisted) models and only
+    its count comes back.  Up to ``parallel_jobs`` checks are submitted at once
+    from separate threads so the cluster's scheduler can overlap them.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    plans = check_plans(spark, models)
+
+    def run(item):
+        model, check, df = item
+        if check == "*declared*":
+            r = df.first().asDict()
+            return [(model, k, int(v)) for k, v in r.items()]
+        return [(model, check, int(df.count()))]
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel_jobs)) as pool:
+        results = list(pool.map(run, plans))
+    rows = [row for part in results for row in part]
+    return spark.createDataFrame(rows, "model string, check string, failing_rows bigint")

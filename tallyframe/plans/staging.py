@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,13 +26,17 @@ def staged_expr(raw: str, kind: str) -> Column:
     raise ValueError(f"unknown column kind {kind!r}")
 
 
-def stage_responses(raw: DataFrame) -> DataFrame:
+def stage_responses(raw: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Clean, type and rename the 172 raw columns; no row is dropped or added.
 
     The respondent id passes through unchanged; answers are trimmed and blank or
     ``NA`` cells become null; 40 whole-number columns become ``decimal(38,0)``
     and the two money columns ``decimal(38,2)``, null where the text is no plain
-    numeral.  One ``select`` keeps the plan flat, and Spark prunes the scan to
-    the columns a downstream model actually reads.
+    numeral.  One ``select`` keeps the plan flat.  ``columns`` (staged names)
+    limits the projection to what a model reads, which keeps the plans small;
+    the scan is pruned to the matching raw columns either way.
     """
-    return raw.select(*[staged_expr(r, k).alias(s) for r, s, k in STAGED_COLUMNS])
+    wanted = None if columns is None else set(columns)
+    return raw.select(
+        *[staged_expr(r, k).alias(s) for r, s, k in STAGED_COLUMNS if wanted is None or s in wanted]
+    )

@@ -73,7 +73,7 @@ def streaming_trust_by_role(
 
     def write(batch: DataFrame, batch_id: int) -> None:
         rows = responses.join(batch.withColumnRenamed(ID, id_column), id_column, "left_semi")
-        delta = role_counters(stage_responses(rows))
+        delta = role_counters(stage_responses(rows, [ID, "developer_role", TRUST]))
         counters = add_counts(counters_table.read(before=batch_id), delta, ["developer_role"], ROLE_COUNTS)
         counters_table.commit(counters, batch_id)
         mart_table.commit(role_mart_from_counters(counters_table.read()), batch_id)
@@ -187,7 +187,7 @@ def apply_answer_batch(spark: SparkSession, raw_batch: DataFrame, batch_id: int,
     it); the marts are then recomputed from the summed counters, never from
     earlier batches' rows.
     """
-    staged = stage_responses(raw_batch).select(*MART_COLUMNS).persist()
+    staged = stage_responses(raw_batch, MART_COLUMNS).persist()
     try:
         batch_contributions(staged).write.mode("overwrite").parquet(f"{out}/contributions/batch={batch_id}")
     finally:
