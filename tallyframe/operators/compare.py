@@ -68,11 +68,19 @@ def symmetric_diff(
     missing_tag: str = "missing_from_mart",
     unexpected_tag: str = "unexpected_in_mart",
 ) -> DataFrame:
-    """Both set differences, tagged: rows only in ``expected`` and rows only in ``actual``."""
-    actual = actual.select(*expected.columns)
-    return union_tagged(
-        {missing_tag: rows_missing(expected, actual), unexpected_tag: rows_missing(actual, expected)},
-        out,
+    """Distinct rows only in ``expected`` or only in ``actual`` (nulls compare equal), tagged.
+
+    Both sides are unioned with a side marker and grouped on every column once:
+    one shuffle instead of two anti joins, and the set semantics of ``EXCEPT``
+    (a repeated row is reported once).
+    """
+    cols = expected.columns
+    both = expected.select(*cols, F.lit(1).alias("_e"), F.lit(0).alias("_a")).unionByName(
+        actual.select(*cols, F.lit(0).alias("_e"), F.lit(1).alias("_a"))
+    )
+    sides = both.groupBy(*cols).agg(F.max("_e").alias("_e"), F.max("_a").alias("_a"))
+    return sides.filter(F.col("_e") != F.col("_a")).select(
+        *cols, F.when(F.col("_e") == 1, F.lit(missing_tag)).otherwise(F.lit(unexpected_tag)).alias(out)
     )
 
 

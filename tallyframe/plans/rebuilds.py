@@ -44,13 +44,18 @@ _TASK_STATUS = (
 )
 
 
+def _status_cells() -> str:
+    """A one-scan unpivot of the five status cells with Spark SQL's ``stack``."""
+    args = ", ".join(f"'{label}', {order}, {_CLEAN.format(c=col)}" for col, label, order in _TASK_STATUS)
+    return (
+        f"SELECT response_id, status, status_order, cell FROM {{staged}} "
+        f"LATERAL VIEW stack({len(_TASK_STATUS)}, {args}) s AS status, status_order, cell"
+    )
+
+
 def rebuild_trust_by_task(spark: SparkSession, staged: DataFrame) -> DataFrame:
     """Expected task mart, rebuilt from the staged answers with Spark SQL."""
-    branches = " UNION ALL ".join(
-        f"SELECT response_id, '{label}' AS status, {order} AS status_order, "
-        f"{_CLEAN.format(c=col)} AS cell FROM {{staged}}"
-        for col, label, order in _TASK_STATUS
-    )
+    branches = _status_cells()
     q = f"""
     WITH cells AS ({branches}),
     toks AS (
@@ -93,11 +98,7 @@ def rebuild_trust_by_task(spark: SparkSession, staged: DataFrame) -> DataFrame:
 
 def rebuild_tasks_long(spark: SparkSession, staged: DataFrame) -> DataFrame:
     """Expected long task rows, rebuilt from the five staged status cells with Spark SQL."""
-    branches = " UNION ALL ".join(
-        f"SELECT response_id, '{label}' AS status, {order} AS status_order, "
-        f"{_CLEAN.format(c=col)} AS cell FROM {{staged}}"
-        for col, label, order in _TASK_STATUS
-    )
+    branches = _status_cells()
     q = f"""
     WITH cells AS ({branches}),
     toks AS (
