@@ -76,8 +76,11 @@ def export_csv(
 
 def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
     """Read an exported CSV back with every column as text (empty unquoted fields are null)."""
+    from tallyframe.sources.tables import NO_NULL_TEXT
+
     return (
         spark.read.option("header", True)
+        .option("nullValue", NO_NULL_TEXT)
         .option("multiLine", True)
         .option("quote", '"')
         .option("escape", '"')

@@ -42,11 +42,17 @@ def responses_csv_schema() -> T.StructType:
     )
 
 
+# The reader's null marker: an unquoted empty field is null, while a quoted
+# empty field ("") stays an empty string; NUL never occurs in exported text.
+NO_NULL_TEXT = "\u0000"
+
+
 def _csv_reader(spark: SparkSession):
-    # Quoted fields may hold separators, doubled quotes and line breaks; no value
-    # is turned into null by the reader (missing markers are cleaned later).
+    # Quoted fields may hold separators, doubled quotes and line breaks; only an
+    # unquoted empty field is null (missing markers such as NA are cleaned later).
     return (
         spark.read.option("header", True)
+        .option("nullValue", NO_NULL_TEXT)
         .option("multiLine", True)
         .option("quote", '"')
         .option("escape", '"')

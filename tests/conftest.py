@@ -32,7 +32,6 @@ def spark():
     # Tests own their session: give it a checkpoint folder only when none is configured.
     if not session.conf.get("spark.checkpoint.dir", None):
         folder = tempfile.mkdtemp(prefix="tallyframe-tests-")
-        session.conf.set("spark.checkpoint.dir", folder)
         session.sparkContext.setCheckpointDir(folder)
     yield session
 
