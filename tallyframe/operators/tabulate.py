@@ -159,3 +159,68 @@ def rank_filtered(
 def sort_report(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Ascending sort of a (small) report."""
     return df.orderBy(*keys)
+
+
+def attach_attributes(long: DataFrame, wide: DataFrame, key: str, cols: Sequence[str]) -> DataFrame:
+    """Inner many-to-one join of long answer rows to respondent attributes (every wide row of the key joins)."""
+    return long.join(wide.select(key, *cols), key, "inner")
+
+
+def attach_denominators(counts: DataFrame, totals: DataFrame, keys: Sequence[str], small: bool = False) -> DataFrame:
+    """Inner join of cell counts to their bases on ``keys``; a null key drops out.
+
+    ``small=True`` broadcasts the bases; pass it only when their number is bounded
+    by a fixed list (for example the five trust levels).
+    """
+    return counts.join(F.broadcast(totals) if small else totals, list(keys), "inner")
+
+
+def complete_grid(
+    groups: DataFrame, levels: Sequence[tuple[str, int]], level_col: str, order_col: str
+) -> DataFrame:
+    """Every row of ``groups`` once per known level: a literal array exploded per row, no cartesian join."""
+    grid = F.array(
+        *[F.struct(F.lit(label).alias(level_col), F.lit(order).cast("int").alias(order_col)) for label, order in levels]
+    )
+    return groups.select("*", F.inline(grid))
+
+
+def fill_zero_counts(grid: DataFrame, counts: DataFrame, keys: Sequence[str], count_cols: Sequence[str]) -> DataFrame:
+    """Left join of a complete grid to observed counts; a missing cell counts 0."""
+    j = grid.join(counts, list(keys), "left")
+    return j.select(
+        *[c for c in grid.columns],
+        *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in count_cols],
+    )
+
+
+def conditional_counts(df: DataFrame, predicates: dict) -> DataFrame:
+    """One pass counting all rows (``row_count``) and the rows where each named predicate holds."""
+    return df.agg(
+        F.count(F.lit(1)).alias("row_count"),
+        *[F.count_if(F.coalesce(p, F.lit(False))).alias(name) for name, p in predicates.items()],
+    )
+
+
+def distinct_profile(df: DataFrame, cols: Sequence[str], where=None) -> DataFrame:
+    """Global distinct counts of several columns (``distinct_<col>``), optionally only where ``where`` holds."""
+    return df.agg(
+        *[
+            F.count_distinct(F.when(where, F.col(c)) if where is not None else F.col(c)).alias(f"distinct_{c}")
+            for c in cols
+        ]
+    )
+
+
+def repeat_totals(df: DataFrame, count_col: str) -> DataFrame:
+    """Rows whose count exceeds 1, and the surplus tokens beyond the first (0 on empty input)."""
+    n = F.col(count_col)
+    return df.agg(
+        F.count_if(n > 1).alias("rows_with_repeats"),
+        F.coalesce(F.sum(F.greatest(n - 1, F.lit(0))), F.lit(0)).cast("long").alias("repeated_tokens"),
+    )
+
+
+def groups_having(df: DataFrame, by: Sequence, aggs: Sequence, predicate) -> DataFrame:
+    """Grouped aggregates filtered by a HAVING-style predicate; a group key may be an expression."""
+    return df.groupBy(*by).agg(*aggs).filter(predicate)
