@@ -224,3 +224,38 @@ def repeat_totals(df: DataFrame, count_col: str) -> DataFrame:
 def groups_having(df: DataFrame, by: Sequence, aggs: Sequence, predicate) -> DataFrame:
     """Grouped aggregates filtered by a HAVING-style predicate; a group key may be an expression."""
     return df.groupBy(*by).agg(*aggs).filter(predicate)
+
+
+def distinct_counts_by_levels(
+    df: DataFrame, id_col: str, levels: dict[str, Sequence[str]], out: str = "n"
+) -> DataFrame:
+    """Distinct ``id_col`` counts at several groupings in one aggregation pass.
+
+    Each input row is emitted once per level with that level's key columns set
+    (the others null) and a ``_level`` tag; one distinct-count aggregation then
+    yields every level.  Cells and their bases thus come from a single pass over
+    the (possibly joined) input instead of one pass per grouping, and consumers
+    of different levels share the same shuffle output.
+    """
+    all_cols: list[str] = []
+    for cols in levels.values():
+        for c in cols:
+            if c not in all_cols:
+                all_cols.append(c)
+    types = {f.name: f.dataType for f in df.schema.fields}
+    variants = F.array(
+        *[
+            F.struct(
+                F.lit(name).alias("_level"),
+                *[(F.col(c) if c in cols else F.lit(None).cast(types[c])).alias(c) for c in all_cols],
+            )
+            for name, cols in levels.items()
+        ]
+    )
+    expanded = df.select(id_col, F.inline(variants))
+    return expanded.groupBy("_level", *all_cols).agg(F.count_distinct(id_col).alias(out))
+
+
+def level_rows(counts: DataFrame, level: str, cols: Sequence[str], out: str = "n", alias: str | None = None) -> DataFrame:
+    """The rows of one level from :func:`distinct_counts_by_levels`, keyed by its own columns."""
+    return counts.filter(F.col("_level") == level).select(*cols, F.col(out).alias(alias or out))

@@ -9,11 +9,18 @@ folder first and return what they read back.
 
 from __future__ import annotations
 
+import hashlib
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyframe.plans import long, marts
+from tallyframe.plans import audits, build, compensation, crosstabs, events, long, marts, profiles, ranks, technology
+from tallyframe.plans import model_checks as checks
 from tallyframe.plans.staging import stage_responses
+from tallyframe.sources.storage import job_folder
 from tallyframe.sources.tables import read_table, spread_small_input
+from tallyframe.streaming import events as stream_events
+from tallyframe.streaming import marts as stream_marts
 
 
 def staged(spark: SparkSession, folder: str, columns: list[str] | None = None) -> DataFrame:
@@ -77,7 +84,6 @@ def trust_by_task(spark: SparkSession, folder: str) -> DataFrame:
 
 # --- checks ------------------------------------------------------------------
 
-from tallyframe.plans import model_checks as checks  # noqa: E402
 
 
 def _models(spark: SparkSession, folder: str) -> checks.Models:
@@ -168,7 +174,6 @@ def quality_report(spark: SparkSession, folder: str) -> DataFrame:
 
 # --- audits ------------------------------------------------------------------
 
-from tallyframe.plans import audits  # noqa: E402
 
 
 def audit_frustrations_long(spark: SparkSession, folder: str) -> DataFrame:
@@ -192,7 +197,6 @@ def audit_write_in_columns(spark: SparkSession, folder: str) -> DataFrame:
 
 # --- profiles, cross-tabulations, technology, ranks, compensation, events ----
 
-from tallyframe.plans import compensation, crosstabs, events, profiles, ranks, technology  # noqa: E402
 
 
 def _raw(spark: SparkSession, folder: str) -> DataFrame:
@@ -332,13 +336,7 @@ def export_log_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 
 # --- stored outputs: build, exports, streaming -------------------------------
 
-import hashlib  # noqa: E402
-import uuid  # noqa: E402
 
-from tallyframe.plans import build  # noqa: E402
-from tallyframe.sources.storage import job_folder  # noqa: E402
-from tallyframe.streaming import events as stream_events  # noqa: E402
-from tallyframe.streaming import marts as stream_marts  # noqa: E402
 
 
 def run_folder(spark: SparkSession, folder: str, name: str) -> str:

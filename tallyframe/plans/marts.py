@@ -12,12 +12,17 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyframe.functions.numbers import half_up_share, share_decimal
 from tallyframe.operators.clean import ordinal_expr, substantive_expr
-from tallyframe.operators.tabulate import dense_rank_desc, level_distribution
+from tallyframe.operators.tabulate import (
+    dense_rank_desc,
+    distinct_counts_by_levels,
+    level_distribution,
+    level_rows,
+)
 from tallyframe.plans.schema import NON_FRUSTRATIONS, TRUST_LEVELS
 
 ID = "response_id"
@@ -87,19 +92,27 @@ def prevalence_by_group(
     rank among the flagged cells of its group.
     """
     joined = long.select(ID, option).join(groups, ID)
-    cells = joined.groupBy(*group_cols, option).agg(F.count(F.lit(1)).alias("respondent_count"))
-    bases = joined.select(ID, *group_cols).distinct().groupBy(*group_cols).agg(
-        F.count(F.lit(1)).alias(base)
+    counts = distinct_counts_by_levels(
+        joined, ID, {"cell": [*group_cols, option], "base": list(group_cols)}
     )
-    mart = cells.join(bases, list(group_cols)).select(
+    # The aggregated cells and bases of one group meet in one window partition:
+    # one shuffle of aggregate-sized rows, no join and no second pass over the input.
+    by_group = Window.partitionBy(group_cols[0])
+    with_base = counts.withColumn(base, F.max(F.when(F.col("_level") == "base", F.col("n"))).over(by_group))
+    cells = with_base.filter(F.col("_level") == "cell").select(
+        *group_cols, option, F.col("n").alias("respondent_count"), base,
+        substantive_expr(F.col(option), excluded).alias(flag),
+    )
+    ranking = Window.partitionBy(group_cols[0], flag).orderBy(F.col("respondent_count").desc())
+    return cells.select(
         *group_cols,
         option,
-        substantive_expr(F.col(option), excluded).alias(flag),
+        flag,
         "respondent_count",
         base,
         share_decimal(F.col("respondent_count"), F.col(base)).alias(share),
+        F.when(F.col(flag), F.dense_rank().over(ranking)).cast("int").alias(rank),
     )
-    return dense_rank_desc(mart, [group_cols[0]], "respondent_count", flag, rank)
 
 
 def trust_by_frustration(staged: DataFrame, frustrations: DataFrame) -> DataFrame:
@@ -141,24 +154,28 @@ def matrix_by_trust(
     (trust level, item) under any answer level.  Only observed cells appear.
     """
     joined = long.select(ID, item, level, level_order).join(known_trust_rows(staged), ID)
-    cells = joined.groupBy(TRUST, TRUST_ORDER, item, level, level_order).agg(
-        F.count(F.lit(1)).alias("respondent_count")
+    counts = distinct_counts_by_levels(
+        joined,
+        ID,
+        {
+            "cell": [TRUST, TRUST_ORDER, item, level, level_order],
+            "item": [TRUST, item],
+            "group": [TRUST],
+        },
     )
-    item_bases = joined.groupBy(TRUST, item).agg(F.count_distinct(ID).alias(item_base))
-    group_bases = joined.groupBy(TRUST).agg(
-        F.count_distinct(ID).alias("trust_group_respondent_count")
-    )
-    return (
-        cells.join(item_bases, [TRUST, item])
-        .join(F.broadcast(group_bases), TRUST)
-        .select(
-            TRUST, TRUST_ORDER, item, level, level_order, "respondent_count",
-            "trust_group_respondent_count", item_base,
-            half_up_share(F.col("respondent_count"), F.col("trust_group_respondent_count")).alias(
-                "respondent_share_within_trust"
-            ),
-            half_up_share(F.col("respondent_count"), F.col(item_base)).alias(item_share),
-        )
+    # Cells and both bases come from one aggregation; windows over its (aggregate-sized)
+    # rows attach the bases without joining the output back to itself.
+    def is_level(name: str):
+        return F.col("_level") == name
+
+    with_bases = counts.withColumn(
+        "trust_group_respondent_count", F.max(F.when(is_level("group"), F.col("n"))).over(Window.partitionBy(TRUST))
+    ).withColumn(item_base, F.max(F.when(is_level("item"), F.col("n"))).over(Window.partitionBy(TRUST, item)))
+    return with_bases.filter(is_level("cell")).select(
+        TRUST, TRUST_ORDER, item, level, level_order, F.col("n").alias("respondent_count"),
+        "trust_group_respondent_count", item_base,
+        half_up_share(F.col("n"), F.col("trust_group_respondent_count")).alias("respondent_share_within_trust"),
+        half_up_share(F.col("n"), F.col(item_base)).alias(item_share),
     )
 
 
