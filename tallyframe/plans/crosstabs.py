@@ -5,10 +5,11 @@ AI-agent impact statements by trust.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyframe.functions.numbers import half_up_share
+from tallyframe.operators.tabulate import distinct_counts_by_levels
 from tallyframe.plans import marts
 from tallyframe.plans.schema import EXPERIENCE_BANDS
 
@@ -46,11 +47,13 @@ def observed_distribution(
 
     The population is the rows with both columns present; every value text is kept.
     """
-    pop = df.select(ID, group, value).filter(F.col(group).isNotNull() & F.col(value).isNotNull()).distinct()
-    cells = pop.groupBy(group, value).agg(F.count(F.lit(1)).alias(count))
-    bases = pop.groupBy(group).agg(F.count_distinct(ID).alias(base))
-    return cells.join(bases, group).select(
-        group, value, count, base, half_up_share(F.col(count), F.col(base)).alias(share)
+    pop = df.select(ID, group, value).filter(F.col(group).isNotNull() & F.col(value).isNotNull())
+    counts = distinct_counts_by_levels(pop, ID, {"cell": [group, value], "base": [group]})
+    with_base = counts.withColumn(
+        base, F.max(F.when(F.col("_level") == "base", F.col("n"))).over(Window.partitionBy(group))
+    )
+    return with_base.filter(F.col("_level") == "cell").select(
+        group, value, F.col("n").alias(count), base, half_up_share(F.col("n"), F.col(base)).alias(share)
     )
 
 

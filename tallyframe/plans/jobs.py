@@ -241,7 +241,7 @@ def technology_usage_long(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def technology_admiration(spark: SparkSession, folder: str) -> DataFrame:
-    return technology.technology_admiration(technology_usage_long(spark, folder))
+    return technology.technology_admiration(long.technology_tokens(staged(spark, folder, TECHNOLOGY_INPUT)))
 
 
 def language_pair_counts(spark: SparkSession, folder: str) -> DataFrame:

@@ -95,11 +95,11 @@ def technology_columns() -> list[tuple[str, str, str]]:
     ]
 
 
-def technology_usage_long(staged: DataFrame) -> DataFrame:
-    """One row per distinct respondent, technology category, relation and technology.
+def technology_tokens(staged: DataFrame) -> DataFrame:
+    """(response_id, category, relation, technology) for every non-blank token, repeats kept.
 
-    Tokens are trimmed, blanks dropped, nothing recoded and case kept; all rows
-    of one id are gathered.
+    Consumers that aggregate with idempotent functions (max flags, distinct
+    counts) can read this directly and skip a deduplication shuffle.
     """
     rows = F.array(
         *[
@@ -111,4 +111,13 @@ def technology_usage_long(staged: DataFrame) -> DataFrame:
     tokens = cells.select(
         ID, "category", "relation", F.explode(F.split("_cell", ";", -1)).alias("_token")
     ).select(ID, "category", "relation", F.trim("_token").alias("technology"))
-    return tokens.filter(F.col("technology") != "").distinct()
+    return tokens.filter(F.col("technology") != "")
+
+
+def technology_usage_long(staged: DataFrame) -> DataFrame:
+    """One row per distinct respondent, technology category, relation and technology.
+
+    Tokens are trimmed, blanks dropped, nothing recoded and case kept; all rows
+    of one id are gathered.
+    """
+    return technology_tokens(staged).distinct()

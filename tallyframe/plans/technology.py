@@ -18,7 +18,11 @@ ID = "response_id"
 
 
 def technology_admiration(usage: DataFrame) -> DataFrame:
-    """Per (category, technology): users, wanters, admirers among users, and two shares."""
+    """Per (category, technology): users, wanters, admirers among users, and two shares.
+
+    ``usage`` may repeat (respondent, category, relation, technology) rows: every
+    aggregate here is a max flag or a distinct count.
+    """
     rel = F.col("relation")
     per_id = usage.groupBy("category", "technology", ID).agg(
         F.max((rel == "have").cast("int")).alias("_have"),

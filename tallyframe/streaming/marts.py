@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 
 from tallyframe.functions.numbers import half_up_share, share_decimal
 from tallyframe.operators.clean import substantive_expr
-from tallyframe.operators.tabulate import dense_rank_desc, level_cells, level_counters
+from tallyframe.operators.tabulate import dense_rank_desc, distinct_counts_by_levels, level_cells, level_counters
 from tallyframe.plans import long as long_models
 from tallyframe.plans import marts as mart_models
 from tallyframe.plans.schema import NON_FRUSTRATIONS, TRUST_LEVELS
@@ -121,15 +121,25 @@ def batch_contributions(staged: DataFrame) -> DataFrame:
         ID, F.col("ai_task").alias("item"), F.col("ai_task_status").alias("status"),
         F.col("ai_task_status_order").alias("status_order"),
     ).join(trust, ID)
+    frustration = distinct_counts_by_levels(
+        fj, ID, {"frustration_cells": [TRUST, TRUST_ORDER, "item"], "frustration_bases": [TRUST]}
+    )
+    task = distinct_counts_by_levels(
+        tj, ID,
+        {
+            "task_cells": [TRUST, TRUST_ORDER, "item", "status", "status_order"],
+            "task_item_bases": [TRUST, "item"],
+            "task_group_bases": [TRUST],
+        },
+    )
     parts = {
         "role": role_counters(staged),
-        "frustration_cells": fj.groupBy(TRUST, TRUST_ORDER, "item").agg(F.count(F.lit(1)).alias("n")),
-        "frustration_bases": fj.groupBy(TRUST).agg(F.count_distinct(ID).alias("n")),
-        "task_cells": tj.groupBy(TRUST, TRUST_ORDER, "item", "status", "status_order").agg(F.count(F.lit(1)).alias("n")),
-        "task_item_bases": tj.groupBy(TRUST, "item").agg(F.count_distinct(ID).alias("n")),
-        "task_group_bases": tj.groupBy(TRUST).agg(F.count_distinct(ID).alias("n")),
+        "frustration": frustration.withColumnRenamed("_level", "kind"),
+        "task": task.withColumnRenamed("_level", "kind"),
     }
-    tagged = [df.select(F.lit(kind).alias("kind"), "*") for kind, df in parts.items()]
+    tagged = [
+        df if "kind" in df.columns else df.select(F.lit(kind).alias("kind"), "*") for kind, df in parts.items()
+    ]
     out = tagged[0]
     for t in tagged[1:]:
         out = out.unionByName(t, allowMissingColumns=True)
