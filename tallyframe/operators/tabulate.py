@@ -259,3 +259,44 @@ def distinct_counts_by_levels(
 def level_rows(counts: DataFrame, level: str, cols: Sequence[str], out: str = "n", alias: str | None = None) -> DataFrame:
     """The rows of one level from :func:`distinct_counts_by_levels`, keyed by its own columns."""
     return counts.filter(F.col("_level") == level).select(*cols, F.col(out).alias(alias or out))
+
+
+def respondent_shares(
+    df: DataFrame,
+    cell: Sequence[str],
+    bases: dict[str, Sequence[str]],
+    id_col: str,
+    count: str = "respondent_count",
+    scale: int = 4,
+) -> DataFrame:
+    """Distinct respondents per ``cell``, with each coarser base and the share of it.
+
+    ``bases`` maps an output base column to its grouping (a subset of ``cell``);
+    for base ``b`` the share column is ``share_of_<b>``.  Cells and bases come
+    from one multi-level distinct count; windows over those aggregate-sized rows
+    attach each base, so the input is read once and nothing is joined back.
+    A zero base gives a null share.
+    """
+    levels = {"cell": list(cell), **{f"base:{b}": list(cols) for b, cols in bases.items()}}
+    counts = distinct_counts_by_levels(df, id_col, levels)
+    out = counts
+    for b, cols in bases.items():
+        win = Window.partitionBy(*cols) if cols else Window.partitionBy(F.lit(1))
+        out = out.withColumn(b, F.max(F.when(F.col("_level") == f"base:{b}", F.col("n"))).over(win))
+    cells = out.filter(F.col("_level") == "cell")
+    return cells.select(
+        *cell,
+        F.col("n").alias(count),
+        *[F.col(b) for b in bases],
+        *[half_up_share(F.col("n"), F.col(b), scale).alias(f"share_of_{b}") for b in bases],
+    )
+
+
+def rank_eligible(df: DataFrame, by: Sequence[str], metric: str, flag: str, out: str) -> DataFrame:
+    """Dense rank by descending ``metric`` among flagged rows of each ``by`` group; others get null.
+
+    A window over the (already aggregated) rows of each group; see
+    :func:`dense_rank_desc` for a form that sorts only distinct metric values.
+    """
+    w = Window.partitionBy(*by, flag).orderBy(F.col(metric).desc())
+    return df.withColumn(out, F.when(F.col(flag), F.dense_rank().over(w)).cast("int"))

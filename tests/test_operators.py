@@ -83,3 +83,15 @@ def test_cleaning_operators(spark):
     assert [r.o for r in ordered.collect()] == [1, None]
     sub = clean.flag_substantive(df, "c", ["x"], "f")
     assert [r.f for r in sub.collect()] == [False, True]
+
+
+def test_respondent_shares_and_rank_eligible(spark):
+    rows = [(1, "t1", "a"), (1, "t1", "b"), (2, "t1", "a"), (3, "t2", "a"), (3, "t2", "a")]
+    df = spark.createDataFrame(rows, "id long, t string, o string")
+    got = {(r.t, r.o): (r.respondent_count, r.base, r.share_of_base)
+           for r in tabulate.respondent_shares(df, ["t", "o"], {"base": ["t"]}, "id").collect()}
+    assert got == {("t1", "a"): (2, 2, 1.0), ("t1", "b"): (1, 2, 0.5), ("t2", "a"): (1, 1, 1.0)}
+    cells = spark.createDataFrame([("t", "a", 5, True), ("t", "b", 7, False), ("t", "c", 5, True), ("t", "d", 2, True)],
+                                  "t string, o string, n long, f boolean")
+    ranks = {r.o: r.rk for r in tabulate.rank_eligible(cells, ["t"], "n", "f", "rk").collect()}
+    assert ranks == {"a": 1, "b": None, "c": 1, "d": 2}
