@@ -58,8 +58,10 @@ def export_csv(
         for f in df.schema.fields
     ]
     (
+        # One output file: gather the (aggregate-sized) rows with a small shuffle so the
+        # stages that build them keep their parallelism.
         df.select(*fields)
-        .coalesce(1)
+        .repartition(1)
         .write.mode("overwrite")
         .option("header", True)
         .option("quote", '"')
