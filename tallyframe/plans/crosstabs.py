@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyframe.functions.numbers import half_up_share
+from tallyframe.operators.reshape import split_selections
 from tallyframe.operators.tabulate import distinct_counts_by_levels
 from tallyframe.plans import marts
-from tallyframe.plans.schema import EXPERIENCE_BANDS
+from tallyframe.plans.schema import EXPERIENCE_BANDS, OTHER, OTHER_WRITE_IN
 
 ID = "response_id"
 
@@ -129,14 +130,18 @@ def agent_impact_by_trust(staged: DataFrame, impact: DataFrame) -> DataFrame:
     )
 
 
-def approx_respondents_by_cell(staged: DataFrame, frustrations: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_respondents_by_cell(staged: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct respondents per (trust level, frustration option) and per trust level.
 
-    Cells are the observed ones of the frustration mart; counts come from
-    HyperLogLog++ sketches merged across tasks (relative error about ``rsd``),
-    so no exact-distinct shuffle on the respondent id is needed for the counts.
+    Cells are the observed ones of the frustration mart.  The raw tokens are not
+    collapsed per respondent first: HyperLogLog++ sketches (relative error about
+    ``rsd``) ignore repeats, are built map-side and merged across tasks, so the
+    only exact work left is the join that gives each token its trust levels.
     """
-    joined = frustrations.select(ID, "ai_frustration").join(marts.known_trust_rows(staged), ID)
+    tokens = split_selections(
+        staged, [ID], "ai_frustrations", out="ai_frustration", pos="_pos", recode={OTHER_WRITE_IN: OTHER}
+    )
+    joined = tokens.select(ID, "ai_frustration").join(marts.known_trust_rows(staged), ID)
     cells = joined.groupBy("ai_trust_level", "ai_frustration").agg(
         F.approx_count_distinct(ID, rsd).cast("double").alias("approx_respondent_count")
     )

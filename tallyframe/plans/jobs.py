@@ -416,5 +416,4 @@ def streaming_trust_by_role(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_respondents_by_cell(spark: SparkSession, folder: str) -> DataFrame:
-    s = staged(spark, folder, FRUSTRATION_MART_INPUT)
-    return crosstabs.approx_respondents_by_cell(s, long.frustrations_long(s))
+    return crosstabs.approx_respondents_by_cell(staged(spark, folder, FRUSTRATION_MART_INPUT))
