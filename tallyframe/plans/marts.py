@@ -17,12 +17,7 @@ from pyspark.sql import functions as F
 
 from tallyframe.functions.numbers import half_up_share, share_decimal
 from tallyframe.operators.clean import ordinal_expr, substantive_expr
-from tallyframe.operators.tabulate import (
-    dense_rank_desc,
-    distinct_counts_by_levels,
-    level_distribution,
-    level_rows,
-)
+from tallyframe.operators.tabulate import distinct_counts_by_levels, level_distribution
 from tallyframe.plans.schema import NON_FRUSTRATIONS, TRUST_LEVELS
 
 ID = "response_id"

@@ -3,8 +3,6 @@
 import math
 import random
 
-from pyspark.sql import functions as F
-
 from tallyframe.operators.quantiles import lower_quantile
 
 
