@@ -61,23 +61,28 @@ def stage_responses_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def frustrations_long(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per respondent and normalised AI-frustration option, with first position and repeat count."""
     return long.frustrations_long(staged(spark, folder, FRUSTRATION_INPUT))
 
 
 def tasks_long(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per respondent, development task and AI-use status, with the task's first position in that status list."""
     return long.tasks_long(staged(spark, folder, TASK_INPUT))
 
 
 def trust_by_role(spark: SparkSession, folder: str) -> DataFrame:
+    """AI-trust distribution within each developer role: five zero-filled rows per role with the share of the role's respondents."""
     return marts.trust_by_role(staged(spark, folder, ROLE_INPUT))
 
 
 def trust_by_frustration(spark: SparkSession, folder: str) -> DataFrame:
+    """Prevalence of each AI-frustration option per trust level, flagged as a real frustration or not and dense-ranked."""
     s = staged(spark, folder, FRUSTRATION_MART_INPUT)
     return marts.trust_by_frustration(s, long.frustrations_long(s))
 
 
 def trust_by_task(spark: SparkSession, folder: str) -> DataFrame:
+    """AI adoption status counts per trust level and task, with shares of the trust group and of the task's respondents."""
     s = staged(spark, folder, TASK_MART_INPUT)
     return marts.trust_by_task(s, long.tasks_long(s))
 
@@ -91,84 +96,104 @@ def _models(spark: SparkSession, folder: str) -> checks.Models:
 
 
 def not_null_violations(spark: SparkSession, folder: str) -> DataFrame:
+    """Null counts of the 33 columns that must always be filled in the staged, long and mart models."""
     return checks.not_null_violations(_models(spark, folder))
 
 
 def accepted_value_violations(spark: SparkSession, folder: str) -> DataFrame:
+    """Every value found outside its allowed list by the 16 accepted-value checks, with its row count."""
     return checks.accepted_value_violations(_models(spark, folder))
 
 
 def orphan_long_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Long-table rows whose respondent id does not occur in the staged view."""
     return checks.orphan_long_rows(_models(spark, folder))
 
 
 def duplicate_response_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Respondent ids on more than one staged row (repeated exports and resubmissions)."""
     return checks.duplicate_response_ids(staged(spark, folder, [ID]))
 
 
 def check_frustrations_grain(spark: SparkSession, folder: str) -> DataFrame:
+    """Repeated (respondent, option) pairs in the long frustration table."""
     return checks.check_frustrations_grain(frustrations_long(spark, folder))
 
 
 def check_tasks_grain(spark: SparkSession, folder: str) -> DataFrame:
+    """Repeated (respondent, task, status) triples in the long task table."""
     return checks.check_tasks_grain(tasks_long(spark, folder))
 
 
 def check_role_mart_grain(spark: SparkSession, folder: str) -> DataFrame:
+    """Repeated (role, trust level) cells in the role mart."""
     return checks.check_role_mart_grain(trust_by_role(spark, folder))
 
 
 def check_frustration_mart_grain(spark: SparkSession, folder: str) -> DataFrame:
+    """Repeated (trust level, option) cells in the frustration mart."""
     return checks.check_frustration_mart_grain(trust_by_frustration(spark, folder))
 
 
 def check_task_mart_grain(spark: SparkSession, folder: str) -> DataFrame:
+    """Repeated (trust level, task, status) cells in the task mart."""
     return checks.check_task_mart_grain(trust_by_task(spark, folder))
 
 
 def check_single_status(spark: SparkSession, folder: str) -> DataFrame:
+    """Respondents who gave one task more than one AI-use status."""
     return checks.check_single_status(tasks_long(spark, folder))
 
 
 def check_frustrations_reconcile(spark: SparkSession, folder: str) -> DataFrame:
+    """Long frustration rows missing, extra or different from an independent rebuild."""
     s = staged(spark, folder, FRUSTRATION_INPUT)
     return checks.check_frustrations_reconcile(spark, s, long.frustrations_long(s))
 
 
 def check_complete_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Roles whose five trust rows do not add up to the role base or whose shares miss 1."""
     return checks.check_complete_distribution(trust_by_role(spark, folder))
 
 
 def check_flag_and_rank(spark: SparkSession, folder: str) -> DataFrame:
+    """Frustration-mart rows whose flag or dense rank differs from an independent recomputation."""
     return checks.check_flag_and_rank(trust_by_frustration(spark, folder))
 
 
 def check_status_shares(spark: SparkSession, folder: str) -> DataFrame:
+    """(trust level, task) groups whose status counts or shares do not add up to the task base."""
     return checks.check_status_shares(trust_by_task(spark, folder))
 
 
 def check_frustration_shares(spark: SparkSession, folder: str) -> DataFrame:
+    """Frustration-mart rows breaking a count, base or share rule."""
     return checks.check_frustration_shares(trust_by_frustration(spark, folder))
 
 
 def check_task_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Task-mart rows breaking the nesting of count and bases or a share formula."""
     return checks.check_task_metrics(trust_by_task(spark, folder))
 
 
 def check_task_share_bounds(spark: SparkSession, folder: str) -> DataFrame:
+    """Task-mart rows with a share outside [0, 1] (a null share passes)."""
     return checks.check_task_share_bounds(trust_by_task(spark, folder))
 
 
 def check_role_share_bounds(spark: SparkSession, folder: str) -> DataFrame:
+    """Role-mart rows whose share is null or outside [0, 1]."""
     return checks.check_role_share_bounds(trust_by_role(spark, folder))
 
 
 def check_task_mart_reconcile(spark: SparkSession, folder: str) -> DataFrame:
+    """Task-mart rows missing from or unexpected in it, against an independent rebuild."""
     s = staged(spark, folder, TASK_MART_INPUT)
     return checks.check_task_mart_reconcile(spark, s, marts.trust_by_task(s, long.tasks_long(s)))
 
 
 def quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The 67-row quality report as one lazy plan over freshly built models."""
     return checks.quality_report(spark, _models(spark, folder))
 
 
@@ -177,21 +202,25 @@ def quality_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def audit_frustrations_long(spark: SparkSession, folder: str) -> DataFrame:
+    """One row of counters comparing raw frustration tokens, expected long rows and the built table."""
     s = staged(spark, folder, FRUSTRATION_INPUT)
     return audits.audit_frustrations_long(spark, s, long.frustrations_long(s))
 
 
 def audit_tasks_long(spark: SparkSession, folder: str) -> DataFrame:
+    """One row of counters comparing the long task table with rows rebuilt from the raw matrix."""
     s = staged(spark, folder, TASK_INPUT)
     return audits.audit_tasks_long(spark, s, long.tasks_long(s))
 
 
 def response_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """How many staged rows answered trust, frustrations, the task matrix and role, and their overlap with trust."""
     cols = [ID, "ai_trust_level", "ai_frustrations", "developer_role", *TASK_COLUMNS]
     return audits.response_coverage(staged(spark, folder, cols))
 
 
 def audit_write_in_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """Staged columns related to AI frustrations, classified as primary or possible write-in, with filled-row counts."""
     return audits.audit_write_in_columns(staged(spark, folder))
 
 
@@ -204,108 +233,132 @@ def _raw(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def unexpected_labels_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Answers of closed single-choice questions that are not an offered label, with counts and a case/space-insensitive match flag."""
     return profiles.unexpected_labels_profile(
         _raw(spark, folder), read_table(spark, folder, "question_catalog"), read_table(spark, folder, "answer_options")
     )
 
 
 def question_response_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Per raw column: answered rows, rows answered together with trust, and the answer share."""
     return profiles.question_response_rates(_raw(spark, folder))
 
 
 def write_in_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every free-text answer and every text typed after 'Other (write in):' in the frustration list, for coding."""
     return profiles.write_in_texts(_raw(spark, folder), read_table(spark, folder, "question_catalog"))
 
 
 def multiselect_option_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per multi-select question and observed option: respondents, answering respondents, share and whether it is offered."""
     return profiles.multiselect_option_counts(
         _raw(spark, folder), read_table(spark, folder, "question_catalog"), read_table(spark, folder, "answer_options")
     )
 
 
 def agent_impact_long(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per respondent, AI-agent impact statement and agreement level."""
     return long.agent_impact_long(staged(spark, folder, AGENT_IMPACT_INPUT))
 
 
 def agent_challenges_long(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per respondent, AI-agent challenge statement and agreement level."""
     return long.agent_challenges_long(staged(spark, folder, AGENT_CHALLENGES_INPUT))
 
 
 def agent_impact_by_trust(spark: SparkSession, folder: str) -> DataFrame:
+    """Agreement with each AI-agent impact statement per trust level, with shares of the trust group and of the statement."""
     s = staged(spark, folder, [*AGENT_IMPACT_INPUT, "ai_trust_level"])
     return crosstabs.agent_impact_by_trust(s, long.agent_impact_long(s))
 
 
 def technology_usage_long(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per respondent, technology category, relation (have / want / admired) and technology."""
     return long.technology_usage_long(staged(spark, folder, TECHNOLOGY_INPUT))
 
 
 def technology_admiration(spark: SparkSession, folder: str) -> DataFrame:
+    """Per technology: users, wanters, admirers among users, admired share and desired share."""
     return technology.technology_admiration(long.technology_tokens(staged(spark, folder, TECHNOLOGY_INPUT)))
 
 
 def language_pair_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Respondents who have worked with both languages of each pair, with the share of the first one's users."""
     return technology.language_pair_counts(technology_usage_long(spark, folder))
 
 
 def language_have_want_transitions(spark: SparkSession, folder: str) -> DataFrame:
+    """Respondents who used one language and want another (or the same), with the share of its users."""
     return technology.language_have_want_transitions(technology_usage_long(spark, folder))
 
 
 def frequent_language_sets(spark: SparkSession, folder: str) -> DataFrame:
+    """Sets of one to three languages used together by at least 1% of language users, with support."""
     return technology.frequent_language_sets(technology_usage_long(spark, folder))
 
 
 def technology_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Clusters of technologies commonly used together: connected components of the co-use graph."""
     return technology.technology_components(technology_usage_long(spark, folder))
 
 
 def trust_by_country(spark: SparkSession, folder: str) -> DataFrame:
+    """AI-trust distribution within each country, zero-filled to five levels."""
     return crosstabs.trust_by_country(staged(spark, folder, [ID, "country", "ai_trust_level"]))
 
 
 def trust_by_experience_band(spark: SparkSession, folder: str) -> DataFrame:
+    """AI-trust distribution within each years-of-coding band, zero-filled to five levels."""
     cols = [ID, "years_coding_total", "ai_trust_level"]
     return crosstabs.trust_by_experience_band(staged(spark, folder, cols))
 
 
 def ai_sentiment_by_role(spark: SparkSession, folder: str) -> DataFrame:
+    """Overall AI sentiment by developer role, observed cells with the share of the role."""
     return crosstabs.ai_sentiment_by_role(staged(spark, folder, [ID, "developer_role", "ai_sentiment"]))
 
 
 def frustration_by_role(spark: SparkSession, folder: str) -> DataFrame:
+    """Prevalence and dense rank of each AI frustration within each developer role."""
     s = staged(spark, folder, [ID, "developer_role", "ai_frustrations"])
     return crosstabs.frustration_by_role(s, long.frustrations_long(s))
 
 
 def frustration_pair_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Respondents choosing both options of each frustration pair, per trust level."""
     s = staged(spark, folder, FRUSTRATION_MART_INPUT)
     return crosstabs.frustration_pair_counts(s, long.frustrations_long(s))
 
 
 def task_adoption_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per task: respondents using AI for it now, planning to, or not planning to."""
     return crosstabs.task_adoption_summary(tasks_long(spark, folder))
 
 
 def rank_top_choice(spark: SparkSession, folder: str) -> DataFrame:
+    """Per rank-order option: respondents ranking it first, respondents ranking it, and the first-choice share."""
     return ranks.rank_top_choice(_raw(spark, folder))
 
 
 def rank_position_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Respondents per rank-order option and position given."""
     return ranks.rank_position_distribution(_raw(spark, folder))
 
 
 def job_satisfaction_by_remote_work(spark: SparkSession, folder: str) -> DataFrame:
+    """Job-satisfaction score summary (rows, scored rows, mean, min, max) per remote-work arrangement."""
     cols = [ID, "remote_work", "job_satisfaction_score"]
     return compensation.job_satisfaction_by_remote_work(staged(spark, folder, cols))
 
 
 def compensation_summary_by_role(spark: SparkSession, folder: str) -> DataFrame:
+    """Yearly USD compensation per role: respondents, values, exact lower median, minimum and maximum."""
     cols = [ID, "developer_role", "compensation_yearly_usd"]
     return compensation.compensation_summary_by_role(staged(spark, folder, cols))
 
 
 def approx_compensation_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median and 90th percentile of yearly USD compensation per role, from mergeable sketches."""
     cols = [ID, "developer_role", "compensation_yearly_usd"]
     return compensation.approx_compensation_quantiles(staged(spark, folder, cols))
 
@@ -315,22 +368,27 @@ def _events(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def session_durations(spark: SparkSession, folder: str) -> DataFrame:
+    """Per respondent: first start, first completion after it, whole-second duration and page saves in between."""
     return events.session_durations(_events(spark, folder))
 
 
 def abandoned_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Questionnaires started but never completed, with last page, last arrival, events and first channel."""
     return events.abandoned_sessions(_events(spark, folder))
 
 
 def completion_funnel_by_channel(spark: SparkSession, folder: str) -> DataFrame:
+    """Started, completed and abandoned questionnaires per first channel, with the completion rate."""
     return events.completion_funnel_by_channel(_events(spark, folder))
 
 
 def late_event_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per UTC arrival day: delivered rows, distinct, late, clock-skewed and untimed events."""
     return events.late_event_report(_events(spark, folder))
 
 
 def export_log_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Respondent ids with answer rows but no completion event, or a completion but no answer row."""
     return events.export_log_reconciliation(_raw(spark, folder), _events(spark, folder))
 
 
@@ -351,6 +409,7 @@ def fresh_folder(spark: SparkSession, name: str) -> str:
 
 
 def survey_build(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole build: views, stored marts, CSV exports and the 67 checks; returns the quality report."""
     return build.survey_build(spark, _raw(spark, folder), run_folder(spark, folder, "survey_build"))
 
 
@@ -365,12 +424,14 @@ def quality_report_stored(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def export_role_mart_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """The role mart written as one dashboard CSV file and read back as text."""
     path = run_folder(spark, folder, "exports") + "/trust_by_role"
     build.export_role_mart(trust_by_role(spark, folder), path)
     return build.read_export(spark, path)
 
 
 def export_frustration_mart_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """The frustration mart written as one dashboard CSV file and read back as text."""
     path = run_folder(spark, folder, "exports") + "/trust_by_frustration"
     build.export_frustration_mart(trust_by_frustration(spark, folder), path)
     return build.read_export(spark, path)
@@ -385,30 +446,35 @@ def numeric_cast_failures(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def deduplicated_events(spark: SparkSession, folder: str) -> DataFrame:
+    """The submission log streamed into an exactly-once event table without redelivered copies."""
     return stream_events.deduplicated_events(
         spark, stream_events.event_stream(spark, folder), fresh_folder(spark, "deduplicated_events")
     )
 
 
 def response_status_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """Current status per respondent session, merged by respondent after every micro-batch of events."""
     return stream_events.response_status_upsert(
         spark, stream_events.event_stream(spark, folder), fresh_folder(spark, "response_status_upsert")
     )
 
 
 def completed_responses_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per respondent who completed: completions, first and last arrival, first event time."""
     return stream_events.completed_responses_stream(
         spark, stream_events.event_stream(spark, folder), fresh_folder(spark, "completed_responses_stream")
     )
 
 
 def daily_completions_windowed(spark: SparkSession, folder: str) -> DataFrame:
+    """Completions per UTC day and channel from the event stream, with events over 48 hours late tallied apart."""
     return stream_events.daily_completions_windowed(
         spark, stream_events.event_stream(spark, folder), fresh_folder(spark, "daily_completions_windowed")
     )
 
 
 def streaming_trust_by_role(spark: SparkSession, folder: str) -> DataFrame:
+    """The role mart over respondents the log shows as completed, kept current as completion events stream in."""
     return stream_marts.streaming_trust_by_role(
         spark, stream_events.event_stream(spark, folder), _raw(spark, folder),
         fresh_folder(spark, "streaming_trust_by_role"),
@@ -416,4 +482,5 @@ def streaming_trust_by_role(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_respondents_by_cell(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate respondents per trust level and frustration option, from HyperLogLog sketches."""
     return crosstabs.approx_respondents_by_cell(staged(spark, folder, FRUSTRATION_MART_INPUT))
