@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.functions.numbers import half_up_share
-from tallyframe.operators.checks import check_grain, check_relationship, check_rows
+from tallyframe.operators.checks import any_rule, check_grain, check_relationship, check_rows
 from tallyframe.operators.clean import substantive_expr
 from tallyframe.operators.compare import keyed_diff, symmetric_diff
 from tallyframe.operators.tabulate import rank_filtered
@@ -277,47 +277,68 @@ def _outside_unit(c: Column) -> Column:
     return (c < 0) | (c > 1)
 
 
-def check_frustration_shares(m: DataFrame) -> DataFrame:
+def frustration_share_rules(m: DataFrame) -> list[Column]:
+    """Row rules of the frustration mart: each is true on a violating row."""
     n, d, s = F.col("respondent_count"), F.col("trust_group_respondent_count"), F.col("respondent_share_within_trust")
+    return [
+        n.isNull(), d.isNull(), s.isNull(), n <= 0, d <= 0, n > d, _outside_unit(s),
+        F.abs(s.cast("double") - half_up_share(n, d)) > 0.00001,
+    ]
+
+
+def check_frustration_shares(m: DataFrame) -> DataFrame:
     return check_rows(
-        m,
-        [
-            n.isNull(), d.isNull(), s.isNull(), n <= 0, d <= 0, n > d, _outside_unit(s),
-            F.abs(s.cast("double") - half_up_share(n, d)) > 0.00001,
-        ],
+        m, frustration_share_rules(m),
         ["ai_trust_level", "ai_frustration", "respondent_count", "trust_group_respondent_count", "respondent_share_within_trust"],
     )
 
 
-def check_task_metrics(m: DataFrame) -> DataFrame:
+def task_metric_rules(m: DataFrame) -> list[Column]:
+    """Row rules of the task mart on counts, bases and share formulas (a rule on a null does not fire)."""
     n, tb, gb = F.col("respondent_count"), F.col("trust_task_respondent_count"), F.col("trust_group_respondent_count")
     s1, s2 = F.col("respondent_share_within_trust"), F.col("respondent_share_within_trust_task")
+    return [
+        n < 0, tb <= 0, gb <= 0, n > tb, tb > gb, _outside_unit(s1), _outside_unit(s2),
+        F.abs(s1 - half_up_share(n, gb)) > 0.00005,
+        F.abs(s2 - half_up_share(n, tb)) > 0.00005,
+    ]
+
+
+def check_task_metrics(m: DataFrame) -> DataFrame:
     return check_rows(
-        m,
-        [
-            n < 0, tb <= 0, gb <= 0, n > tb, tb > gb, _outside_unit(s1), _outside_unit(s2),
-            F.abs(s1 - half_up_share(n, gb)) > 0.00005,
-            F.abs(s2 - half_up_share(n, tb)) > 0.00005,
-        ],
+        m, task_metric_rules(m),
         ["ai_trust_level", "ai_task", "ai_task_status", "respondent_count", "trust_task_respondent_count",
          "trust_group_respondent_count", "respondent_share_within_trust", "respondent_share_within_trust_task"],
     )
 
 
-def check_task_share_bounds(m: DataFrame) -> DataFrame:
+def task_share_bound_rules(m: DataFrame) -> list[Column]:
     s1, s2 = F.col("respondent_share_within_trust"), F.col("respondent_share_within_trust_task")
+    return [s1.isNotNull() & _outside_unit(s1), s2.isNotNull() & _outside_unit(s2)]
+
+
+def check_task_share_bounds(m: DataFrame) -> DataFrame:
     return check_rows(
-        m,
-        [s1.isNotNull() & _outside_unit(s1), s2.isNotNull() & _outside_unit(s2)],
+        m, task_share_bound_rules(m),
         ["ai_trust_level", "ai_task", "ai_task_status", "respondent_share_within_trust", "respondent_share_within_trust_task"],
     )
 
 
-def check_role_share_bounds(m: DataFrame) -> DataFrame:
+def role_share_bound_rules(m: DataFrame) -> list[Column]:
     s = F.col("respondent_share_within_role")
-    return check_rows(
-        m, [s.isNull(), _outside_unit(s)], ["developer_role", "ai_trust_level", "respondent_share_within_role"]
-    )
+    return [s.isNull(), _outside_unit(s)]
+
+
+def check_role_share_bounds(m: DataFrame) -> DataFrame:
+    return check_rows(m, role_share_bound_rules(m), ["developer_role", "ai_trust_level", "respondent_share_within_role"])
+
+
+# Row-rule checks by model: they are counted inside the model's one declared-checks aggregation.
+ROW_RULE_CHECKS = {
+    "trust_by_frustration": [("check_frustration_shares", frustration_share_rules)],
+    "trust_by_task": [("check_task_metrics", task_metric_rules), ("check_task_share_bounds", task_share_bound_rules)],
+    "trust_by_role": [("check_role_share_bounds", role_share_bound_rules)],
+}
 
 
 def check_task_mart_reconcile(spark: SparkSession, staged: DataFrame, m: DataFrame) -> DataFrame:
@@ -401,13 +422,16 @@ def check_plans(spark: SparkSession, models: Models) -> list[tuple[str, str, Dat
             rules[f"not_null:{c}"] = F.count_if(F.col(c).isNull())
         for c, allowed in ACCEPTED_VALUES.get(name, {}).items():
             rules[f"accepted_values:{c}"] = F.count_distinct(_bad_value(c, allowed))
+        for check, rule_fn in ROW_RULE_CHECKS.get(name, []):
+            rules[check] = F.count_if(any_rule(rule_fn(df)))
         out.append((name, "*declared*", df.agg(*[e.cast("long").alias(k) for k, e in rules.items()])))
     out.append(("stage_responses", "unique:response_id", duplicate_response_ids(models.stage_responses)))
     parent = models.stage_responses.select("response_id")
     for m in ("frustrations_long", "tasks_long"):
         child = models.by_name()[m].select("response_id")
         out.append((m, "relationships:response_id", check_relationship(child, "response_id", parent, "response_id")))
-    out.extend(written_checks(spark, models))
+    fused = {check for checks in ROW_RULE_CHECKS.values() for check, _ in checks}
+    out.extend(c for c in written_checks(spark, models) if c[1] not in fused)
     return out
 
 
