@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyframe.plans.events import SECONDS_PER_DAY, utc_day_start
-from tallyframe.streaming.tables import VersionedTable, add_counts, upsert
+from tallyframe.streaming.tables import AVAILABLE_NOW, VersionedTable, add_counts, upsert
 
 ID = "response_id"
 
@@ -37,7 +37,7 @@ def _run(query) -> None:
         raise err
 
 
-def deduplicated_events(spark: SparkSession, source: DataFrame, out: str) -> DataFrame:
+def deduplicated_events(spark: SparkSession, source: DataFrame, out: str, trigger: dict | None = None) -> DataFrame:
     """Append each distinct event once to ``out/table``; progress in ``out/_checkpoint``.
 
     The Parquet file sink commits every micro-batch atomically through its
@@ -50,7 +50,7 @@ def deduplicated_events(spark: SparkSession, source: DataFrame, out: str) -> Dat
         .option("path", f"{out}/table")
         .option("checkpointLocation", f"{out}/_checkpoint")
         .outputMode("append")
-        .trigger(availableNow=True)
+        .trigger(**(trigger or AVAILABLE_NOW))
         .start()
     )
     _run(q)
@@ -77,7 +77,7 @@ def _upsert_writer(table: VersionedTable, keys: list[str]):
     return write
 
 
-def response_status_upsert(spark: SparkSession, source: DataFrame, out: str) -> DataFrame:
+def response_status_upsert(spark: SparkSession, source: DataFrame, out: str, trigger: dict | None = None) -> DataFrame:
     """Current status per respondent session, merged by response_id after every micro-batch.
 
     A streaming aggregation keeps one state row per respondent; in update mode
@@ -107,7 +107,7 @@ def response_status_upsert(spark: SparkSession, source: DataFrame, out: str) ->
         agg.writeStream.outputMode("update")
         .foreachBatch(_upsert_writer(table, [ID]))
         .option("checkpointLocation", f"{out}/_checkpoint")
-        .trigger(availableNow=True)
+        .trigger(**(trigger or AVAILABLE_NOW))
         .start()
     )
     _run(q)
@@ -123,7 +123,7 @@ COMPLETION_SCHEMA = T.StructType([
 ])
 
 
-def completed_responses_stream(spark: SparkSession, source: DataFrame, out: str) -> DataFrame:
+def completed_responses_stream(spark: SparkSession, source: DataFrame, out: str, trigger: dict | None = None) -> DataFrame:
     """One row per respondent who completed: number of completions, first and last arrival, first event time."""
     agg = (
         source.filter(F.col("event_type") == "completed")
@@ -141,7 +141,7 @@ def completed_responses_stream(spark: SparkSession, source: DataFrame, out: str)
         agg.writeStream.outputMode("update")
         .foreachBatch(_upsert_writer(table, [ID]))
         .option("checkpointLocation", f"{out}/_checkpoint")
-        .trigger(availableNow=True)
+        .trigger(**(trigger or AVAILABLE_NOW))
         .start()
     )
     _run(q)
@@ -157,7 +157,7 @@ WINDOW_SCHEMA = T.StructType([
 
 
 def daily_completions_windowed(
-    spark: SparkSession, source: DataFrame, out: str, lateness_hours: int = 48
+    spark: SparkSession, source: DataFrame, out: str, lateness_hours: int = 48, trigger: dict | None = None
 ) -> DataFrame:
     """Completions per UTC day of event time and channel; events arriving over ``lateness_hours``
     after their day ends are not counted but tallied in ``late_dropped``.
@@ -191,7 +191,7 @@ def daily_completions_windowed(
     q = (
         events.writeStream.foreachBatch(write)
         .option("checkpointLocation", f"{out}/_checkpoint")
-        .trigger(availableNow=True)
+        .trigger(**(trigger or AVAILABLE_NOW))
         .start()
     )
     _run(q)

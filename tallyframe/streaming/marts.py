@@ -25,7 +25,7 @@ from tallyframe.plans import long as long_models
 from tallyframe.plans import marts as mart_models
 from tallyframe.plans.schema import NON_FRUSTRATIONS, TRUST_LEVELS
 from tallyframe.plans.staging import stage_responses
-from tallyframe.streaming.tables import VersionedTable, add_counts
+from tallyframe.streaming.tables import AVAILABLE_NOW, VersionedTable, add_counts
 
 ID = "response_id"
 TRUST = "ai_trust_level"
@@ -59,7 +59,12 @@ def role_mart_from_counters(counters: DataFrame) -> DataFrame:
 
 
 def streaming_trust_by_role(
-    spark: SparkSession, events: DataFrame, responses: DataFrame, out: str, id_column: str = "RESPONSEID"
+    spark: SparkSession,
+    events: DataFrame,
+    responses: DataFrame,
+    out: str,
+    id_column: str = "RESPONSEID",
+    trigger: dict | None = None,
 ) -> DataFrame:
     """The role mart over answer rows whose id has a 'completed' event, kept current per micro-batch.
 
@@ -81,7 +86,7 @@ def streaming_trust_by_role(
     q = (
         completed.writeStream.foreachBatch(write)
         .option("checkpointLocation", f"{out}/_checkpoint")
-        .trigger(availableNow=True)
+        .trigger(**(trigger or AVAILABLE_NOW))
         .start()
     )
     q.awaitTermination()
@@ -210,7 +215,7 @@ def apply_answer_batch(spark: SparkSession, raw_batch: DataFrame, batch_id: int,
         summed.unpersist()
 
 
-def incremental_marts_refresh(spark: SparkSession, answers: DataFrame, out: str) -> DataFrame:
+def incremental_marts_refresh(spark: SparkSession, answers: DataFrame, out: str, trigger: dict | None = None) -> DataFrame:
     """Refresh the three marts from a stream of answer files, one micro-batch at a time.
 
     ``answers`` is a streaming DataFrame of raw answer rows in which all rows of
@@ -220,7 +225,7 @@ def incremental_marts_refresh(spark: SparkSession, answers: DataFrame, out: str)
     q = (
         answers.writeStream.foreachBatch(lambda df, bid: apply_answer_batch(spark, df, bid, out))
         .option("checkpointLocation", f"{out}/_checkpoint")
-        .trigger(availableNow=True)
+        .trigger(**(trigger or AVAILABLE_NOW))
         .start()
     )
     q.awaitTermination()

@@ -16,6 +16,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+# Process everything available, then stop (pass e.g. {"processingTime": "1 minute"} to keep running).
+AVAILABLE_NOW = {"availableNow": True}
+
+
 class VersionedTable:
     """A table replaced as a whole by each committed batch, readable at its latest version."""
 
