@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyframe.functions.numbers import half_up_share
@@ -29,17 +29,29 @@ def technology_admiration(usage: DataFrame) -> DataFrame:
         F.max((rel == "want").cast("int")).alias("_want"),
         F.max((rel == "admired").cast("int")).alias("_admired"),
     )
-    counts = per_id.groupBy("category", "technology").agg(
-        F.sum("_have").cast("long").alias("used_count"),
-        F.sum("_want").cast("long").alias("wanted_count"),
-        F.sum(F.col("_have") * F.col("_admired")).cast("long").alias("admired_count"),
+    # Each respondent's flags are counted twice in one aggregation: per technology
+    # (sums of flags) and per category (distinct respondents wanting anything in it);
+    # a window over the aggregate-sized rows then attaches the category base.
+    levels = F.array(
+        F.struct(F.lit("technology").alias("_level"), F.col("technology").alias("_tech")),
+        F.struct(F.lit("category").alias("_level"), F.lit(None).cast("string").alias("_tech")),
     )
-    # One row per technology category (a fixed, small list): safe to broadcast.
-    want_bases = (
-        usage.filter(rel == "want").groupBy("category").agg(F.count_distinct(ID).alias("_want_base"))
+    counts = (
+        per_id.select("category", ID, "_have", "_want", "_admired", F.inline(levels))
+        .groupBy("_level", "category", "_tech")
+        .agg(
+            F.sum("_have").cast("long").alias("used_count"),
+            F.sum("_want").cast("long").alias("wanted_count"),
+            F.sum(F.col("_have") * F.col("_admired")).cast("long").alias("admired_count"),
+            F.count_distinct(F.when(F.col("_want") == 1, F.col(ID))).alias("_wanting"),
+        )
+    )
+    with_base = counts.withColumn(
+        "_want_base",
+        F.max(F.when(F.col("_level") == "category", F.col("_wanting"))).over(Window.partitionBy("category")),
     )
-    return counts.join(F.broadcast(want_bases), "category", "left").select(
-        "category", "technology", "used_count", "wanted_count", "admired_count",
+    return with_base.filter(F.col("_level") == "technology").select(
+        "category", F.col("_tech").alias("technology"), "used_count", "wanted_count", "admired_count",
         half_up_share(F.col("admired_count"), F.col("used_count")).alias("admired_share"),
         half_up_share(F.col("wanted_count"), F.col("_want_base")).alias("desired_share"),
     )
