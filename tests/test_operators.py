@@ -95,3 +95,12 @@ def test_respondent_shares_and_rank_eligible(spark):
                                   "t string, o string, n long, f boolean")
     ranks = {r.o: r.rk for r in tabulate.rank_eligible(cells, ["t"], "n", "f", "rk").collect()}
     assert ranks == {"a": 1, "b": None, "c": 1, "d": 2}
+
+
+def test_command_line_lists_every_job(capsys):
+    from tallyframe.__main__ import job_names, main
+
+    names = job_names()
+    assert "trust_by_role" in names and "survey_build" in names and "staged" not in names
+    assert main(["list"]) == 0
+    assert "trust_by_task" in capsys.readouterr().out
