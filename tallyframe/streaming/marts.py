@@ -21,9 +21,16 @@ from pyspark.sql import types as T
 from tallyframe.functions.numbers import half_up_share, share_decimal
 from tallyframe.operators.clean import substantive_expr
 from tallyframe.operators.tabulate import dense_rank_desc, distinct_counts_by_levels, level_cells, level_counters
-from tallyframe.plans import long as long_models
 from tallyframe.plans import marts as mart_models
-from tallyframe.plans.schema import NON_FRUSTRATIONS, TRUST_LEVELS
+from tallyframe.operators.reshape import split_selections, unpivot_matrix
+from tallyframe.plans.schema import (
+    NON_FRUSTRATIONS,
+    OTHER,
+    OTHER_WRITE_IN,
+    RAW_TO_STAGED,
+    TASK_STATUS_COLUMNS,
+    TRUST_LEVELS,
+)
 from tallyframe.plans.staging import stage_responses
 from tallyframe.streaming.tables import AVAILABLE_NOW, VersionedTable, add_counts
 
@@ -117,14 +124,23 @@ MART_COLUMNS = [
 
 
 def batch_contributions(staged: DataFrame) -> DataFrame:
-    """Additive counters of one answer batch for the three marts, as one long table tagged by ``kind``."""
-    fl = long_models.frustrations_long(staged)
-    tl = long_models.tasks_long(staged)
+    """Additive counters of one answer batch for the three marts, as one long table tagged by ``kind``.
+
+    Counts only need distinct (respondent, option) pairs, which the distinct
+    counts provide, so the raw tokens are used without collapsing them into the
+    long tables first (positions and repeat counts are not needed here).
+    """
+    recode = {OTHER_WRITE_IN: OTHER}
     trust = mart_models.known_trust_rows(staged)
-    fj = fl.select(ID, F.col("ai_frustration").alias("item")).join(trust, ID)
-    tj = tl.select(
-        ID, F.col("ai_task").alias("item"), F.col("ai_task_status").alias("status"),
-        F.col("ai_task_status_order").alias("status_order"),
+    fj = split_selections(staged, [ID], "ai_frustrations", out="item", pos="_pos", recode=recode).select(
+        ID, "item"
+    ).join(trust, ID)
+    cells = unpivot_matrix(
+        staged, [ID], [(RAW_TO_STAGED[raw], label, order) for raw, label, order in TASK_STATUS_COLUMNS],
+        label="status", order="status_order", value="_cell",
+    )
+    tj = split_selections(cells, [ID, "status", "status_order"], "_cell", out="item", pos="_pos", recode=recode).select(
+        ID, "item", "status", "status_order"
     ).join(trust, ID)
     frustration = distinct_counts_by_levels(
         fj, ID, {"frustration_cells": [TRUST, TRUST_ORDER, "item"], "frustration_bases": [TRUST]}
