@@ -24,31 +24,32 @@ def technology_admiration(usage: DataFrame) -> DataFrame:
     aggregate here is a max flag or a distinct count.
     """
     rel = F.col("relation")
-    per_id = usage.groupBy("category", "technology", ID).agg(
-        F.max((rel == "have").cast("int")).alias("_have"),
-        F.max((rel == "want").cast("int")).alias("_want"),
-        F.max((rel == "admired").cast("int")).alias("_admired"),
-    )
-    # Each respondent's flags are counted twice in one aggregation: per technology
-    # (sums of flags) and per category (distinct respondents wanting anything in it);
-    # a window over the aggregate-sized rows then attaches the category base.
+    # Every token is counted at two levels in the same passes: per technology and per
+    # category (technology left null).  Per respondent and level, max flags; per level,
+    # sums of those flags -- at the category level the want flag sums to the distinct
+    # respondents wanting anything in the category.  A window over the aggregate-sized
+    # rows then attaches that base to each technology row.
     levels = F.array(
         F.struct(F.lit("technology").alias("_level"), F.col("technology").alias("_tech")),
         F.struct(F.lit("category").alias("_level"), F.lit(None).cast("string").alias("_tech")),
     )
-    counts = (
-        per_id.select("category", ID, "_have", "_want", "_admired", F.inline(levels))
-        .groupBy("_level", "category", "_tech")
+    per_id = (
+        usage.select(ID, "category", rel.alias("_rel"), F.inline(levels))
+        .groupBy("_level", "category", "_tech", ID)
         .agg(
-            F.sum("_have").cast("long").alias("used_count"),
-            F.sum("_want").cast("long").alias("wanted_count"),
-            F.sum(F.col("_have") * F.col("_admired")).cast("long").alias("admired_count"),
-            F.count_distinct(F.when(F.col("_want") == 1, F.col(ID))).alias("_wanting"),
+            F.max((F.col("_rel") == "have").cast("int")).alias("_have"),
+            F.max((F.col("_rel") == "want").cast("int")).alias("_want"),
+            F.max((F.col("_rel") == "admired").cast("int")).alias("_admired"),
         )
     )
+    counts = per_id.groupBy("_level", "category", "_tech").agg(
+        F.sum("_have").cast("long").alias("used_count"),
+        F.sum("_want").cast("long").alias("wanted_count"),
+        F.sum(F.col("_have") * F.col("_admired")).cast("long").alias("admired_count"),
+    )
     with_base = counts.withColumn(
         "_want_base",
-        F.max(F.when(F.col("_level") == "category", F.col("_wanting"))).over(Window.partitionBy("category")),
+        F.max(F.when(F.col("_level") == "category", F.col("wanted_count"))).over(Window.partitionBy("category")),
     )
     return with_base.filter(F.col("_level") == "technology").select(
         "category", F.col("_tech").alias("technology"), "used_count", "wanted_count", "admired_count",
