@@ -57,3 +57,45 @@ def test_frustrations_long_matches_python(spark, rows):
     raw = raw_frame(spark, [{"RESPONSEID": rid, "AIFRUSTRATION": cell} for rid, cell in rows])
     got = sorted(tuple(r) for r in long.frustrations_long(stage_responses(raw, ["response_id", "ai_frustrations"])).collect())
     assert got == python_frustrations_long(rows)
+
+
+STATUS_COLUMNS = [
+    ("AITOOLCURRENTLYMOSTLYAI", 1), ("AITOOLCURRENTLYPARTIALLYAI", 2), ("AITOOLPLANTOMOSTLYUSEAI", 3),
+    ("AITOOLPLANTOPARTIALLYUSEAI", 4), ("AITOOLDONTPLANTOUSEAIFORTHISTASK", 5),
+]
+TASK_COLS = [
+    "ai_tasks_currently_mostly_ai", "ai_tasks_currently_partially_ai", "ai_tasks_plan_to_mostly_use",
+    "ai_tasks_plan_to_partially_use", "ai_tasks_do_not_plan_to_use",
+]
+
+
+def python_tasks_long(rows):
+    out = {}
+    for row in rows:
+        rid = row["RESPONSEID"]
+        for col, order in STATUS_COLUMNS:
+            cell = row.get(col)
+            if cell is None or cell.strip(" ") in ("", "NA"):
+                continue
+            for pos, tok in enumerate(cell.strip(" ").split(";"), start=1):
+                t = tok.strip(" ")
+                if t == "":
+                    continue
+                t = "Other" if t == "Other (write in):" else t
+                key = (rid, t, order)
+                out[key] = min(out.get(key, pos), pos)
+    return sorted((rid, t, o, p) for (rid, t, o), p in out.items())
+
+
+TASK_CELLS = st.one_of(st.none(), st.lists(st.sampled_from(["Docs", " Docs ", "Tests", "", "NA", "Other (write in):"]),
+                                           max_size=4).map(";".join))
+
+
+@settings(max_examples=15, deadline=None)
+@given(st.lists(st.fixed_dictionaries({"RESPONSEID": st.integers(1, 3),
+                                       **{c: TASK_CELLS for c, _ in STATUS_COLUMNS}}), min_size=1, max_size=8))
+def test_tasks_long_matches_python(spark, rows):
+    raw = raw_frame(spark, rows)
+    got = long.tasks_long(stage_responses(raw, ["response_id", *TASK_COLS]))
+    got = sorted((r.response_id, r.ai_task, r.ai_task_status_order, r.task_position) for r in got.collect())
+    assert got == python_tasks_long(rows)
