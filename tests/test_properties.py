@@ -34,3 +34,22 @@ def test_exact_copies_do_not_change_distinct_counts(spark, odd_dir):
     sb = stage_responses(doubled)
     fb = marts.trust_by_frustration(sb, long.frustrations_long(sb))
     assert same(fa, fb)
+
+
+def test_day_buckets_do_not_depend_on_the_session_time_zone(spark, sf_small):
+    from tallyframe.plans import jobs
+
+    def run():
+        return [
+            sorted((tuple(r) for r in job(spark, sf_small).collect()), key=repr)
+            for job in (jobs.late_event_report, jobs.session_durations, jobs.daily_completions_windowed)
+        ]
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+        utc = run()
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+        assert run() == utc
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
