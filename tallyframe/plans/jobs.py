@@ -413,7 +413,7 @@ def survey_build(spark: SparkSession, folder: str) -> DataFrame:
     return build.survey_build(spark, _raw(spark, folder), run_folder(spark, folder, "survey_build"))
 
 
-def quality_report_stored(spark: SparkSession, folder: str) -> DataFrame:
+def run_quality_checks(spark: SparkSession, folder: str) -> DataFrame:
     """The quality report over models computed once (persisted while the checks run)."""
     models, cached = build.cached_models(_raw(spark, folder))
     try:
