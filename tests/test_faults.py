@@ -140,3 +140,13 @@ def test_audits_count_what_the_faults_did(spark, models):
     tl = models.tasks_long
     t = audits.audit_tasks_long(spark, models.stage_responses, tl.unionByName(tl.limit(1))).first()
     assert t.duplicate_grain_count == 1 and t.missing_row_count == 0 and t.row_count_difference == 1
+
+
+def test_write_in_column_audit_lists_an_added_write_in_column(spark, models):
+    staged = models.stage_responses.withColumn("ai_frustration_other_text", F.lit("slow").cast("string"))
+    rows = {r.column_name: r for r in audits.audit_write_in_columns(staged).collect()}
+    assert rows["ai_frustrations"].column_role == "primary multi-select field"
+    added = rows["ai_frustration_other_text"]
+    assert added.column_role == "possible AI-frustration write-in field"
+    assert added.filled_rows == staged.count() and added.data_type == "string"
+    assert added.ordinal_position == len(staged.columns)
