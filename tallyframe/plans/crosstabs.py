@@ -151,3 +151,11 @@ def approx_respondents_by_cell(staged: DataFrame, rsd: float = 0.01) -> DataFram
     return cells.join(F.broadcast(groups), "ai_trust_level").select(
         "ai_trust_level", "ai_frustration", "approx_respondent_count", "approx_trust_group_count"
     )
+
+
+def agent_challenges_by_trust(staged: DataFrame, challenges: DataFrame) -> DataFrame:
+    """Agreement with each AI-agent challenge statement per trust level, with two shares."""
+    return marts.matrix_by_trust(
+        staged, challenges, "statement", "agreement_level", "agreement_order",
+        "trust_statement_respondent_count", "respondent_share_within_trust_statement",
+    )

@@ -272,6 +272,12 @@ def agent_impact_by_trust(spark: SparkSession, folder: str) -> DataFrame:
     return crosstabs.agent_impact_by_trust(s, long.agent_impact_long(s))
 
 
+def agent_challenges_by_trust(spark: SparkSession, folder: str) -> DataFrame:
+    """Agreement with each AI-agent challenge statement per trust level, with shares of the trust group and of the statement."""
+    s = staged(spark, folder, [*AGENT_CHALLENGES_INPUT, "ai_trust_level"])
+    return crosstabs.agent_challenges_by_trust(s, long.agent_challenges_long(s))
+
+
 def technology_usage_long(spark: SparkSession, folder: str) -> DataFrame:
     """One row per respondent, technology category, relation (have / want / admired) and technology."""
     return long.technology_usage_long(staged(spark, folder, TECHNOLOGY_INPUT))
