@@ -24,6 +24,14 @@ def trust_by_country(staged: DataFrame) -> DataFrame:
     )
 
 
+def trust_by_ai_usage_status(staged: DataFrame) -> DataFrame:
+    """Zero-filled trust distribution within each AI usage status (as the role mart, with the usage answer)."""
+    return marts.trust_by_group(
+        staged, "ai_usage_status", "ai_usage_status", "usage_status_respondent_count",
+        "respondent_share_within_usage_status",
+    )
+
+
 def experience_band(years):
     """Band label of a whole number of coding years; null for negative or missing years."""
     out = None

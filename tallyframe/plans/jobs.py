@@ -313,6 +313,11 @@ def trust_by_country(spark: SparkSession, folder: str) -> DataFrame:
     return crosstabs.trust_by_country(staged(spark, folder, [ID, "country", "ai_trust_level"]))
 
 
+def trust_by_ai_usage_status(spark: SparkSession, folder: str) -> DataFrame:
+    """AI-trust distribution within each AI usage status, zero-filled to five levels."""
+    return crosstabs.trust_by_ai_usage_status(staged(spark, folder, [ID, "ai_usage_status", "ai_trust_level"]))
+
+
 def trust_by_experience_band(spark: SparkSession, folder: str) -> DataFrame:
     """AI-trust distribution within each years-of-coding band, zero-filled to five levels."""
     cols = [ID, "years_coding_total", "ai_trust_level"]
