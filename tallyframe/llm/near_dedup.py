@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tallyframe.llm.bag_minhash import BANDS, band_hashes, shingle_counts, signatures, similarities
 from tallyframe.llm.components import components
@@ -35,7 +36,7 @@ def text_node(text: Column) -> Column:
     return F.when(text.rlike(r"[A-Za-z0-9_]|[^\x00-\x7F]"), F.xxhash64(F.lower(text)))
 
 
-@F.arrow_udf("array<long>")
+@F.arrow_udf(T.ArrayType(T.LongType()))
 def _bands(texts: pa.Array) -> pa.Array:
     found = np.zeros((len(texts), BANDS), dtype=np.uint64)
     for chunk in text_chunks(texts):
@@ -45,7 +46,7 @@ def _bands(texts: pa.Array) -> pa.Array:
     )
 
 
-@F.arrow_udf("double")
+@F.arrow_udf(T.DoubleType())
 def _similarity(left: pa.Array, right: pa.Array) -> pa.Array:
     return pa.array(similarities(left, right))
 
