@@ -77,11 +77,16 @@ def _second_look(members: DataFrame, bands: DataFrame, roots: DataFrame) -> Data
     other = few.select("key", F.col("node").alias("low"), F.col("root").alias("low_root"))
     close = few.join(other, "key").where("node > low and root != low_root").select(F.col("node").alias("high"), "low")
 
-    many = bands.join(rest.where(F.col("n") > SMALL_BUCKET).select("node").distinct(), "node", "left_semi")
+    many = bands.join(rest.where(F.col("n") > SMALL_BUCKET).select("node", "root").distinct(), "node")
     steps = [(i, (i + step) % BANDS) for i in range(BANDS) for step in range(1, BAND_PAIRS + 1)]
     both = F.array(*(F.xxhash64(F.col("bands")[i], F.col("bands")[j]) for i, j in steps))
-    split = _bucket_leaders(many.select("node", F.explode(both).alias("key"))).where("node != leader")
-    return close.unionByName(split.select(F.col("node").alias("high"), F.col("leader").alias("low")))
+    keys = many.select("node", "root", F.explode(both).alias("key"))
+    # Only keys that still join different groups matter.
+    leaders = keys.groupBy("key").agg(
+        F.min(F.struct("node", "root")).alias("leader"), F.min("root").alias("a"), F.max("root").alias("b")
+    )
+    split = keys.join(leaders.where("a != b").select("key", "leader"), "key").where("root != leader.root")
+    return close.unionByName(split.select(F.col("node").alias("high"), F.col("leader.node").alias("low")))
 
 
 def duplicate_groups(docs: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
