@@ -86,7 +86,7 @@ def _points(slot, seed, low, count, horizon):
     now, made = np.zeros(len(slot)), np.zeros(len(slot), dtype=np.int64)
     while len(slot):
         size = (rate * (horizon[slot] - now)).astype(np.int64) + 1
-        size = np.minimum(size, 1 + 4_000_000 // len(slot))
+        size = np.minimum(size, 1 + 500_000 // len(slot))
         ends = np.cumsum(size)
         process = np.repeat(np.arange(len(slot)), size)
         number = ragged(made, size).astype(_U64)

@@ -28,8 +28,8 @@ from tallyframe.sources.tables import read_table
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: Pieces whose ids a task remembers before it starts afresh, and characters encoded at a time.
-REMEMBERED_PIECES = 500_000
-CHUNK_CHARS = 1_000_000
+REMEMBERED_PIECES = 200_000
+CHUNK_CHARS = 500_000
 
 #: Pieces up to this many bytes, a power of two, are merged many at a time.
 SHORT = 16
