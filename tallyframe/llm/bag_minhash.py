@@ -12,10 +12,13 @@ to give every component a point.
 
 from __future__ import annotations
 
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from tallyframe.llm.wordhash import TextBytes, mix, ragged, text_chunks
+from tallyframe.llm.wordhash import CHUNK_BYTES, TextBytes, mix, ragged, text_chunks
 
 #: Words per shingle; a text with fewer words has one shingle of all its words.
 SHINGLE_WORDS = 5
@@ -115,9 +118,12 @@ def band_hashes(signature: np.ndarray) -> np.ndarray:
 def similarities(left: pa.Array, right: pa.Array) -> np.ndarray:
     """Exact weighted Jaccard similarity of the shingle multisets of each text pair; 0 without words."""
     out = np.zeros(len(left))
-    limit = 2_000
-    for first in range(0, len(left), limit):
-        a, b = left.slice(first, limit), right.slice(first, limit)
+    size = np.cumsum(sum(pc.fill_null(pc.binary_length(side), 0).to_numpy(zero_copy_only=False) for side in (left, right)))
+    cuts = np.flatnonzero(np.diff(size // CHUNK_BYTES)) + 1
+    for first, last in pairwise([0, *cuts.tolist(), len(left)]):
+        a, b = left.slice(first, last - first), right.slice(first, last - first)
+        if not len(a):
+            continue
         keys = []
         for side in (a, b):
             found = [(r + c.first, h, n) for c in text_chunks(side) for r, h, n in [shingle_counts(c)]]

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import base64
 import os
-from functools import lru_cache
+from functools import cached_property, lru_cache
 from itertools import chain
 from pathlib import Path
 
@@ -44,15 +44,7 @@ class Vocabulary:
         self.ranks = ranks
         self.pattern = regex.compile(pattern)
         self.single = [ranks[bytes([b])] for b in range(256)]
-        self.pairs = {
-            ranks[token[:cut]] << 32 | ranks[token[cut:]]: rank
-            for token, rank in ranks.items()
-            for cut in range(1, len(token))
-            if token[:cut] in ranks and token[cut:] in ranks
-        }
         size = max(ranks.values()) + 1
-        self.pair_keys = np.array(sorted(self.pairs), dtype=np.int64)
-        self.pair_ranks = np.array([self.pairs[key] for key in self.pair_keys.tolist()], dtype=np.int64)
         self.lengths = np.zeros(size, dtype=np.int64)
         by_id = sorted((rank, token) for token, rank in ranks.items())
         self.lengths[[rank for rank, _ in by_id]] = [len(token) for _, token in by_id]
@@ -60,6 +52,24 @@ class Vocabulary:
         self.bytes = np.frombuffer(b"".join(token for _, token in by_id), dtype=np.uint8)
         self.known = _Pieces(self)
 
+    @cached_property
+    def pairs(self) -> dict[int, int]:
+        """Rank of every pair of tokens that merges; the key holds both ids. Decoding does without."""
+        ranks = self.ranks
+        return {
+            ranks[token[:cut]] << 32 | ranks[token[cut:]]: rank
+            for token, rank in ranks.items()
+            for cut in range(1, len(token))
+            if token[:cut] in ranks and token[cut:] in ranks
+        }
+
+    @cached_property
+    def sorted_pairs(self) -> tuple[np.ndarray, np.ndarray]:
+        """Keys of ``pairs`` in order, and their ranks."""
+        keys = np.fromiter(self.pairs, dtype=np.int64, count=len(self.pairs))
+        order = np.argsort(keys)
+        return keys[order], np.fromiter(self.pairs.values(), dtype=np.int64, count=len(self.pairs))[order]
+
     def merge(self, piece: bytes) -> list[int]:
         """Token ids of one piece."""
         if piece in self.ranks:
@@ -142,8 +152,9 @@ class Vocabulary:
     def _leaves(self, first: np.ndarray, second: np.ndarray, at: np.ndarray) -> np.ndarray:
         """Tree values of token pairs at the given positions of short pieces."""
         keys = first << 32 | second
-        found = np.minimum(np.searchsorted(self.pair_keys, keys), len(self.pair_keys) - 1)
-        return np.where(self.pair_keys[found] == keys, self.pair_ranks[found] * SHORT + at, _NONE)
+        known, ranks = self.sorted_pairs
+        found = np.minimum(np.searchsorted(known, keys), len(known) - 1)
+        return np.where(known[found] == keys, ranks[found] * SHORT + at, _NONE)
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """(ids of all texts one after the other, number of ids of each text)."""
