@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import base64
 import os
-from functools import cached_property, lru_cache
+from functools import cached_property
 from itertools import chain
 from pathlib import Path
 
@@ -202,10 +202,16 @@ class _Pieces(dict):
         self.new = []
 
 
-@lru_cache(maxsize=2)
-def _vocabulary(ranks: bytes, pattern: str) -> Vocabulary:
-    lines = (line.split() for line in ranks.splitlines() if line)
-    return Vocabulary({base64.b64decode(token): int(rank) for token, rank in lines}, pattern)
+class _RankFile:
+    """The content of a rank file, parsed where it is first used and dropped with the task."""
+
+    def __init__(self, ranks: bytes, pattern: str):
+        self.ranks, self.pattern = ranks, pattern
+
+    @cached_property
+    def vocabulary(self) -> Vocabulary:
+        lines = (line.split() for line in self.ranks.splitlines() if line)
+        return Vocabulary({base64.b64decode(token): int(rank) for token, rank in lines}, self.pattern)
 
 
 def _binary(values: np.ndarray, lengths: np.ndarray) -> pa.Array:
@@ -221,10 +227,11 @@ def encode(text: Column, ranks: bytes, pattern: str = PATTERN) -> Column:
     ``ranks`` is the content of a rank file: base64 of a token and its rank per line.
     No special tokens are recognised; a null text is encoded like an empty one.
     """
+    file = _RankFile(ranks, pattern)
 
     @F.arrow_udf("binary")
     def run(texts: pa.Array) -> pa.Array:
-        vocabulary, done = _vocabulary(ranks, pattern), []
+        vocabulary, done = file.vocabulary, []
         texts = pc.fill_null(texts, "")
         group = np.cumsum(pc.utf8_length(texts).to_numpy(zero_copy_only=False)) // CHUNK_CHARS
         cuts = [0, *(np.flatnonzero(np.diff(group)) + 1), len(texts)]
@@ -238,10 +245,11 @@ def encode(text: Column, ranks: bytes, pattern: str = PATTERN) -> Column:
 
 def decode(ids: Column, ranks: bytes, pattern: str = PATTERN) -> Column:
     """The bytes that packed token ids stand for; null ids stay null."""
+    file = _RankFile(ranks, pattern)
 
     @F.arrow_udf("binary")
     def run(packed: pa.Array) -> pa.Array:
-        vocabulary, done = _vocabulary(ranks, pattern), []
+        vocabulary, done = file.vocabulary, []
         for value in packed:
             tokens = np.frombuffer(value.as_buffer(), dtype="<u4") if value.is_valid else None
             if tokens is not None:

@@ -37,7 +37,7 @@ def components(edges: DataFrame) -> DataFrame:
     edges = stored(edges.where("high != low").distinct(), "edges")
     before = state(edges)
     while before[0]:
-        edges = stored(_small_star(_large_star(edges).distinct()).distinct(), "edges")
+        edges = stored(_small_star(_large_star(edges)).distinct(), "edges")
         after = state(edges)
         if after == before:
             break

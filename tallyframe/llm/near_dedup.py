@@ -110,7 +110,7 @@ def duplicate_groups(docs: DataFrame, id: str = "doc_id", text: str = "text") ->
     roots = components(links)
     more = stored(_verify(_second_look(members, bands, roots), texts), "links")
     if not more.isEmpty():
-        roots = components(links.unionByName(more))
+        roots = components(more.unionByName(roots.select(F.col("node").alias("high"), F.col("root").alias("low"))))
 
     nodes = plain.groupBy("node").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
     nodes = nodes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
