@@ -17,8 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyframe.plans import audits, build, compensation, crosstabs, events, long, marts, profiles, ranks, technology
 from tallyframe.plans import model_checks as checks
 from tallyframe.plans.staging import stage_responses
+from tallyframe.sources.sinks import publish_named_table, publish_view
 from tallyframe.sources.storage import job_folder
-from tallyframe.sources.tables import read_table, spread_small_input
+from tallyframe.sources.tables import read_table
 from tallyframe.streaming import events as stream_events
 from tallyframe.streaming import marts as stream_marts
 
@@ -52,41 +53,71 @@ TECHNOLOGY_INPUT = [ID] + [c for c, _, _ in long.technology_columns()]
 
 
 def stage_responses_job(spark: SparkSession, folder: str) -> DataFrame:
-    """All 172 staged columns.
-
-    Full-width staging is the heaviest per-row step; an answer table stored in
-    fewer splits than there are cores is spread over them first.
-    """
-    return stage_responses(spread_small_input(read_table(spark, folder, "survey_responses")))
+    """All 172 staged columns; the splits follow the answer table's files and row groups."""
+    return stage_responses(read_table(spark, folder, "survey_responses"))
 
 
 def frustrations_long(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per respondent and normalised AI-frustration option, with first position and repeat count."""
-    return long.frustrations_long(staged(spark, folder, FRUSTRATION_INPUT))
+    """One row per respondent and normalised AI-frustration option, with first position and repeat count.
+
+    Published as the view ``frustrations_long``.
+    """
+    return publish_view(long.frustrations_long(staged(spark, folder, FRUSTRATION_INPUT)), "frustrations_long")
 
 
 def tasks_long(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per respondent, development task and AI-use status, with the task's first position in that status list."""
-    return long.tasks_long(staged(spark, folder, TASK_INPUT))
+    """One row per respondent, development task and AI-use status, with the task's first position in that status list.
 
+    Published as the view ``tasks_long``.
+    """
+    return publish_view(long.tasks_long(staged(spark, folder, TASK_INPUT)), "tasks_long")
 
-def trust_by_role(spark: SparkSession, folder: str) -> DataFrame:
-    """AI-trust distribution within each developer role: five zero-filled rows per role with the share of the role's respondents."""
+
+def role_mart(spark: SparkSession, folder: str) -> DataFrame:
+    """The role mart as a plan; ``trust_by_role`` stores it."""
     return marts.trust_by_role(staged(spark, folder, ROLE_INPUT))
 
 
-def trust_by_frustration(spark: SparkSession, folder: str) -> DataFrame:
-    """Prevalence of each AI-frustration option per trust level, flagged as a real frustration or not and dense-ranked."""
+def frustration_mart(spark: SparkSession, folder: str) -> DataFrame:
+    """The frustration mart as a plan; ``trust_by_frustration`` stores it."""
     s = staged(spark, folder, FRUSTRATION_MART_INPUT)
     return marts.trust_by_frustration(s, long.frustrations_long(s))
 
 
-def trust_by_task(spark: SparkSession, folder: str) -> DataFrame:
-    """AI adoption status counts per trust level and task, with shares of the trust group and of the task's respondents."""
+def task_mart(spark: SparkSession, folder: str) -> DataFrame:
+    """The task mart as a plan; ``trust_by_task`` stores it."""
     s = staged(spark, folder, TASK_MART_INPUT)
     return marts.trust_by_task(s, long.tasks_long(s))
 
 
+def _published(mart: DataFrame, name: str) -> DataFrame:
+    return publish_named_table(mart, name, job_folder(mart.sparkSession, "tables", name))
+
+
+def trust_by_role(spark: SparkSession, folder: str) -> DataFrame:
+    """AI-trust distribution within each developer role: five zero-filled rows per role with the share of the role's respondents.
+
+    Stored as the table ``trust_by_role``, replaced on each run.
+    """
+    return _published(role_mart(spark, folder), "trust_by_role")
+
+
+def trust_by_frustration(spark: SparkSession, folder: str) -> DataFrame:
+    """Prevalence of each AI-frustration option per trust level, flagged as a real frustration or not and dense-ranked.
+
+    Stored as the table ``trust_by_frustration``, replaced on each run.
+    """
+    return _published(frustration_mart(spark, folder), "trust_by_frustration")
+
+
+def trust_by_task(spark: SparkSession, folder: str) -> DataFrame:
+    """AI adoption status counts per trust level and task, with shares of the trust group and of the task's respondents.
+
+    Stored as the table ``trust_by_task``, replaced on each run.
+    """
+    return _published(task_mart(spark, folder), "trust_by_task")
+
+
 # --- checks ------------------------------------------------------------------
 
 
@@ -127,17 +158,17 @@ def check_tasks_grain(spark: SparkSession, folder: str) -> DataFrame:
 
 def check_role_mart_grain(spark: SparkSession, folder: str) -> DataFrame:
     """Repeated (role, trust level) cells in the role mart."""
-    return checks.check_role_mart_grain(trust_by_role(spark, folder))
+    return checks.check_role_mart_grain(role_mart(spark, folder))
 
 
 def check_frustration_mart_grain(spark: SparkSession, folder: str) -> DataFrame:
     """Repeated (trust level, option) cells in the frustration mart."""
-    return checks.check_frustration_mart_grain(trust_by_frustration(spark, folder))
+    return checks.check_frustration_mart_grain(frustration_mart(spark, folder))
 
 
 def check_task_mart_grain(spark: SparkSession, folder: str) -> DataFrame:
     """Repeated (trust level, task, status) cells in the task mart."""
-    return checks.check_task_mart_grain(trust_by_task(spark, folder))
+    return checks.check_task_mart_grain(task_mart(spark, folder))
 
 
 def check_single_status(spark: SparkSession, folder: str) -> DataFrame:
@@ -153,37 +184,37 @@ def check_frustrations_reconcile(spark: SparkSession, folder: str) -> DataFrame:
 
 def check_complete_distribution(spark: SparkSession, folder: str) -> DataFrame:
     """Roles whose five trust rows do not add up to the role base or whose shares miss 1."""
-    return checks.check_complete_distribution(trust_by_role(spark, folder))
+    return checks.check_complete_distribution(role_mart(spark, folder))
 
 
 def check_flag_and_rank(spark: SparkSession, folder: str) -> DataFrame:
     """Frustration-mart rows whose flag or dense rank differs from an independent recomputation."""
-    return checks.check_flag_and_rank(trust_by_frustration(spark, folder))
+    return checks.check_flag_and_rank(frustration_mart(spark, folder))
 
 
 def check_status_shares(spark: SparkSession, folder: str) -> DataFrame:
     """(trust level, task) groups whose status counts or shares do not add up to the task base."""
-    return checks.check_status_shares(trust_by_task(spark, folder))
+    return checks.check_status_shares(task_mart(spark, folder))
 
 
 def check_frustration_shares(spark: SparkSession, folder: str) -> DataFrame:
     """Frustration-mart rows breaking a count, base or share rule."""
-    return checks.check_frustration_shares(trust_by_frustration(spark, folder))
+    return checks.check_frustration_shares(frustration_mart(spark, folder))
 
 
 def check_task_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Task-mart rows breaking the nesting of count and bases or a share formula."""
-    return checks.check_task_metrics(trust_by_task(spark, folder))
+    return checks.check_task_metrics(task_mart(spark, folder))
 
 
 def check_task_share_bounds(spark: SparkSession, folder: str) -> DataFrame:
     """Task-mart rows with a share outside [0, 1] (a null share passes)."""
-    return checks.check_task_share_bounds(trust_by_task(spark, folder))
+    return checks.check_task_share_bounds(task_mart(spark, folder))
 
 
 def check_role_share_bounds(spark: SparkSession, folder: str) -> DataFrame:
     """Role-mart rows whose share is null or outside [0, 1]."""
-    return checks.check_role_share_bounds(trust_by_role(spark, folder))
+    return checks.check_role_share_bounds(role_mart(spark, folder))
 
 
 def check_task_mart_reconcile(spark: SparkSession, folder: str) -> DataFrame:
@@ -437,14 +468,14 @@ def run_quality_checks(spark: SparkSession, folder: str) -> DataFrame:
 def export_role_mart_csv(spark: SparkSession, folder: str) -> DataFrame:
     """The role mart written as one dashboard CSV file and read back as text."""
     path = run_folder(spark, folder, "exports") + "/trust_by_role"
-    build.export_role_mart(trust_by_role(spark, folder), path)
+    build.export_role_mart(role_mart(spark, folder), path)
     return build.read_export(spark, path)
 
 
 def export_frustration_mart_csv(spark: SparkSession, folder: str) -> DataFrame:
     """The frustration mart written as one dashboard CSV file and read back as text."""
     path = run_folder(spark, folder, "exports") + "/trust_by_frustration"
-    build.export_frustration_mart(trust_by_frustration(spark, folder), path)
+    build.export_frustration_mart(frustration_mart(spark, folder), path)
     return build.read_export(spark, path)
 
 

@@ -23,6 +23,12 @@ def publish_table(df: DataFrame, target: str) -> DataFrame:
     return df.sparkSession.read.parquet(target)
 
 
+def publish_named_table(df: DataFrame, name: str, path: str) -> DataFrame:
+    """Store a model at ``path`` as the catalog table ``name``, replacing any earlier version."""
+    df.write.mode("overwrite").option("path", path).saveAsTable(name)
+    return df.sparkSession.table(name)
+
+
 def _format_field(c: str, dtype: T.DataType, decimals: int | None) -> F.Column:
     col = F.col(c)
     if isinstance(dtype, T.BooleanType):

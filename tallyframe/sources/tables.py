@@ -13,18 +13,6 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """Round-robin repartition to the default parallelism when the input has fewer splits than cores.
-
-    Useful before heavy per-row work on a table stored as a few huge row groups;
-    a large table already arrives in many splits and is returned unchanged.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def scan_responses(spark: SparkSession, source: str) -> DataFrame:
     """Scan the raw answer table: a Parquet path, or a table name known to the catalog."""
     if "/" in source or source.endswith(".parquet"):

@@ -8,7 +8,7 @@ def plan_text(df):
 
 
 def test_role_mart_scans_three_columns(spark, sf_small):
-    plan = plan_text(jobs.trust_by_role(spark, sf_small))
+    plan = plan_text(jobs.role_mart(spark, sf_small))
     schemas = [line for line in plan.splitlines() if "ReadSchema" in line or "FileScan" in line]
     assert schemas
     for line in schemas:
@@ -17,11 +17,25 @@ def test_role_mart_scans_three_columns(spark, sf_small):
 
 
 def test_marts_run_without_python_workers(spark, sf_small):
-    for job in (jobs.trust_by_role, jobs.trust_by_frustration, jobs.trust_by_task, jobs.frustrations_long):
+    for job in (jobs.role_mart, jobs.frustration_mart, jobs.task_mart, jobs.frustrations_long):
         plan = plan_text(job(spark, sf_small))
         assert "PythonUDF" not in plan and "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
 
 def test_role_mart_needs_no_join(spark, sf_small):
-    plan = plan_text(jobs.trust_by_role(spark, sf_small))
+    plan = plan_text(jobs.role_mart(spark, sf_small))
     assert "Join" not in plan and "CartesianProduct" not in plan
+
+
+def test_models_are_published_by_name(spark, sf_small):
+    published = {
+        "trust_by_role": jobs.trust_by_role,
+        "trust_by_frustration": jobs.trust_by_frustration,
+        "trust_by_task": jobs.trust_by_task,
+        "frustrations_long": jobs.frustrations_long,
+        "tasks_long": jobs.tasks_long,
+    }
+    for name, job in published.items():
+        rows = job(spark, sf_small).count()
+        job(spark, sf_small)
+        assert rows > 0 and spark.table(name).count() == rows
