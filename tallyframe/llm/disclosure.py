@@ -33,7 +33,7 @@ SUPPORT = 3
 #: within this many characters before or after it.
 CONTEXT_CHARS = 60
 
-WORD = r"[\p{L}\p{N}]{3,}+"
+WORD = r"\p{L}{3,}+"
 
 
 def _luhn(digits: Column) -> Column:
@@ -68,6 +68,8 @@ def _matches(texts: DataFrame, kind: str, pattern: Column) -> DataFrame:
     """(key, kind, value, start, context) of every match; positions count code points from 0."""
     found = texts.select("key", F.posexplode(_pieces(F.col("text"), pattern)).alias("at", "piece"))
     context = F.concat_ws(" ", F.right("piece.gap", F.lit(CONTEXT_CHARS)), F.left("piece.next", F.lit(CONTEXT_CHARS)))
+    # Pieces of other addresses and numbers are no terms.
+    context = F.regexp_replace(context, r"\S*[@0-9]\S*", " ")
     found = found.where("piece.value is not null").select(
         "key", "at", "piece.value", F.length("piece.gap").alias("gap"), F.lower(context).alias("context")
     )
