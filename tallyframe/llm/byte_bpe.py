@@ -11,7 +11,7 @@ from __future__ import annotations
 import base64
 import os
 from functools import cached_property
-from itertools import chain
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -221,6 +221,28 @@ def _binary(values: np.ndarray, lengths: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(lengths), parts).cast(pa.binary())
 
 
+def _encode_texts(vocabulary: Vocabulary, texts: pa.Array) -> pa.Array:
+    texts, done = pc.fill_null(texts, ""), []
+    group = np.cumsum(pc.utf8_length(texts).to_numpy(zero_copy_only=False)) // CHUNK_CHARS
+    cuts = [0, *(np.flatnonzero(np.diff(group)) + 1), len(texts)]
+    for first, last in pairwise(cuts):
+        ids, counts = vocabulary.encode(texts.slice(first, last - first).to_pylist())
+        done.append(_binary(ids.astype("<u4"), 4 * counts))
+    return pa.chunked_array(done, pa.binary()).combine_chunks()
+
+
+def _decode_ids(vocabulary: Vocabulary, packed: pa.Array) -> pa.Array:
+    def texts():
+        for value in packed:
+            if not value.is_valid:
+                yield None
+                continue
+            tokens = np.frombuffer(value.as_buffer(), dtype="<u4")
+            yield vocabulary.bytes[ragged(vocabulary.starts[tokens], vocabulary.lengths[tokens])].tobytes()
+
+    return pa.array(texts(), pa.binary())
+
+
 def encode(text: Column, ranks: bytes, pattern: str = PATTERN) -> Column:
     """Token ids of the whole text as packed little-endian unsigned 32-bit integers.
 
@@ -231,14 +253,7 @@ def encode(text: Column, ranks: bytes, pattern: str = PATTERN) -> Column:
 
     @F.arrow_udf("binary")
     def run(texts: pa.Array) -> pa.Array:
-        vocabulary, done = file.vocabulary, []
-        texts = pc.fill_null(texts, "")
-        group = np.cumsum(pc.utf8_length(texts).to_numpy(zero_copy_only=False)) // CHUNK_CHARS
-        cuts = [0, *(np.flatnonzero(np.diff(group)) + 1), len(texts)]
-        for first, last in zip(cuts, cuts[1:], strict=False):
-            ids, counts = vocabulary.encode(texts.slice(first, last - first).to_pylist())
-            done.append(_binary(ids.astype("<u4"), 4 * counts))
-        return pa.chunked_array(done, pa.binary()).combine_chunks()
+        return _encode_texts(file.vocabulary, texts)
 
     return run.asNondeterministic()(text)
 
@@ -249,18 +264,23 @@ def decode(ids: Column, ranks: bytes, pattern: str = PATTERN) -> Column:
 
     @F.arrow_udf("binary")
     def run(packed: pa.Array) -> pa.Array:
-        vocabulary, done = file.vocabulary, []
-        for value in packed:
-            tokens = np.frombuffer(value.as_buffer(), dtype="<u4") if value.is_valid else None
-            if tokens is not None:
-                at = ragged(vocabulary.starts[tokens], vocabulary.lengths[tokens])
-                tokens = vocabulary.bytes[at].tobytes()
-            done.append(tokens)
-        return pa.array(done, pa.binary())
+        return _decode_ids(file.vocabulary, packed)
 
     return run.asNondeterministic()(ids)
 
 
+def encode_and_decode(text: Column, ranks: bytes, pattern: str = PATTERN) -> Column:
+    """Struct of ``ids`` as by ``encode`` and ``decoded`` as by ``decode``, in one pass through Python."""
+    file = _RankFile(ranks, pattern)
+
+    @F.arrow_udf("struct<ids: binary, decoded: binary>")
+    def run(texts: pa.Array) -> pa.Array:
+        ids = _encode_texts(file.vocabulary, texts)
+        return pa.StructArray.from_arrays([ids, _decode_ids(file.vocabulary, ids)], ["ids", "decoded"])
+
+    return run.asNondeterministic()(text)
+
+
 def read_ranks(folder: str, name: str = "byte_bpe_50k.tiktoken") -> bytes:
     """The rank file ``name`` of a tokenizer folder."""
     return Path(folder, name).read_bytes()
@@ -268,16 +288,15 @@ def read_ranks(folder: str, name: str = "byte_bpe_50k.tiktoken") -> bytes:
 
 def round_trip(documents: DataFrame, ranks: bytes) -> DataFrame:
     """doc_id, ids (packed token ids), n_tokens, and lossless: decoding the ids gives the text back."""
-    encoded = documents.select("doc_id", "text", encode(F.col("text"), ranks).alias("ids"))
-    both = encoded.select("doc_id", "text", "ids", decode(F.col("ids"), ranks).alias("decoded"))
+    both = documents.select("doc_id", "text", encode_and_decode(F.col("text"), ranks).alias("both"))
+    both = both.select("doc_id", "text", "both.*")
     same = F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")
     return both.select("doc_id", "ids", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), same.alias("lossless"))
 
 
 def token_digests(documents: DataFrame, ranks: bytes) -> DataFrame:
     """Encode and decode the texts; doc_id, n_tokens, and SHA-256 of the packed ids and of the decoded bytes."""
-    encoded = documents.select("doc_id", encode(F.col("text"), ranks).alias("ids"))
-    both = encoded.select("doc_id", "ids", decode(F.col("ids"), ranks).alias("decoded"))
+    both = documents.select("doc_id", encode_and_decode(F.col("text"), ranks).alias("both")).select("doc_id", "both.*")
     return both.select(
         "doc_id",
         (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),

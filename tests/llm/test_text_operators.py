@@ -58,6 +58,9 @@ def test_byte_bpe_matches_the_tokenizer_library(spark):
         ids = np.array(peer.encode_ordinary(text), dtype="<u4")
         assert row.n_tokens == len(ids) and row.ids_sha256 == hashlib.sha256(ids.tobytes()).hexdigest()
         assert row.decoded_sha256 == hashlib.sha256(text.encode()).hexdigest()
+    twice = texts_frame(spark, ODD).select("doc_id", byte_bpe.encode(F.col("text"), ranks).alias("ids"))
+    twice = twice.select("doc_id", byte_bpe.decode(F.col("ids"), ranks).alias("text")).collect()
+    assert {r.doc_id: r.text.decode() for r in twice} == {k: t or "" for k, t in enumerate(ODD)}
     assert byte_bpe.round_trip(texts_frame(spark, ODD), ranks).where("lossless").count() == len(ODD)
 
 
