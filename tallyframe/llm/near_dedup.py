@@ -27,7 +27,7 @@ from tallyframe.sources.tables import read_table
 SIMILARITY = 0.8
 
 #: In an unresolved bucket of up to this many texts, members are compared with each other;
-#: larger ones are split by pairs of bands, this many pairs for each band.
+#: larger ones are split by each of this many further bands.
 SMALL_BUCKET, BAND_PAIRS = 32, 8
 
 
@@ -77,9 +77,10 @@ def _second_look(members: DataFrame, bands: DataFrame, roots: DataFrame) -> Data
     other = few.select("key", F.col("node").alias("low"), F.col("root").alias("low_root"))
     close = few.join(other, "key").where("node > low and root != low_root").select(F.col("node").alias("high"), "low")
 
-    many = bands.join(rest.where(F.col("n") > SMALL_BUCKET).select("node", "root").distinct(), "node")
-    steps = [(i, (i + step) % BANDS) for i in range(BANDS) for step in range(1, BAND_PAIRS + 1)]
-    both = F.array(*(F.xxhash64(F.col("bands")[i], F.col("bands")[j]) for i, j in steps))
+    many = rest.where(F.col("n") > SMALL_BUCKET).join(bands, "node")
+    own = F.array_position("bands", F.col("key")).cast("int") - 1
+    further = [F.get("bands", (own + step) % BANDS) for step in range(1, BAND_PAIRS + 1)]
+    both = F.array(*(F.xxhash64("key", F.lit(step), band) for step, band in enumerate(further)))
     keys = many.select("node", "root", F.explode(both).alias("key"))
     # Only keys that still join different groups matter.
     leaders = keys.groupBy("key").agg(
