@@ -16,7 +16,7 @@ import sys
 
 from tallyframe.plans import jobs
 
-HIDDEN = {"staged", "run_folder", "fresh_folder", "stage_responses"}
+HIDDEN = {"staged", "run_folder", "stage_responses"}
 
 
 def job_names() -> list[str]:

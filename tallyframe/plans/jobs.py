@@ -10,7 +10,6 @@ folder first and return what they read back.
 from __future__ import annotations
 
 import hashlib
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -39,12 +38,14 @@ TASK_INPUT = [ID, *TASK_COLUMNS]
 ROLE_INPUT = [ID, "developer_role", "ai_trust_level"]
 FRUSTRATION_MART_INPUT = [ID, "ai_trust_level", "ai_frustrations"]
 TASK_MART_INPUT = [ID, "ai_trust_level", *TASK_COLUMNS]
-AGENT_IMPACT_INPUT = [ID] + [c for c in (
-    "ai_agent_impact_strongly_agree", "ai_agent_impact_somewhat_agree", "ai_agent_impact_neutral",
-    "ai_agent_impact_somewhat_disagree", "ai_agent_impact_strongly_disagree")]
-AGENT_CHALLENGES_INPUT = [ID] + [c for c in (
-    "ai_agent_challenges_strongly_agree", "ai_agent_challenges_somewhat_agree", "ai_agent_challenges_neutral",
-    "ai_agent_challenges_somewhat_disagree", "ai_agent_challenges_strongly_disagree")]
+AGENT_IMPACT_INPUT = [
+    ID, "ai_agent_impact_strongly_agree", "ai_agent_impact_somewhat_agree", "ai_agent_impact_neutral",
+    "ai_agent_impact_somewhat_disagree", "ai_agent_impact_strongly_disagree",
+]
+AGENT_CHALLENGES_INPUT = [
+    ID, "ai_agent_challenges_strongly_agree", "ai_agent_challenges_somewhat_agree", "ai_agent_challenges_neutral",
+    "ai_agent_challenges_somewhat_disagree", "ai_agent_challenges_strongly_disagree",
+]
 MODEL_INPUT = [
     ID, "developer_role", "ai_trust_level", "ai_frustrations", "purchase_influence",
     "technology_selection_context", *TASK_COLUMNS,
@@ -233,13 +234,13 @@ def quality_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def audit_frustrations_long(spark: SparkSession, folder: str) -> DataFrame:
-    """One row of counters comparing raw frustration tokens, expected long rows and the built table."""
+    """Whether the long frustration table says what the answers say: selections that agree, are lost, invented, doubled or altered."""
     s = staged(spark, folder, FRUSTRATION_INPUT)
     return audits.audit_frustrations_long(spark, s, long.frustrations_long(s))
 
 
 def audit_tasks_long(spark: SparkSession, folder: str) -> DataFrame:
-    """One row of counters comparing the long task table with rows rebuilt from the raw matrix."""
+    """Whether the long task table says what the answer matrix says, and how many statuses conflict."""
     s = staged(spark, folder, TASK_INPUT)
     return audits.audit_tasks_long(spark, s, long.tasks_long(s))
 
@@ -440,16 +441,14 @@ def export_log_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_folder(spark: SparkSession, folder: str, name: str) -> str:
-    """A stable output folder for job ``name`` on input ``folder`` (reruns overwrite it)."""
+    """The output folder of job ``name`` on input ``folder``.
+
+    It is the same on every call: batch jobs replace what is there, streaming jobs resume from it.
+    """
     key = hashlib.sha1(folder.rstrip("/").encode()).hexdigest()[:12]
     return job_folder(spark, "runs", key, name)
 
 
-def fresh_folder(spark: SparkSession, name: str) -> str:
-    """A new folder for one run of a streaming job (its own checkpoint and tables)."""
-    return job_folder(spark, "streams", name, uuid.uuid4().hex)
-
-
 def survey_build(spark: SparkSession, folder: str) -> DataFrame:
     """The whole build: views, stored marts, CSV exports and the 67 checks; returns the quality report."""
     return build.survey_build(spark, _raw(spark, folder), run_folder(spark, folder, "survey_build"))
@@ -490,28 +489,28 @@ def numeric_cast_failures(spark: SparkSession, folder: str) -> DataFrame:
 def deduplicated_events(spark: SparkSession, folder: str) -> DataFrame:
     """The submission log streamed into an exactly-once event table without redelivered copies."""
     return stream_events.deduplicated_events(
-        spark, stream_events.event_stream(spark, folder), fresh_folder(spark, "deduplicated_events")
+        spark, stream_events.event_stream(spark, folder), run_folder(spark, folder, "deduplicated_events")
     )
 
 
 def response_status_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Current status per respondent session, merged by respondent after every micro-batch of events."""
     return stream_events.response_status_upsert(
-        spark, stream_events.event_stream(spark, folder), fresh_folder(spark, "response_status_upsert")
+        spark, stream_events.event_stream(spark, folder), run_folder(spark, folder, "response_status_upsert")
     )
 
 
 def completed_responses_stream(spark: SparkSession, folder: str) -> DataFrame:
     """One row per respondent who completed: completions, first and last arrival, first event time."""
     return stream_events.completed_responses_stream(
-        spark, stream_events.event_stream(spark, folder), fresh_folder(spark, "completed_responses_stream")
+        spark, stream_events.event_stream(spark, folder), run_folder(spark, folder, "completed_responses_stream")
     )
 
 
 def daily_completions_windowed(spark: SparkSession, folder: str) -> DataFrame:
     """Completions per UTC day and channel from the event stream, with events over 48 hours late tallied apart."""
     return stream_events.daily_completions_windowed(
-        spark, stream_events.event_stream(spark, folder), fresh_folder(spark, "daily_completions_windowed")
+        spark, stream_events.event_stream(spark, folder), run_folder(spark, folder, "daily_completions_windowed")
     )
 
 
@@ -519,7 +518,7 @@ def streaming_trust_by_role(spark: SparkSession, folder: str) -> DataFrame:
     """The role mart over respondents the log shows as completed, kept current as completion events stream in."""
     return stream_marts.streaming_trust_by_role(
         spark, stream_events.event_stream(spark, folder), _raw(spark, folder),
-        fresh_folder(spark, "streaming_trust_by_role"),
+        run_folder(spark, folder, "streaming_trust_by_role"),
     )
 
 

@@ -12,22 +12,24 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyframe.plans.events import SECONDS_PER_DAY, utc_day_start
-from tallyframe.streaming.tables import AVAILABLE_NOW, VersionedTable, add_counts, upsert
+from tallyframe.sources.tables import read_table
+from tallyframe.streaming.tables import AVAILABLE_NOW, VersionedTable, stored_rows, summed, upsert
 
 ID = "response_id"
 
 
-def event_stream(spark: SparkSession, folder: str, file_glob: str = "response_events.parquet",
-                 files_per_batch: int | None = None) -> DataFrame:
-    """The submission log files of ``folder`` (matching ``file_glob``) as a stream, in file order."""
-    schema = spark.read.parquet(folder).schema if file_glob is None else \
-        spark.read.option("pathGlobFilter", file_glob).parquet(folder).schema
-    reader = spark.readStream.schema(schema)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
+def event_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+    """The submission log of ``folder`` as a stream of its files.
+
+    ``response_events.parquet`` may be one file or a folder of part files, to
+    which more are added. Files count however old they are.
+    """
+    reader = spark.readStream.schema(read_table(spark, folder, "response_events").schema)
+    reader = reader.option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    # A stream takes a single file only by a pattern.
+    return reader.parquet(f"{folder.rstrip('/')}/response_events.{{parquet}}")
 
 
 def _run(query) -> None:
@@ -71,8 +73,7 @@ STATUS_SCHEMA = T.StructType([
 
 def _upsert_writer(table: VersionedTable, keys: list[str]):
     def write(batch: DataFrame, batch_id: int) -> None:
-        current = table.read(before=batch_id)
-        table.commit(upsert(current, batch, keys), batch_id)
+        table.commit(upsert(table.read(before=batch_id), batch, keys), batch_id)
 
     return write
 
@@ -164,7 +165,8 @@ def daily_completions_windowed(
 
     Lateness is decided per event from its own times, so the counts do not
     depend on how the stream is cut into batches.  No window is held open in
-    memory: each batch's distinct new events are added to the stored counters.
+    memory: each batch stores counts of the windows its new events fall in, a
+    replayed batch replaces its own, and the result is their sum.
     """
     limit = SECONDS_PER_DAY + lateness_hours * 3600
     events = (
@@ -176,17 +178,14 @@ def daily_completions_windowed(
             (F.unix_micros("received_time") > F.unix_micros(utc_day_start(F.col("event_time"))) + F.lit(limit * 1_000_000)).alias("_late"),
         )
     )
-    table = VersionedTable(spark, f"{out}/table", WINDOW_SCHEMA)
     keys = ["window_start", "channel"]
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        delta = batch.groupBy(*keys).agg(
+        counted = batch.groupBy(*keys).agg(
             F.count_if(~F.col("_late")).alias("completions"),
             F.count_if(F.col("_late")).alias("late_dropped"),
         )
-        current = table.read(before=batch_id)
-        # Null channel is its own group: compare keys null-safely by grouping, not joining.
-        table.commit(add_counts(current, delta, keys, ["completions", "late_dropped"]), batch_id)
+        counted.write.mode("overwrite").parquet(f"{out}/table/batch={batch_id}")
 
     q = (
         events.writeStream.foreachBatch(write)
@@ -195,4 +194,4 @@ def daily_completions_windowed(
         .start()
     )
     _run(q)
-    return table.read()
+    return summed(stored_rows(spark, f"{out}/table", WINDOW_SCHEMA), keys, ["completions", "late_dropped"])

@@ -32,7 +32,7 @@ from tallyframe.plans.schema import (
     TRUST_LEVELS,
 )
 from tallyframe.plans.staging import stage_responses
-from tallyframe.streaming.tables import AVAILABLE_NOW, VersionedTable, add_counts
+from tallyframe.streaming.tables import AVAILABLE_NOW, VersionedTable, stored_rows, summed
 
 ID = "response_id"
 TRUST = "ai_trust_level"
@@ -76,19 +76,18 @@ def streaming_trust_by_role(
     """The role mart over answer rows whose id has a 'completed' event, kept current per micro-batch.
 
     The stream keeps each completed id once (``dropDuplicates`` state).  For a
-    batch's new ids the matching answer rows are staged and folded into per-role
-    counters; the mart is recomputed from the counters and replaced.
+    batch's new ids the matching answer rows are staged and counted per role; the
+    mart is recomputed from the counts of all batches and replaced.
     """
     completed = events.filter(F.col("event_type") == "completed").select(ID).dropDuplicates([ID])
-    counters_table = VersionedTable(spark, f"{out}/counters", ROLE_COUNTER_SCHEMA)
     mart_table = VersionedTable(spark, f"{out}/table", ROLE_MART_SCHEMA)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         rows = responses.join(batch.withColumnRenamed(ID, id_column), id_column, "left_semi")
-        delta = role_counters(stage_responses(rows, [ID, "developer_role", TRUST]))
-        counters = add_counts(counters_table.read(before=batch_id), delta, ["developer_role"], ROLE_COUNTS)
-        counters_table.commit(counters, batch_id)
-        mart_table.commit(role_mart_from_counters(counters_table.read()), batch_id)
+        counted = role_counters(stage_responses(rows, [ID, "developer_role", TRUST]))
+        counted.write.mode("overwrite").parquet(f"{out}/counters/batch={batch_id}")
+        counters = summed(stored_rows(spark, f"{out}/counters", ROLE_COUNTER_SCHEMA), ["developer_role"], ROLE_COUNTS)
+        mart_table.commit(role_mart_from_counters(counters), batch_id)
 
     q = (
         completed.writeStream.foreachBatch(write)
@@ -174,23 +173,22 @@ def batch_contributions(staged: DataFrame) -> DataFrame:
 
 def summed_contributions(spark: SparkSession, out: str) -> DataFrame:
     """Counters summed per kind and key over every batch written so far (a small table)."""
-    df = spark.read.parquet(f"{out}/contributions")
-    return df.groupBy("kind", *ALL_KEYS).agg(*[F.sum(c).cast("long").alias(c) for c in ALL_COUNTS])
+    return summed(spark.read.parquet(f"{out}/contributions"), ["kind", *ALL_KEYS], ALL_COUNTS)
 
 
-def _kind(summed: DataFrame, kind: str, rename: dict[str, str]) -> DataFrame:
+def _kind(total: DataFrame, kind: str, rename: dict[str, str]) -> DataFrame:
     cols = CONTRIBUTION_KEYS[kind] + (ROLE_COUNTS if kind == "role" else ["n"])
-    df = summed.filter(F.col("kind") == kind).select(*cols)
+    df = total.filter(F.col("kind") == kind).select(*cols)
     for a, b in rename.items():
         df = df.withColumnRenamed(a, b)
     return df
 
 
-def marts_from_contributions(summed: DataFrame) -> dict[str, DataFrame]:
+def marts_from_contributions(total: DataFrame) -> dict[str, DataFrame]:
     """The three marts from the summed counters."""
-    role = role_mart_from_counters(_kind(summed, "role", {}))
-    fc = _kind(summed, "frustration_cells", {"item": "ai_frustration", "n": "respondent_count"})
-    fb = _kind(summed, "frustration_bases", {"n": "trust_group_respondent_count"})
+    role = role_mart_from_counters(_kind(total, "role", {}))
+    fc = _kind(total, "frustration_cells", {"item": "ai_frustration", "n": "respondent_count"})
+    fb = _kind(total, "frustration_bases", {"n": "trust_group_respondent_count"})
     fr = fc.join(fb, TRUST).select(
         TRUST, TRUST_ORDER, "ai_frustration",
         substantive_expr(F.col("ai_frustration"), NON_FRUSTRATIONS).alias("is_actual_frustration"),
@@ -198,10 +196,10 @@ def marts_from_contributions(summed: DataFrame) -> dict[str, DataFrame]:
         share_decimal(F.col("respondent_count"), F.col("trust_group_respondent_count")).alias("respondent_share_within_trust"),
     )
     fr = dense_rank_desc(fr, [TRUST], "respondent_count", "is_actual_frustration", "frustration_rank_within_trust")
-    tc = _kind(summed, "task_cells", {"item": "ai_task", "status": "ai_task_status",
+    tc = _kind(total, "task_cells", {"item": "ai_task", "status": "ai_task_status",
                                       "status_order": "ai_task_status_order", "n": "respondent_count"})
-    ti = _kind(summed, "task_item_bases", {"item": "ai_task", "n": "trust_task_respondent_count"})
-    tg = _kind(summed, "task_group_bases", {"n": "trust_group_respondent_count"})
+    ti = _kind(total, "task_item_bases", {"item": "ai_task", "n": "trust_task_respondent_count"})
+    tg = _kind(total, "task_group_bases", {"n": "trust_group_respondent_count"})
     task = tc.join(ti, [TRUST, "ai_task"]).join(tg, TRUST).select(
         TRUST, TRUST_ORDER, "ai_task", "ai_task_status", "ai_task_status_order", "respondent_count",
         "trust_group_respondent_count", "trust_task_respondent_count",
@@ -223,12 +221,12 @@ def apply_answer_batch(spark: SparkSession, raw_batch: DataFrame, batch_id: int,
         batch_contributions(staged).write.mode("overwrite").parquet(f"{out}/contributions/batch={batch_id}")
     finally:
         staged.unpersist()
-    summed = summed_contributions(spark, out).persist()
+    total = summed_contributions(spark, out).persist()
     try:
-        for name, mart in marts_from_contributions(summed).items():
+        for name, mart in marts_from_contributions(total).items():
             mart.write.mode("overwrite").parquet(f"{out}/marts/{name}")
     finally:
-        summed.unpersist()
+        total.unpersist()
 
 
 def incremental_marts_refresh(spark: SparkSession, answers: DataFrame, out: str, trigger: dict | None = None) -> DataFrame:

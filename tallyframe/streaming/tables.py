@@ -19,6 +19,18 @@ from pyspark.sql import types as T
 # Process everything available, then stop (pass e.g. {"processingTime": "1 minute"} to keep running).
 AVAILABLE_NOW = {"availableNow": True}
 
+COMMIT_SCHEMA = T.StructType([T.StructField("version", T.LongType())])
+
+
+def stored_rows(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The rows stored at ``path``, none when nothing was written there yet; any other read error is raised."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
 
 class VersionedTable:
     """A table replaced as a whole by each committed batch, readable at its latest version."""
@@ -37,10 +49,7 @@ class VersionedTable:
 
     def latest_version(self, before: int | None = None) -> int | None:
         """The largest committed version (optionally below ``before``), or None."""
-        try:
-            commits = self.spark.read.parquet(self._commits)
-        except AnalysisException:
-            return None
+        commits = stored_rows(self.spark, self._commits, COMMIT_SCHEMA)
         if before is not None:
             commits = commits.filter(F.col("version") < before)
         row = commits.agg(F.max("version").alias("v")).first()
@@ -56,15 +65,21 @@ class VersionedTable:
     def commit(self, df: DataFrame, version: int) -> None:
         """Write ``df`` as ``version`` (replacing a partial earlier attempt) and record it."""
         df.select(*[f.name for f in self.schema.fields]).write.mode("overwrite").parquet(self._version_path(version))
-        self.spark.createDataFrame([(version,)], "version long").write.mode("append").parquet(self._commits)
+        self.spark.createDataFrame([(version,)], COMMIT_SCHEMA).write.mode("append").parquet(self._commits)
 
 
 def upsert(current: DataFrame, updates: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Rows of ``current`` whose key is not updated, plus all ``updates`` (one row per key)."""
-    return current.join(updates.select(*keys), list(keys), "left_anti").unionByName(updates.select(*current.columns))
+    """The row of ``updates`` (one per key) where there is one, else that of ``current``.
+
+    Either side is read once, so the stateful part behind a micro-batch runs once.
+    """
+    row = F.struct(*[c for c in current.columns if c not in keys]).alias("_row")
+    both = current.select(*keys, row, F.lit(0).alias("_new")).unionByName(
+        updates.select(*keys, row, F.lit(1).alias("_new"))
+    )
+    return both.groupBy(*keys).agg(F.max_by("_row", "_new").alias("_row")).select(*keys, "_row.*")
 
 
-def add_counts(current: DataFrame, delta: DataFrame, keys: Sequence[str], counts: Sequence[str]) -> DataFrame:
-    """Counters summed per key over the current table and a batch's delta."""
-    both = current.select(*keys, *counts).unionByName(delta.select(*keys, *counts))
-    return both.groupBy(*keys).agg(*[F.sum(c).cast("long").alias(c) for c in counts])
+def summed(rows: DataFrame, keys: Sequence[str], counts: Sequence[str]) -> DataFrame:
+    """Counters summed per key; null keys are a group of their own."""
+    return rows.groupBy(*keys).agg(*[F.sum(c).cast("long").alias(c) for c in counts])

@@ -3,9 +3,10 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tallyframe.plans import audits, model_checks as mc
+from tallyframe.plans import audits, long, model_checks as mc
 from tallyframe.plans.staging import stage_responses
 from tallyframe.sources.tables import read_table
+from tests.fixtures import EDGE_ROWS, raw_frame
 
 
 @pytest.fixture(scope="module")
@@ -129,17 +130,55 @@ def test_shifted_or_foreign_long_rows_fail_reconciliation(spark, models):
     assert [(r.model, r.response_id) for r in orphans] == [("frustrations_long", -5)]
 
 
-def test_audits_count_what_the_faults_did(spark, models):
+def findings(row):
+    """The audit's counters that are not zero on a table with a fault, without the plain totals."""
+    faults = ("lost", "invented", "doubled", "altered", "with_blanks")
+    return {f: row[f"selections_{f}"] for f in faults if row[f"selections_{f}"]}
+
+
+def changed_long_tables(fl, key, position):
+    """One fault of each kind on the row of ``key``, with what the audit must find."""
+    hit = where_key(fl, key)
+    moved = F.when(hit, F.col(position) + 1).otherwise(F.col(position))
+    blank = F.when(~hit, F.col(position))
+    foreign = fl.filter(hit).withColumn("response_id", F.lit(-5).cast("long"))
+    return [
+        (fl, {}),
+        (fl.filter(~hit), {"lost": 1}),
+        (fl.unionByName(foreign), {"invented": 1}),
+        (fl.unionByName(fl.filter(hit)), {"doubled": 1}),
+        (fl.withColumn(position, moved), {"altered": 1}),
+        (fl.withColumn(position, blank), {"altered": 1, "with_blanks": 1}),
+    ]
+
+
+def test_frustration_audit_names_each_fault(spark, models):
     fl = models.frustrations_long
-    clean = audits.audit_frustrations_long(spark, models.stage_responses, fl).first()
-    assert clean.missing_model_row_count == 0 and clean.unexpected_model_row_count == 0
-    assert clean.expected_model_row_count == clean.actual_model_row_count == fl.count()
-    broken = fl.limit(fl.count() - 1)
-    r = audits.audit_frustrations_long(spark, models.stage_responses, broken).first()
-    assert r.missing_model_row_count == 1 and r.model_row_count_difference == -1
+    key = first_key(fl, ["response_id", "ai_frustration"])
+    for table, expected in changed_long_tables(fl, key, "frustration_position"):
+        row = audits.audit_frustrations_long(spark, models.stage_responses, table).first()
+        assert findings(row) == expected
+        assert row.respondents_in_doubt == (1 if expected else 0)
+
+
+def test_task_audit_names_each_fault(spark, models):
     tl = models.tasks_long
-    t = audits.audit_tasks_long(spark, models.stage_responses, tl.unionByName(tl.limit(1))).first()
-    assert t.duplicate_grain_count == 1 and t.missing_row_count == 0 and t.row_count_difference == 1
+    key = first_key(tl, ["response_id", "ai_task", "ai_task_status"])
+    for table, expected in changed_long_tables(tl, key, "task_position"):
+        row = audits.audit_tasks_long(spark, models.stage_responses, table).first()
+        assert findings(row) == expected
+        assert row.respondents_in_doubt == (1 if expected else 0)
+
+
+def test_audit_totals_of_six_respondents(spark):
+    staged = stage_responses(raw_frame(spark, EDGE_ROWS))
+    row = audits.audit_frustrations_long(spark, staged, long.frustrations_long(staged)).first()
+    # Respondent 4 lists only blanks; 2 repeats an option; 5 lists the token NA and 6 typed a text.
+    assert (row.respondents, row.selections_agrees, row.repeated_tokens) == (5, 8, 1)
+    assert (row.options, row.selections_not_offered) == (6, 2)
+    row = audits.audit_tasks_long(spark, staged, long.tasks_long(staged)).first()
+    # Respondent 4 puts Docs under two statuses.
+    assert (row.respondents, row.selections_agrees, row.tasks, row.conflicting_statuses) == (5, 8, 2, 1)
 
 
 def test_write_in_column_audit_lists_an_added_write_in_column(spark, models):

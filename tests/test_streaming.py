@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallyframe.plans import jobs, sql
 from tallyframe.streaming import events as se
 from tallyframe.streaming import marts as sm
+from tallyframe.streaming.tables import stored_rows
 from tests.compare import duck_rows, same_rows
 
 
@@ -74,3 +75,34 @@ def test_incremental_refresh_any_order_and_replay(spark, sf_small):
         expected = getattr(jobs, name)(spark, sf_small)
         assert got[name].exceptAll(expected).count() == 0, name
         assert expected.exceptAll(got[name]).count() == 0, name
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["deduplicated_events", "response_status_upsert", "completed_responses_stream", "daily_completions_windowed",
+     "streaming_trust_by_role"],
+)
+def test_job_resumes_on_a_log_that_gains_part_files(spark, odd_dir, name):
+    folder = tempfile.mkdtemp(prefix="run-log-")
+    log = spark.read.parquet(f"{odd_dir}/response_events.parquet")
+    spark.read.parquet(f"{odd_dir}/survey_responses.parquet").write.parquet(f"{folder}/survey_responses.parquet")
+    early = F.pmod(F.col("event_id"), F.lit(2)) == 0
+    log.filter(early).write.parquet(f"{folder}/response_events.parquet")
+    job = getattr(jobs, name)
+    first = len(job(spark, folder).collect())
+    log.filter(~F.coalesce(early, F.lit(False))).write.mode("append").parquet(f"{folder}/response_events.parquet")
+    result = job(spark, folder).collect()
+    ok, why = same_rows(result, duck_rows(odd_dir, sql.text(name)))
+    assert ok and first <= len(result), why
+    # Progress is kept in one place: the second call read the added files as a second batch.
+    progress = spark.read.text(f"{jobs.run_folder(spark, folder, name)}/_checkpoint/commits/1")
+    assert progress.count() > 0
+
+
+def test_only_a_missing_path_counts_as_no_state(spark):
+    schema = "n long"
+    folder = tempfile.mkdtemp(prefix="run-state-")
+    parsed = spark.createDataFrame([], schema).schema
+    assert stored_rows(spark, f"{folder}/none", parsed).count() == 0
+    with pytest.raises(Exception, match="nosuchscheme"):
+        stored_rows(spark, "nosuchscheme://host/state", parsed)
