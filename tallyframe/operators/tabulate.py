@@ -117,6 +117,17 @@ def level_distribution(
     return level_cells(counters, group, levels, out_group, out_level, out_order, out_count, out_base, out_share)
 
 
+def spread_join(large: DataFrame, small: DataFrame, keys: Sequence[str], how: str = "inner", parts: int = 32) -> DataFrame:
+    """Join where a few keys may hold most rows of ``large``.
+
+    Each key's rows are dealt over ``parts`` parts by their own hash, and ``small``
+    (a row per group or distinct value) is repeated for every part.
+    """
+    dealt = large.withColumn("_part", F.pmod(F.xxhash64(*large.columns), F.lit(parts)).cast("int"))
+    repeated = small.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+    return dealt.join(repeated, [*keys, "_part"], how).drop("_part")
+
+
 def dense_rank_desc(
     df: DataFrame,
     by: Sequence[str],
@@ -129,31 +140,14 @@ def dense_rank_desc(
     Rows whose flag is false or null keep a null rank.  The window runs over the
     distinct metric values only (at most about sqrt(2 * total) of them per
     group), which are then joined back, so a group with very many rows never
-    has to be sorted in one task.
-    """
-    values = df.filter(F.col(flag)).select(*by, metric).distinct()
-    ranked = values.withColumn(
-        "_rank", F.dense_rank().over(Window.partitionBy(*by).orderBy(F.col(metric).desc()))
-    )
-    joined = df.join(ranked, on=[*by, metric], how="left")
-    cols = [c for c in df.columns]
-    return joined.select(
-        *cols, F.when(F.col(flag), F.col("_rank")).cast("int").alias(out)
-    )
-
-
-def rank_filtered(
-    df: DataFrame, by: Sequence[str], keys: Sequence[str], metric: str, where, out: str
-) -> DataFrame:
-    """Filter, dense-rank by descending ``metric`` within ``by``, and left-join the rank back on ``keys``.
-
-    An independent formulation of :func:`dense_rank_desc`, used to check it.
+    has to be sorted in one task, nor do the many rows that share a small value.
     """
-    ranked = df.filter(where).select(
-        *keys,
-        F.dense_rank().over(Window.partitionBy(*by).orderBy(F.col(metric).desc())).alias(out),
-    )
-    return df.join(ranked, on=list(keys), how="left")
+    # The flag is a key, not a filter: both uses of df keep one plan, and Spark shuffles its rows once.
+    values = df.select(*by, flag, metric).distinct()
+    ranking = Window.partitionBy(*by, flag).orderBy(F.col(metric).desc())
+    ranked = values.withColumn("_rank", F.dense_rank().over(ranking))
+    joined = spread_join(df, ranked, [*by, flag, metric], "left")
+    return joined.select(*df.columns, F.when(F.col(flag), F.col("_rank")).cast("int").alias(out))
 
 
 def sort_report(df: DataFrame, keys: Sequence[str]) -> DataFrame:

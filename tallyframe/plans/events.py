@@ -3,8 +3,8 @@
 Redelivered events are identical copies sharing an ``event_id``; every report
 counts an event once.  Per-respondent state is computed with map-side combined
 aggregations; where a report must compare each event with its respondent's
-aggregate, the join is left to adaptive execution, which splits the very hot
-kiosk respondent's partition instead of sending it to one task.
+aggregate, the events of very hot respondents, such as a kiosk, are dealt over
+many parts of the join.
 """
 
 from __future__ import annotations
@@ -17,6 +17,9 @@ from tallyframe.functions.numbers import half_up_share
 ID = "response_id"
 SECONDS_PER_DAY = 86400
 
+#: A respondent with at least one in HOT_SHARE events is hot, so there are never more hot ones than that.
+HOT_SHARE, HOT_PARTS = 1000, 64
+
 
 def distinct_events(events: DataFrame) -> DataFrame:
     """One row per event_id (copies of a redelivered event are identical)."""
@@ -41,16 +44,32 @@ def earliest_channel(events: DataFrame) -> DataFrame:
 
 
 def session_durations(events: DataFrame) -> DataFrame:
-    """Per respondent with a timed 'started' event: first start, first completion after it, duration and page saves."""
+    """Per respondent with a timed 'started' event: first start, first completion after it, duration and page saves.
+
+    Events are compared with their respondent's start and completion in joins.
+    The events of a hot respondent are dealt over ``HOT_PARTS`` parts by event id,
+    and its one session row is repeated for each part.
+    """
     ev = distinct_events(events).filter(F.col("event_time").isNotNull()).select(ID, "event_id", "event_type", "event_time")
-    starts = ev.filter(F.col("event_type") == "started").groupBy(ID).agg(F.min("event_time").alias("first_started"))
-    after = ev.join(starts, ID).filter(F.col("event_time") >= F.col("first_started"))
-    firsts = after.groupBy(ID, "first_started").agg(
+    started = F.when(F.col("event_type") == "started", F.col("event_time"))
+    sessions = ev.groupBy(ID).agg(F.min(started).alias("first_started"), F.count(F.lit(1)).alias("_events"))
+    total = sessions.select(F.sum("_events")).scalar()
+    hot = F.broadcast(sessions.filter(F.col("_events") * HOT_SHARE >= total).select(ID, F.lit(HOT_PARTS).alias("_parts")))
+
+    def per_part(rows: DataFrame) -> DataFrame:
+        parts = F.sequence(F.lit(0), F.coalesce("_parts", F.lit(1)) - 1)
+        return rows.withColumn("_part", F.explode(parts)).drop("_parts")
+
+    part = F.coalesce(F.pmod(F.xxhash64("event_id"), F.col("_parts")), F.lit(0)).cast("int")
+    dealt = ev.join(hot, ID, "left").withColumn("_part", part)
+    starts = per_part(sessions.filter(F.col("first_started").isNotNull()).select(ID, "first_started").join(hot, ID, "left"))
+    after = dealt.join(starts, [ID, "_part"]).filter(F.col("event_time") >= F.col("first_started"))
+    firsts = after.groupBy(ID, "first_started", "_parts").agg(
         F.min(F.when(F.col("event_type") == "completed", F.col("event_time"))).alias("first_completed")
     )
     saves = (
-        after.filter(F.col("event_type") == "page_saved")
-        .join(firsts.select(ID, "first_completed"), ID)
+        after.filter(F.col("event_type") == "page_saved").select(ID, "_part", "event_time")
+        .join(per_part(firsts.select(ID, "_parts", "first_completed")), [ID, "_part"])
         .filter(F.col("first_completed").isNull() | (F.col("event_time") <= F.col("first_completed")))
         .groupBy(ID).agg(F.count(F.lit(1)).alias("page_saves"))
     )

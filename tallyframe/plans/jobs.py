@@ -320,24 +320,29 @@ def technology_admiration(spark: SparkSession, folder: str) -> DataFrame:
     return technology.technology_admiration(long.technology_tokens(staged(spark, folder, TECHNOLOGY_INPUT)))
 
 
+def _language_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    columns = [ID] + [c for c, _, _ in long.technology_columns(["LANGUAGE"])]
+    return long.technology_tokens(staged(spark, folder, columns), ["LANGUAGE"])
+
+
 def language_pair_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Respondents who have worked with both languages of each pair, with the share of the first one's users."""
-    return technology.language_pair_counts(technology_usage_long(spark, folder))
+    return technology.language_pair_counts(_language_tokens(spark, folder))
 
 
 def language_have_want_transitions(spark: SparkSession, folder: str) -> DataFrame:
     """Respondents who used one language and want another (or the same), with the share of its users."""
-    return technology.language_have_want_transitions(technology_usage_long(spark, folder))
+    return technology.language_have_want_transitions(_language_tokens(spark, folder))
 
 
 def frequent_language_sets(spark: SparkSession, folder: str) -> DataFrame:
     """Sets of one to three languages used together by at least 1% of language users, with support."""
-    return technology.frequent_language_sets(technology_usage_long(spark, folder))
+    return technology.frequent_language_sets(_language_tokens(spark, folder))
 
 
 def technology_components(spark: SparkSession, folder: str) -> DataFrame:
     """Clusters of technologies commonly used together: connected components of the co-use graph."""
-    return technology.technology_components(technology_usage_long(spark, folder))
+    return technology.technology_components(long.technology_tokens(staged(spark, folder, TECHNOLOGY_INPUT)))
 
 
 def trust_by_country(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -86,16 +88,16 @@ def agent_challenges_long(staged: DataFrame) -> DataFrame:
     )
 
 
-def technology_columns() -> list[tuple[str, str, str]]:
-    """(staged column, category, relation) for the have / want / admired lists of every category."""
+def technology_columns(categories: Sequence[str] = TECHNOLOGY_CATEGORIES) -> list[tuple[str, str, str]]:
+    """(staged column, category, relation) for the have / want / admired lists of the categories."""
     return [
         (RAW_TO_STAGED[cat + suffix], cat, rel)
-        for cat in TECHNOLOGY_CATEGORIES
+        for cat in categories
         for suffix, rel in TECHNOLOGY_RELATIONS
     ]
 
 
-def technology_tokens(staged: DataFrame) -> DataFrame:
+def technology_tokens(staged: DataFrame, categories: Sequence[str] = TECHNOLOGY_CATEGORIES) -> DataFrame:
     """(response_id, category, relation, technology) for every non-blank token, repeats kept.
 
     Consumers that aggregate with idempotent functions (max flags, distinct
@@ -104,7 +106,7 @@ def technology_tokens(staged: DataFrame) -> DataFrame:
     rows = F.array(
         *[
             F.struct(F.lit(cat).alias("category"), F.lit(rel).alias("relation"), F.col(c).alias("_cell"))
-            for c, cat, rel in technology_columns()
+            for c, cat, rel in technology_columns(categories)
         ]
     )
     cells = staged.select(ID, F.inline(rows)).filter(F.col("_cell").isNotNull())

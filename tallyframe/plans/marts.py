@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tallyframe.functions.numbers import half_up_share, share_decimal
 from tallyframe.operators.clean import ordinal_expr, substantive_expr
-from tallyframe.operators.tabulate import distinct_counts_by_levels, level_distribution
+from tallyframe.operators.tabulate import dense_rank_desc, distinct_counts_by_levels, level_distribution, spread_join
 from tallyframe.plans.schema import NON_FRUSTRATIONS, TRUST_LEVELS
 
 ID = "response_id"
@@ -87,26 +87,19 @@ def prevalence_by_group(
     rank among the flagged cells of its group.
     """
     joined = long.select(ID, option).join(groups, ID)
-    counts = distinct_counts_by_levels(
-        joined, ID, {"cell": [*group_cols, option], "base": list(group_cols)}
-    )
-    # The aggregated cells and bases of one group meet in one window partition:
-    # one shuffle of aggregate-sized rows, no join and no second pass over the input.
-    by_group = Window.partitionBy(group_cols[0])
-    with_base = counts.withColumn(base, F.max(F.when(F.col("_level") == "base", F.col("n"))).over(by_group))
-    cells = with_base.filter(F.col("_level") == "cell").select(
-        *group_cols, option, F.col("n").alias("respondent_count"), base,
-        substantive_expr(F.col(option), excluded).alias(flag),
-    )
-    ranking = Window.partitionBy(group_cols[0], flag).orderBy(F.col("respondent_count").desc())
-    return cells.select(
+    # A group may hold very many write-in options, so no window or join task gets a whole group.
+    cells = joined.groupBy(*group_cols, option).agg(F.count_distinct(ID).alias("respondent_count"))
+    cells = cells.withColumn(flag, substantive_expr(F.col(option), excluded))
+    bases = joined.groupBy(group_cols[0]).agg(F.count_distinct(ID).alias(base))
+    ranked = dense_rank_desc(cells, [group_cols[0]], "respondent_count", flag, rank)
+    return spread_join(ranked, bases, [group_cols[0]]).select(
         *group_cols,
         option,
         flag,
         "respondent_count",
         base,
         share_decimal(F.col("respondent_count"), F.col(base)).alias(share),
-        F.when(F.col(flag), F.dense_rank().over(ranking)).cast("int").alias(rank),
+        rank,
     )
 
 

@@ -11,14 +11,14 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyframe.functions.numbers import half_up_share
 from tallyframe.operators.checks import any_rule, check_grain, check_relationship, check_rows
 from tallyframe.operators.clean import substantive_expr
 from tallyframe.operators.compare import keyed_diff, symmetric_diff
-from tallyframe.operators.tabulate import rank_filtered
+from tallyframe.operators.tabulate import spread_join
 from tallyframe.plans import long as long_models
 from tallyframe.plans import marts as mart_models
 from tallyframe.plans.rebuilds import rebuild_frustrations_long, rebuild_trust_by_task
@@ -227,12 +227,12 @@ def check_flag_and_rank(m: DataFrame) -> DataFrame:
         "frustration_rank_within_trust",
         substantive_expr(F.col("ai_frustration"), NON_FRUSTRATIONS).alias("expected_is_actual_frustration"),
     )
-    # Rank the expected-true rows with a window over the mart rows themselves and
-    # join the rank back on the mart key (the mart builder ranks distinct counts).
-    j = rank_filtered(
-        base, ["ai_trust_level"], ["ai_trust_level", "ai_frustration"], "respondent_count",
-        F.col("expected_is_actual_frustration"), "_expected_rank",
-    ).withColumn(
+    # Number the distinct counts of the expected-true rows from the largest down; a missing count comes last.
+    base = base.withColumn("_n", F.coalesce("respondent_count", F.lit(-1)))
+    counts = base.filter("expected_is_actual_frustration").select("ai_trust_level", "_n").distinct()
+    order = Window.partitionBy("ai_trust_level").orderBy(F.col("_n").desc())
+    numbered = counts.withColumn("_expected_rank", F.row_number().over(order))
+    j = spread_join(base, numbered, ["ai_trust_level", "_n"], "left").withColumn(
         "expected_frustration_rank_within_trust",
         F.when(F.col("expected_is_actual_frustration"), F.col("_expected_rank")).cast("int"),
     )

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyframe.functions.numbers import half_up_share
@@ -58,86 +58,76 @@ def technology_admiration(usage: DataFrame) -> DataFrame:
     )
 
 
-def _language(usage: DataFrame, relation: str) -> DataFrame:
-    return usage.filter((F.col("category") == "LANGUAGE") & (F.col("relation") == relation)).select(
-        ID, "technology"
-    )
+def _lists(rows: DataFrame, item: str = "technology") -> DataFrame:
+    """The sorted distinct items of each respondent, as array ``items``."""
+    return rows.groupBy(ID).agg(F.sort_array(F.collect_set(item)).alias("items"))
+
+
+def _pair_counts(lists: DataFrame) -> DataFrame:
+    """Respondents having both ``a`` and ``b``, for a <= b; the pair of an item with itself counts its users."""
+    firsts = lists.select("items", F.explode("items").alias("a"))
+    pairs = firsts.select("a", F.explode(F.filter("items", lambda item: item >= F.col("a"))).alias("b"))
+    return pairs.groupBy("a", "b").agg(F.count(F.lit(1)).alias("both"))
+
+
+def _languages(usage: DataFrame, *relations: str) -> DataFrame:
+    return usage.filter((F.col("category") == "LANGUAGE") & F.col("relation").isin(*relations))
 
 
 def language_pair_counts(usage: DataFrame) -> DataFrame:
     """Respondents who have worked with both languages of each pair, with the share of the first's users."""
-    have = _language(usage, "have")
-    a = have.select(ID, F.col("technology").alias("technology_a"))
-    b = have.select(F.col(ID).alias("_b_id"), F.col("technology").alias("technology_b"))
-    pairs = a.join(b, (F.col(ID) == F.col("_b_id")) & (F.col("technology_a") < F.col("technology_b")))
-    counts = pairs.groupBy("technology_a", "technology_b").agg(F.count(F.lit(1)).alias("pair_respondent_count"))
-    users = have.groupBy(F.col("technology").alias("technology_a")).agg(F.count(F.lit(1)).alias("a_user_count"))
-    return counts.join(users, "technology_a").select(
-        "technology_a", "technology_b", "pair_respondent_count", "a_user_count",
-        half_up_share(F.col("pair_respondent_count"), F.col("a_user_count")).alias("share_of_a_users"),
+    counts = _pair_counts(_lists(_languages(usage, "have")))
+    users = F.max(F.when(F.col("a") == F.col("b"), F.col("both"))).over(Window.partitionBy("a"))
+    return counts.withColumn("a_user_count", users).filter("a != b").select(
+        F.col("a").alias("technology_a"), F.col("b").alias("technology_b"), F.col("both").alias("pair_respondent_count"),
+        "a_user_count", half_up_share(F.col("both"), F.col("a_user_count")).alias("share_of_a_users"),
     )
 
 
 def language_have_want_transitions(usage: DataFrame) -> DataFrame:
     """Respondents who used one language and want another (or the same), with the share of its users."""
-    have = _language(usage, "have").select(ID, F.col("technology").alias("from_language"))
-    want = _language(usage, "want").select(ID, F.col("technology").alias("to_language"))
-    counts = have.join(want, ID).groupBy("from_language", "to_language").agg(
-        F.count(F.lit(1)).alias("respondent_count")
+    def having(relation: str) -> Column:
+        return F.collect_set(F.when(F.col("relation") == relation, F.col("technology")))
+
+    lists = _languages(usage, "have", "want").groupBy(ID).agg(having("have").alias("have"), having("want").alias("want"))
+    # A target of null stands for "has used it" and counts the users.
+    targets = F.concat("want", F.array(F.lit(None).cast("string")))
+    moves = lists.select(F.explode("have").alias("from_language"), targets.alias("targets")).select(
+        "from_language", F.explode("targets").alias("to_language")
     )
-    users = have.groupBy("from_language").agg(F.count(F.lit(1)).alias("from_user_count"))
-    return counts.join(users, "from_language").select(
+    counts = moves.groupBy("from_language", "to_language").agg(F.count(F.lit(1)).alias("respondent_count"))
+    users = F.max(F.when(F.col("to_language").isNull(), F.col("respondent_count"))).over(Window.partitionBy("from_language"))
+    return counts.withColumn("from_user_count", users).filter("to_language is not null").select(
         "from_language", "to_language", "respondent_count", "from_user_count",
         half_up_share(F.col("respondent_count"), F.col("from_user_count")).alias("share_of_from_users"),
     )
 
 
 def frequent_language_sets(usage: DataFrame, min_share: float = 0.01, max_size: int = 3) -> DataFrame:
-    """Frequent sets of 1 to ``max_size`` languages (level-wise Apriori on DataFrames).
+    """Frequent sets of 1 to ``max_size`` languages.
 
     Support threshold: max(1, ceil(min_share * T)) where T is the number of
-    respondents with any language.  Level k only extends sets whose every
-    (k-1)-subset of the extending items is frequent, and each respondent's
-    candidates are drawn from its own frequent items only.
+    respondents with any language.  Each respondent's list is cut to the languages
+    that are frequent by themselves; the sets within it are counted in one aggregation.
     """
-    have = _language(usage, "have").select(ID, F.col("technology").alias("i1"))
-    total = have.select(ID).distinct().count()
-    if total == 0:
-        return usage.sparkSession.createDataFrame(
-            [], "itemset array<string>, set_size int, support_count bigint, support_share double"
-        )
+    lists = _lists(_languages(usage, "have")).checkpoint()
+    total = lists.count()
     threshold = max(1, math.ceil(min_share * total))
-    level = have.groupBy("i1").agg(F.count(F.lit(1)).alias("support_count")).filter(
-        F.col("support_count") >= threshold
-    )
-    results = [level.select(F.array("i1").alias("itemset"), "support_count")]
-    frequent_items = have.join(level.select("i1"), "i1")  # (id, item) restricted to frequent items
-    current = level.select("i1")
-    for k in range(2, max_size + 1):
-        prev_cols = [f"i{j}" for j in range(1, k)]
-        # Respondents' rows holding every item of a frequent (k-1)-set.
-        holders = frequent_items.select(ID, F.col("i1").alias("i1"))
-        for j in range(2, k):
-            holders = holders.join(
-                frequent_items.select(ID, F.col("i1").alias(f"i{j}")), ID
-            ).filter(F.col(f"i{j}") > F.col(f"i{j - 1}"))
-        holders = holders.join(current, prev_cols, "left_semi")
-        ext = frequent_items.select(ID, F.col("i1").alias(f"i{k}"))
-        cand = holders.join(ext, ID).filter(F.col(f"i{k}") > F.col(f"i{k - 1}"))
-        level = (
-            cand.groupBy(*prev_cols, f"i{k}").agg(F.count(F.lit(1)).alias("support_count"))
-            .filter(F.col("support_count") >= threshold)
-        )
-        cols = [f"i{j}" for j in range(1, k + 1)]
-        results.append(level.select(F.array(*cols).alias("itemset"), "support_count"))
-        current = level.select(*cols)
-    out = results[0]
-    for r in results[1:]:
-        out = out.unionByName(r)
-    return out.select(
+    users = lists.select(F.explode("items").alias("item")).groupBy("item").agg(F.count(F.lit(1)).alias("n"))
+    # At most (mean list length / min_share) languages are frequent.
+    frequent = users.filter(F.col("n") >= threshold).agg(F.collect_list("item")).scalar()
+    sets = lists.select(F.array_intersect("items", frequent).alias("items"))
+    sets = sets.select("items", F.explode("items").alias("last")).select("items", F.array("last").alias("itemset"))
+    for size in range(2, max_size + 1):
+        later = F.filter("items", lambda item: item > F.element_at("itemset", -1))
+        longest = F.when(F.size("itemset") == size - 1, later).otherwise(F.array().cast("array<string>"))
+        grown = F.transform(longest, lambda item: F.concat("itemset", F.array(item)))
+        sets = sets.select("items", F.explode(F.concat(F.array("itemset"), grown)).alias("itemset"))
+    counts = sets.groupBy("itemset").agg(F.count(F.lit(1)).alias("support_count"))
+    return counts.filter(F.col("support_count") >= threshold).select(
         "itemset",
         F.size("itemset").cast("int").alias("set_size"),
-        F.col("support_count").cast("long").alias("support_count"),
+        "support_count",
         half_up_share(F.col("support_count"), F.lit(total)).alias("support_share"),
     )
 
@@ -150,15 +140,11 @@ def technology_components(usage: DataFrame) -> DataFrame:
     minimum-label propagation on DataFrames, cutting lineage with reliable
     checkpoints; each iteration ships only a count of changed labels to the driver.
     """
-    have = usage.filter(F.col("relation") == "have").select(
-        ID, F.concat_ws("/", "category", "technology").alias("node"), "category", "technology"
-    )
-    nodes = have.groupBy("node", "category", "technology").agg(F.count(F.lit(1)).alias("user_count"))
-    a = have.select(ID, F.col("node").alias("a"))
-    b = have.select(F.col(ID).alias("_b_id"), F.col("node").alias("b"))
-    co = a.join(b, (F.col(ID) == F.col("_b_id")) & (F.col("a") < F.col("b"))).groupBy("a", "b").agg(
-        F.count(F.lit(1)).alias("both")
-    )
+    node = F.struct(F.concat_ws("/", "category", "technology").alias("node"), "category", "technology")
+    have = usage.filter(F.col("relation") == "have").select(ID, node.alias("technology"))
+    counts = _pair_counts(_lists(have)).checkpoint()
+    nodes = counts.filter("a = b").select("a.*", F.col("both").alias("user_count"))
+    co = counts.filter("a != b").select(F.col("a.node").alias("a"), F.col("b.node").alias("b"), "both")
     ua = nodes.select(F.col("node").alias("a"), F.col("user_count").alias("ua"))
     ub = nodes.select(F.col("node").alias("b"), F.col("user_count").alias("ub"))
     edges = (

@@ -1,5 +1,6 @@
 """Generic operators on small hand-built frames, against brute-force Python."""
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tallyframe.operators import checks, clean, compare, reshape, tabulate
@@ -41,8 +42,8 @@ def test_dense_rank_both_ways(spark):
     df = spark.createDataFrame(rows, "t string, o string, n long, f boolean")
     r1 = {(r.t, r.o): r.rk for r in tabulate.dense_rank_desc(df, ["t"], "n", "f", "rk").collect()}
     assert r1 == {("t", "a"): 1, ("t", "b"): 1, ("t", "c"): 2, ("t", "d"): None, ("u", "a"): 1}
-    r2 = {(r.t, r.o): r.rk for r in tabulate.rank_filtered(df, ["t"], ["t", "o"], "n", F.col("f"), "rk").collect()}
-    assert r1 == r2
+    plain = F.dense_rank().over(Window.partitionBy("t", "f").orderBy(F.desc("n")))
+    assert r1 == {(r.t, r.o): r.rk for r in df.withColumn("rk", F.when(F.col("f"), plain)).collect()}
 
 
 def test_compare_operators(spark):
