@@ -2,7 +2,7 @@
 
 Each check returns the violating rows (empty means pass).  The declared column
 checks (not null, unique, accepted values, relationships) are fused into one
-aggregation per model; the written checks are separate plans.  ``quality_report``
+aggregation per model; the written checks are separate plans.  ``run_checks``
 runs them all and reports one failing-row count per check.
 """
 
@@ -370,44 +370,6 @@ def written_checks(spark: SparkSession, models: Models) -> list[tuple[str, str,
     ]
 
 
-def _count_row(model: str, check: str, n: Column, df: DataFrame) -> DataFrame:
-    return df.agg(n.cast("long").alias("failing_rows")).select(
-        F.lit(model).alias("model"), F.lit(check).alias("check"), "failing_rows"
-    )
-
-
-def quality_report(spark: SparkSession, models: Models) -> DataFrame:
-    """One (model, check, failing_rows) row for each of the 67 checks.
-
-    not_null counts nulls, unique counts ids occurring twice or more,
-    accepted_values counts distinct bad values, relationships counts orphan
-    rows, and a written check counts the rows it returns.  The declared column
-    checks of one model share one scan.
-    """
-    frames = []
-    by_name = models.by_name()
-    nn = not_null_columns(models)
-    for name, df in by_name.items():
-        rules: dict[str, Column] = {}
-        for c in nn.get(name, []):
-            rules[f"not_null:{c}"] = F.count_if(F.col(c).isNull())
-        for c, allowed in ACCEPTED_VALUES.get(name, {}).items():
-            rules[f"accepted_values:{c}"] = F.count_distinct(_bad_value(c, allowed))
-        agg = df.agg(*[expr.cast("long").alias(k) for k, expr in rules.items()])
-        pairs = F.array(*[F.struct(F.lit(k).alias("check"), F.col(f"`{k}`").alias("failing_rows")) for k in rules])
-        frames.append(agg.select(F.lit(name).alias("model"), F.inline(pairs)))
-    dup = duplicate_response_ids(models.stage_responses)
-    frames.append(_count_row("stage_responses", "unique:response_id", F.count(F.lit(1)), dup))
-    orphans = orphan_long_rows(models)
-    for m in ("frustrations_long", "tasks_long"):
-        frames.append(
-            _count_row(m, "relationships:response_id", F.count(F.lit(1)), orphans.filter(F.col("model") == m))
-        )
-    for model, check, df in written_checks(spark, models):
-        frames.append(_count_row(model, check, F.count(F.lit(1)), df))
-    return reduce(DataFrame.unionByName, frames)
-
-
 def check_plans(spark: SparkSession, models: Models) -> list[tuple[str, str, DataFrame]]:
     """(model, check, one-row DataFrame with ``failing_rows``) for each of the 67 checks.
 

@@ -8,7 +8,7 @@ from tests.compare import duck_rows, same_rows
 NAMES = sql.available()
 
 
-SPECIAL = {"stage_responses": jobs.stage_responses_job, "quality_report": jobs.run_quality_checks}
+SPECIAL = {"stage_responses": jobs.stage_responses_job}
 
 
 def job_for(name):
