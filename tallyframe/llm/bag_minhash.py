@@ -137,3 +137,24 @@ def similarities(left: pa.Array, right: pa.Array) -> np.ndarray:
         total = np.bincount(rows, counts, minlength=len(a))
         out[first : first + len(a)] = shared / np.maximum(total - shared, 1)
     return out
+
+
+def cross_similarities(left: pa.Array, right: pa.Array) -> np.ndarray:
+    """Exact weighted Jaccard similarity of every text of ``left`` (rows) with every text of ``right`` (columns)."""
+    sides = []
+    for side in (left, right):
+        found = [(r + c.first, h, n) for c in text_chunks(side) for r, h, n in [shingle_counts(c)]]
+        sides.append([np.concatenate(part) for part in zip(*found, strict=True)])
+    (ra, ha, na), (rb, hb, nb) = sides
+    bounds = np.searchsorted(ra, np.arange(len(left) + 1))
+    total = np.bincount(rb, nb, minlength=len(right))
+    out = np.zeros((len(left), len(right)))
+    for row, (first, last) in enumerate(pairwise(bounds.tolist())):
+        if first == last:
+            continue
+        own, counts = ha[first:last], na[first:last]
+        at = np.minimum(np.searchsorted(own, hb), len(own) - 1)
+        same = np.flatnonzero(own[at] == hb)
+        shared = np.bincount(rb[same], np.minimum(counts[at[same]], nb[same]), minlength=len(right))
+        out[row] = shared / np.maximum(counts.sum() + total - shared, 1)
+    return out

@@ -2,9 +2,10 @@
 
 Texts get BagMinHash signatures, cut into bands. Texts that share a band form a
 bucket, and every member of a bucket is compared exactly with the bucket's smallest
-member only, so work grows with the members, not with their pairs. Buckets whose
-members do not end up in one group are looked at once more. Groups are the connected
-components of the verified links.
+member first, so that most work grows with the members, not with their pairs. Members
+of a bucket that do not end up in one group are compared with its best connected
+members, and then with each other. Groups are the connected components of the
+verified links.
 
 Exact copies (ignoring case) are one node, named by a 64-bit hash of the text, so
 copies cost nothing after the first step.
@@ -18,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallyframe.llm.bag_minhash import BANDS, band_hashes, shingle_counts, signatures, similarities
+from tallyframe.llm.bag_minhash import BANDS, band_hashes, cross_similarities, shingle_counts, signatures, similarities
 from tallyframe.llm.components import components
 from tallyframe.llm.frames import col, fresh_name, stored
 from tallyframe.llm.wordhash import text_chunks
@@ -26,9 +27,9 @@ from tallyframe.sources.tables import read_table
 
 SIMILARITY = 0.8
 
-#: In an unresolved bucket of up to this many texts, members are compared with each other;
-#: larger ones are split by each of this many further bands.
-SMALL_BUCKET, BAND_PAIRS = 32, 8
+#: In an unresolved bucket of up to this many texts, members are compared pair by pair;
+#: larger ones in blocks of about so many texts.
+SMALL_BUCKET, BLOCK_TEXTS = 32, 64
 
 
 def text_node(text: Column) -> Column:
@@ -51,6 +52,21 @@ def _similarity(left: pa.Array, right: pa.Array) -> pa.Array:
     return pa.array(similarities(left, right))
 
 
+@F.arrow_udf(T.ArrayType(T.StructType().add("high", T.LongType()).add("low", T.LongType())))
+def _links_across(left: pa.Array, right: pa.Array) -> pa.Array:
+    """For each row, the similar pairs of a text of one block and a text of the other that are in different groups."""
+    high, low, ends = [], [], [0]
+    for at in range(len(left)):
+        (a, a_root, a_text), (b, b_root, b_text) = (side.slice(at, 1).flatten().flatten() for side in (left, right))
+        close = cross_similarities(a_text, b_text) >= SIMILARITY
+        one, two = np.nonzero(close & (a_root.to_numpy()[:, None] != b_root.to_numpy()[None, :]))
+        high.append(np.maximum(a.to_numpy()[one], b.to_numpy()[two]))
+        low.append(np.minimum(a.to_numpy()[one], b.to_numpy()[two]))
+        ends.append(ends[-1] + len(one))
+    pairs = [np.concatenate([np.zeros(0, dtype=np.int64), *side]) for side in (high, low)]
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.StructArray.from_arrays(list(map(pa.array, pairs)), ["high", "low"]))
+
+
 def _bucket_leaders(keys: DataFrame) -> DataFrame:
     """(node, key, leader, size) for keys that more than one node has; the leader is the smallest node."""
     buckets = keys.groupBy("key").agg(F.min("node").alias("leader"), F.count("*").alias("size"))
@@ -66,28 +82,90 @@ def _verify(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return compared.where(F.col("similarity") >= SIMILARITY).select("high", "low")
 
 
-def _second_look(members: DataFrame, bands: DataFrame, roots: DataFrame) -> DataFrame:
-    """Further pairs to compare in buckets whose members are not all in one group yet."""
-    grouped = members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+def _apart(members: DataFrame, roots: DataFrame) -> DataFrame:
+    """(key, node, root, n) of the buckets whose n ``members`` are not all in one group yet."""
+    grouped = members.select("key", "node").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     mixed = grouped.groupBy("key").agg(F.min("root").alias("a"), F.max("root").alias("b"), F.count("*").alias("n"))
-    mixed = mixed.where("a != b and n > 2").select("key", "n")
-    rest = stored(grouped.join(mixed, "key").where("node != leader").select("key", "node", "root", "n"), "mixed")
+    return stored(grouped.join(mixed.where("a != b").select("key", "n"), "key"), "apart")
 
-    few = rest.where(F.col("n") <= SMALL_BUCKET)
-    other = few.select("key", F.col("node").alias("low"), F.col("root").alias("low_root"))
-    close = few.join(other, "key").where("node > low and root != low_root").select(F.col("node").alias("high"), "low")
 
-    many = rest.where(F.col("n") > SMALL_BUCKET).join(bands, "node")
-    own = F.array_position("bands", F.col("key")).cast("int") - 1
-    further = [F.get("bands", (own + step) % BANDS) for step in range(1, BAND_PAIRS + 1)]
-    both = F.array(*(F.xxhash64("key", F.lit(step), band) for step, band in enumerate(further)))
-    keys = many.select("node", "root", F.explode(both).alias("key"))
-    # Only keys that still join different groups matter.
-    leaders = keys.groupBy("key").agg(
-        F.min(F.struct("node", "root")).alias("leader"), F.min("root").alias("a"), F.max("root").alias("b")
+def _join_groups(links: DataFrame, roots: DataFrame) -> DataFrame:
+    """The components after further links between them."""
+    if links.isEmpty():
+        return roots
+    return components(links.unionByName(roots.select(F.col("node").alias("high"), F.col("root").alias("low"))))
+
+
+def _with_hubs(apart: DataFrame) -> DataFrame:
+    """``apart`` with the hub of each bucket: the member whose buckets are the largest in sum.
+
+    A text that many others were copied from shares more buckets than any of its copies.
+    """
+    weights = apart.groupBy("node").agg(F.sum("n").alias("weight"))
+    hubs = apart.join(weights, "node").groupBy("key").agg(F.max(F.struct("weight", "node", "root")).alias("hub"))
+    return apart.join(hubs, "key")
+
+
+def _groups_apart(apart: DataFrame) -> int:
+    return apart.select("key", "root").distinct().count()
+
+
+def _close_in_blocks(apart: DataFrame, texts: DataFrame) -> DataFrame:
+    """Links between all members of a bucket that are in different groups.
+
+    Members outside the bucket's largest group are compared with every member. Both
+    sides are dealt into blocks, and each pair of blocks is one row, so a large bucket
+    spreads over the tasks.
+    """
+    sizes = apart.groupBy("key", "root", "n").agg(F.count("*").alias("size"))
+    main = sizes.groupBy("key", "n").agg(F.max(F.struct("size", "root")).alias("main"))
+    main = main.select(
+        "key",
+        F.col("main.root").alias("main"),
+        F.ceil((F.col("n") - F.col("main.size")) / BLOCK_TEXTS).cast("int").alias("left_blocks"),
+        F.ceil(F.col("n") / BLOCK_TEXTS).cast("int").alias("right_blocks"),
     )
-    split = keys.join(leaders.where("a != b").select("key", "leader"), "key").where("root != leader.root")
-    return close.unionByName(split.select(F.col("node").alias("high"), F.col("leader.node").alias("low")))
+    dealt = apart.drop("n").join(main, "key").join(texts, "node")
+
+    def blocks(some: DataFrame, own: str, other: str) -> DataFrame:
+        some = some.withColumn(own, F.pmod(F.xxhash64("node", "key"), F.col(f"{own}_blocks")).cast("int"))
+        some = some.groupBy("key", own, f"{other}_blocks").agg(F.collect_list(F.struct("node", "root", "text")).alias(f"{own}_texts"))
+        return some.select("key", own, f"{own}_texts", F.explode(F.sequence(F.lit(0), F.col(f"{other}_blocks") - 1)).alias(other))
+
+    left, right = blocks(dealt.where("root != main"), "left", "right"), blocks(dealt, "right", "left")
+    both = left.join(right, ["key", "left", "right"])
+    return both.select(F.explode(_links_across("left_texts", "right_texts")).alias("link")).select("link.*").distinct()
+
+
+def _link_the_rest(members: DataFrame, texts: DataFrame, roots: DataFrame) -> DataFrame:
+    """The components once no bucket holds a similar pair in different groups.
+
+    Large buckets are first compared with their hubs, as long as that halves the groups
+    that are apart; what is left of them is compared in full, as small buckets are.
+    """
+    apart = _apart(members.where("node != leader"), roots)
+    large = apart.where(F.col("n") > SMALL_BUCKET)
+    before = _groups_apart(large)
+    while before:
+        hubs = stored(_with_hubs(large), "hubs")
+        to_hub = hubs.where("root != hub.root").select(F.col("node").alias("high"), F.col("hub.node").alias("low"))
+        roots = _join_groups(stored(_verify(to_hub, texts), "links"), roots)
+        # A hub has been compared with its whole bucket.
+        large = _apart(hubs.where("node != hub.node"), roots)
+        after = _groups_apart(large)
+        if after > before / 2:
+            break
+        before = after
+
+    apart = _apart(apart.where(F.col("n") <= SMALL_BUCKET).unionByName(large), roots)
+    few = apart.where(F.col("n") <= SMALL_BUCKET)
+    other = few.select("key", F.col("node").alias("low"), F.col("root").alias("low_root"))
+    close = few.join(other, "key").where("node > low and root != low_root").select(F.col("node").alias("high"), "low")
+    links = _verify(close, texts)
+    many = apart.where(F.col("n") > SMALL_BUCKET)
+    if not many.isEmpty():
+        links = links.unionByName(_close_in_blocks(many, texts))
+    return _join_groups(stored(links, "links"), roots)
 
 
 def duplicate_groups(docs: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -109,9 +187,7 @@ def duplicate_groups(docs: DataFrame, id: str = "doc_id", text: str = "text") ->
     to_leader = members.where("node != leader").select(F.col("node").alias("high"), F.col("leader").alias("low"))
     links = stored(_verify(to_leader, texts), "links")
     roots = components(links)
-    more = stored(_verify(_second_look(members, bands, roots), texts), "links")
-    if not more.isEmpty():
-        roots = components(more.unionByName(roots.select(F.col("node").alias("high"), F.col("root").alias("low"))))
+    roots = _link_the_rest(members, texts, roots)
 
     nodes = plain.groupBy("node").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
     nodes = nodes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))

@@ -38,6 +38,27 @@ def test_near_copies_form_one_group(spark):
     assert near_dedup.keep_one_per_group(docs.limit(0)).count() == 0
 
 
+def test_many_edited_copies_of_one_text_form_one_group(spark):
+    # Each copy is 0.82 similar to the original and about 0.66 to the other copies.
+    base, rows = words(3, 300), []
+    for k in range(1, 1_001):
+        copy = list(base)
+        for part in range(6):
+            copy[part * 50 + random.Random(k * 10 + part).randrange(5, 45)] = f"edit{k}x{part}"
+        rows.append((k, " ".join(copy)))
+    docs = docs_frame(spark, [*rows, (5_000, " ".join(base))]).repartition(8)
+    groups = near_dedup.duplicate_groups(docs)
+    assert groups.count() == 1_001 and groups.select("group_id").distinct().count() == 1
+
+
+def test_blocks_find_every_link_of_a_large_bucket(spark):
+    texts = [" ".join([*words(4, 60), f"end{k // 2}", *words(100 + k // 2, 60), *["last"] * (k % 2)]) for k in range(200)]
+    table = spark.createDataFrame(list(enumerate(texts)), "node long, text string")
+    apart = table.select(F.lit(7).cast("long").alias("key"), "node", F.col("node").alias("root"), F.lit(200).cast("long").alias("n"))
+    links = near_dedup._close_in_blocks(apart, table).collect()
+    assert sorted(map(tuple, links)) == [(k + 1, k) for k in range(0, 200, 2)]
+
+
 def test_components_follow_long_chains(spark):
     edges = [(k, k + 1) for k in range(40)] + [(100, 101), (101, 102), (102, 100), (7, 7)]
     found = components(spark.createDataFrame(edges, "high long, low long")).collect()
