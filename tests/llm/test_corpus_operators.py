@@ -79,6 +79,18 @@ def test_later_passages_go_and_first_ones_stay(spark):
     ]
 
 
+def test_long_passages_on_one_or_two_lines_go(spark):
+    one, *three = (" ".join(words(seed, n)) + "." for seed, n in ((20, 60), (21, 20), (22, 20), (23, 20)))
+    inner, half, other = " ".join(three), " ".join(words(24, 30)), " ".join(words(25, 30))
+    rows = [(1, one), (2, f"{one}\nown"), (3, f"Start here. {inner} End."), (4, f"first\nOther start. {inner} Other end.\nlast")]
+    rows += [(5, f"{half}\n{other}"), (6, f"{half}\n{other}\nrest"), (7, half)]
+    found = line_dedup.drop_repeated_lines(docs_frame(spark, rows), "removed").collect()
+    assert {r.doc_id: (r.text, r.removed) for r in found} == {
+        1: (one, 0), 2: ("own", 1), 3: (rows[2][1], 0), 4: ("first\nOther start. Other end.\nlast", 1),
+        5: (rows[4][1], 0), 6: ("rest", 2), 7: (half, 0),
+    }
+
+
 def test_shards_are_even_and_places_have_no_gaps(spark):
     records = spark.range(4_000).select("id", (F.col("id") % 97 + 1).alias("size"), F.lit("x").alias("shard"))
     records = records.unionByName(spark.sql("select cast(null as long) id, 5L size, 'x' shard from range(3)"))
