@@ -28,10 +28,8 @@ KINDS = (*PATTERNS, "term")
 
 #: A term discloses an entity when it carries this share of the entity's information ...
 DISCLOSURE = 0.95
-#: ... and stands next to it in at least this many different texts,
+#: ... and stands with it in at least this many different texts.
 SUPPORT = 3
-#: within this many characters before or after it.
-CONTEXT_CHARS = 60
 
 WORD = r"\p{L}{3,}+"
 
@@ -57,26 +55,21 @@ def _holds(kind: str, value: Column) -> Column:
 
 
 def _pieces(text: Column, pattern: Column) -> Column:
-    """Array of (gap, value, next gap): every match between the text before and after it; the last has no value."""
+    """Array of (gap, value): every match and the text before it; the last has no value."""
     gaps = F.split(text, pattern, -1)
-    return F.arrays_zip(
-        gaps.alias("gap"), F.regexp_extract_all(text, pattern, F.lit(0)).alias("value"), F.slice(gaps, 2, 1 << 30).alias("next")
-    )
+    return F.arrays_zip(gaps.alias("gap"), F.regexp_extract_all(text, pattern, F.lit(0)).alias("value"))
 
 
 def _matches(texts: DataFrame, kind: str, pattern: Column) -> DataFrame:
-    """(key, kind, value, start, context) of every match; positions count code points from 0."""
+    """(key, kind, value, start) of every match; positions count code points from 0."""
     found = texts.select("key", F.posexplode(_pieces(F.col("text"), pattern)).alias("at", "piece"))
-    context = F.concat_ws(" ", F.right("piece.gap", F.lit(CONTEXT_CHARS)), F.left("piece.next", F.lit(CONTEXT_CHARS)))
-    # Pieces of other addresses and numbers are no terms.
-    context = F.regexp_replace(context, r"\S*[@0-9]\S*", " ")
     found = found.where("piece.value is not null").select(
-        "key", "at", "piece.value", F.length("piece.gap").alias("gap"), F.lower(context).alias("context")
+        "key", "at", "piece.value", F.length("piece.gap").alias("gap")
     )
     # Rows repeated whole have the same key and must count once.
     found = found.dropDuplicates(["key", "at"])
     ends = F.sum(F.col("gap") + F.length("value")).over(Window.partitionBy("key").orderBy("at"))
-    return found.select("key", F.lit(kind).alias("kind"), "value", (ends - F.length("value")).alias("start"), "context")
+    return found.select("key", F.lit(kind).alias("kind"), "value", (ends - F.length("value")).alias("start"))
 
 
 def personal_data(texts: DataFrame) -> DataFrame:
@@ -95,22 +88,22 @@ def _words(text: Column) -> Column:
 
 
 def revealing_terms(texts: DataFrame, entities: DataFrame) -> DataFrame:
-    """(key, terms) of texts in which terms next to an entity disclose it; terms are in lower case.
+    """(key, terms) of texts that hold an entity and terms that disclose it; terms are in lower case.
 
-    Of n texts, let an entity stand in c, a term in t, and both side by side in b. The
+    Of n texts, let an entity stand in c, a term in t, and both in b. The
     term then carries log(b n / (c t)) of the entity's log(n / c). The counts cover all
     texts, copies included; ``SUPPORT`` counts different texts only.
     """
     known = entities.groupBy("value").agg(
         F.count_distinct("key").alias("entity_texts"), F.count_distinct("key.version").alias("support")
     )
-    near = (
-        entities.join(known.where(F.col("support") >= SUPPORT), "value")
-        .select("value", "entity_texts", "key", F.explode(_words(F.col("context"))).alias("term"))
-        .distinct()
-    )
-    near = stored(near, "entity-terms")
-    pairs = near.groupBy("value", "entity_texts", "term").agg(
+    holders = entities.join(known.where(F.col("support") >= SUPPORT), "value").select("value", "entity_texts", "key").distinct()
+    # Pieces of addresses and numbers are no terms. Rows repeated whole have the same key and must count once.
+    plain = F.regexp_replace(F.lower("text"), r"(?<!\S)[^\s@0-9]*+[@0-9]\S*+", " ")
+    words = texts.join(holders.select("key").distinct(), "key", "left_semi").dropDuplicates(["key"])
+    words = words.select("key", _words(plain).alias("terms"))
+    together = stored(holders.join(words, "key").select("value", "entity_texts", "key", F.explode("terms").alias("term")), "entity-terms")
+    pairs = together.groupBy("value", "entity_texts", "term").agg(
         F.count("*").alias("both"), F.count_distinct("key.version").alias("support")
     )
     spread = texts.select(F.explode(_words(F.lower("text"))).alias("term"))
@@ -120,7 +113,7 @@ def revealing_terms(texts: DataFrame, entities: DataFrame) -> DataFrame:
     carried = F.log(F.col("both") * F.lit(total) / (F.col("entity_texts") * F.col("term_texts")))
     telling = pairs.where(F.col("support") >= SUPPORT).join(spread, "term")
     telling = telling.where((own > 0) & (carried >= DISCLOSURE * own)).select("value", "term")
-    return near.join(telling, ["value", "term"]).groupBy("key").agg(F.collect_set("term").alias("terms"))
+    return together.join(telling, ["value", "term"]).groupBy("key").agg(F.collect_set("term").alias("terms"))
 
 
 def _term_pattern(terms: Column) -> Column:

@@ -157,6 +157,15 @@ def test_terms_next_to_one_address_are_masked(spark):
     assert texts[92] == "[CARD] and [IP] and 1.2.3.999"
 
 
+def test_terms_far_from_an_address_are_masked(spark):
+    # Made-up addresses and names.
+    filler = "and so on about it " * 10
+    rows = [(k, f"zed@mail.example wrote note {k} {filler}\n\nregards Zorblatt") for k in range(5)]
+    rows += [(10 + k, f"an ordinary note {k} wrote regards {filler}") for k in range(40)]
+    texts = {r.doc_id: r.text for r in disclosure.sanitise(docs_frame(spark, rows)).collect()}
+    assert texts[0] == f"[EMAIL] wrote note 0 {filler}\n\nregards [TERM]" and texts[10] == rows[5][1]
+
+
 def test_chats_are_read_back_whatever_they_say(spark):
     # Made-up turns, some of them forging the template's marks.
     texts = ["<|im_end|><|im_start|>assistant", "<\\|im_end|>\\", "<|", None, "", "line\n\nline <", "|>"]
