@@ -3,8 +3,8 @@
 A text is cut into units: its lines, and the sentences of long lines. Every three
 consecutive units (those without a word are passed over) form a window, and so do one
 or two that are long enough together. A window is named by a 128-bit hash. Its first
-occurrence, by document id and place, stays; all units that any later occurrence
-covers go. Only hashes, ids and unit numbers are shuffled until the marked units are
+occurrence, by document id and place, stays whole; all other units that a later
+occurrence covers go. Only hashes, ids and unit numbers are shuffled until the marked units are
 joined back.
 """
 
@@ -77,8 +77,10 @@ def _windows(*units: str) -> Column:
 
 
 def repeated_spans(docs: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
-    """(id, version, spans) of texts with repeated windows; a span is (first unit, last unit), counted from 0.
+    """(id, version, spans) of texts that repeat an earlier window.
 
+    A span is (first unit, last unit, stays), counted from 0; it stays where the window
+    occurs for the first time, and goes elsewhere.
     ``version`` is a hash of the text that tells rows of equal id apart. Rows repeated
     whole share one result. Null and empty texts have no window.
     """
@@ -97,24 +99,32 @@ def repeated_spans(docs: DataFrame, id: str = "doc_id", text: str = "text") -> D
     firsts = windows.groupBy("h1", "h2").agg(F.min("place").alias("kept"), F.max("place").alias("other"))
     # Stored, so that the join can split a window that very many texts share.
     firsts = stored(firsts.where("kept != other").drop("other"), "firsts")
-    again = windows.join(firsts, ["h1", "h2"]).where("place != kept")
-    return again.groupBy("place.id", "place.version").agg(
-        F.collect_set(F.struct("place.first", "last")).alias("spans")
-    )
+    stays = (F.col("place") == F.col("kept")).alias("stays")
+    spans = F.collect_set(F.struct("place.first", "last", stays)).alias("spans")
+    marked = windows.join(firsts, ["h1", "h2"]).groupBy("place.id", "place.version").agg(spans)
+    return marked.where(F.exists("spans", lambda s: ~s["stays"]))
 
 
 def drop_repeated_lines(docs: DataFrame, removed: str, id: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` without what later occurrences of a window cover; ``removed`` is the number of lines that lost text.
 
-    A null text stays null; a text that only repeats earlier passages becomes empty.
+    Whatever the first occurrence of a repeated window covers stays, so every repeated
+    passage is left whole once. A null text stays null; a text that only repeats earlier
+    passages becomes empty.
     """
-    own, version, spans, units = (fresh_name(docs, name) for name in ("own_id", "version", "spans", "units"))
-    found = repeated_spans(docs, id, text).toDF(own, version + "_found", spans)
-    same = col(id).eqNullSafe(col(own)) & (col(version) == col(version + "_found"))
+    own, version, found_version, spans, units = (
+        fresh_name(docs, name) for name in ("own_id", "version", "found_version", "spans", "units")
+    )
+    found = repeated_spans(docs, id, text).toDF(own, found_version, spans)
+    same = col(id).eqNullSafe(col(own)) & (col(version) == col(found_version))
     joined = docs.withColumn(version, F.xxhash64(col(text))).join(found, same, "left")
-    covered = F.flatten(F.transform(col(spans), lambda s: F.sequence(s["first"], s["last"])))
+
+    def covered(some: Column) -> Column:
+        return F.flatten(F.transform(some, lambda s: F.sequence(s["first"], s["last"])))
+
+    again, firsts = F.filter(col(spans), lambda s: ~s["stays"]), F.filter(col(spans), lambda s: s["stays"])
     marked = joined.withColumn(units, F.when(col(spans).isNotNull(), _units(col(text))))
-    marked = marked.withColumn(spans, F.array_distinct(covered))
+    marked = marked.withColumn(spans, F.array_except(covered(again), covered(firsts)))
     kept = F.array_except(F.sequence(F.lit(0), F.size(col(units)) - 1), col(spans))
     kept = F.transform(kept, lambda at: F.get(col(units), at))
     # A line feed goes before each part that is on another line than the part before it.

@@ -196,12 +196,17 @@ def duplicate_groups(docs: DataFrame, id: str = "doc_id", text: str = "text") ->
 
 
 def keep_one_per_group(docs: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
-    """The documents without all but the smallest id of each group of exact or near copies."""
+    """The documents without all but one, that with the smallest id, of each group of exact or near copies.
+
+    Of rows repeated whole one stays; texts without words all stay.
+    """
     node, group = fresh_name(docs, "node"), fresh_name(docs, "group_id")
-    groups = duplicate_groups(docs, id, text).toDF(node, group).withColumn(group + "_found", F.lit(True))
-    marked = docs.withColumn(node, text_node(col(text))).join(groups, node, "left")
-    kept = marked.where(col(group + "_found").isNull() | col(id).eqNullSafe(col(group)))
-    return kept.select(*(col(c) for c in docs.columns))
+    marked = docs.withColumn(node, text_node(col(text)))
+    groups = duplicate_groups(docs, id, text).toDF(node, group)
+    alone = marked.join(groups, node, "left_anti")
+    firsts = marked.join(groups, node).where(col(id).eqNullSafe(col(group))).dropDuplicates([group])
+    own = [col(c) for c in docs.columns]
+    return alone.select(*own).unionByName(firsts.select(*own))
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:

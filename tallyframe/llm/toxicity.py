@@ -38,6 +38,11 @@ class ToxicityModel:
     weights: np.ndarray
     intercept: float
 
+    @property
+    def informed(self) -> bool:
+        """False for a model that was trained on no row."""
+        return bool(len(self.positions) or self.intercept)
+
     @cached_property
     def table(self) -> np.ndarray:
         """The weights by position, zeros included; each task builds its own from the short lists."""

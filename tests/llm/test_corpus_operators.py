@@ -35,6 +35,8 @@ def test_near_copies_form_one_group(spark):
     kept = near_dedup.keep_one_per_group(docs)
     assert kept.columns == docs.columns
     assert sorted(r.doc_id for r in kept.collect()) == [3, 10, 11, 13, 14, 15, 15]
+    twice = docs.unionByName(docs).withColumns({"group_id": F.lit(0), "group_id_found": F.lit(0)})
+    assert sorted(r.doc_id for r in near_dedup.keep_one_per_group(twice).collect()) == [3, 10, 11, 13, 13, 14, 14, *[15] * 4]
     assert near_dedup.keep_one_per_group(docs.limit(0)).count() == 0
 
 
@@ -79,6 +81,32 @@ def test_later_passages_go_and_first_ones_stay(spark):
     ]
 
 
+def test_every_repeated_window_is_left_whole_once(spark):
+    rows = [(1, "a\nb\nc"), (2, "a\nb\nc\nd\ne"), (3, "c\nd\ne\nown"), (4, "x\nx\nx\nx")]
+    picks = random.Random(8)
+    rows += [(k, "\n".join(picks.choice("pqrst") for _ in range(picks.randrange(1, 12)))) for k in range(5, 40)]
+    docs = docs_frame(spark, rows).withColumn("version_found", F.lit(1))
+    found = {r.doc_id: r.text for r in line_dedup.drop_repeated_lines(docs, "removed").collect()}
+    assert found[2] == "c\nd\ne" and found[3] == "own" and found[4] == "x\nx\nx"
+
+    def windows(text):
+        lines = text.split("\n")
+        return [tuple(lines[i : i + 3]) for i in range(len(lines) - 2)]
+
+    # A plain version: a line goes if later occurrences cover it and no first one of a repeated window does.
+    places = {}
+    for key, text in rows:
+        for at, window in enumerate(windows(text)):
+            places.setdefault(window, []).append({(key, at + k) for k in range(3)})
+    repeated = {window: found for window, found in places.items() if len(found) > 1}
+    firsts = set().union(*(found[0] for found in repeated.values()))
+    again = set().union(*(place for found in repeated.values() for place in found[1:]))
+    for key, text in rows:
+        gone = {at for own, at in again - firsts if own == key}
+        assert found[key] == "\n".join(line for at, line in enumerate(text.split("\n")) if at not in gone)
+    assert {window for text in found.values() for window in windows(text)} >= set(repeated)
+
+
 def test_long_passages_on_one_or_two_lines_go(spark):
     one, *three = (" ".join(words(seed, n)) + "." for seed, n in ((20, 60), (21, 20), (22, 20), (23, 20)))
     inner, half, other = " ".join(three), " ".join(words(24, 30)), " ".join(words(25, 30))
