@@ -9,13 +9,17 @@ minimal perfect hash, so that counts are plain vectors indexed by it; the vector
 all tasks are summed in a tree. The second pass aligns the texts again and looks the
 counts up, each checked against the stored pair. All tables are bounded by
 the two vocabularies, not by the corpus, and go out in parts of ``TABLE_PAIRS`` pairs.
+
+No token of either vocabulary reaches from a word over the space behind it. So texts are
+cut there, and a task aligns every distinct word only once.
 """
 
 from __future__ import annotations
 
 import json
 import os
-from collections.abc import Iterator
+import re
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import chain, pairwise
@@ -30,7 +34,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallyframe.llm.byte_bpe import PATTERN
+from tallyframe.llm.byte_bpe import PATTERN, Vocabulary
 from tallyframe.llm.frames import col, fresh_name, stored
 from tallyframe.llm.perfect_hash import PerfectHash, hash_slice, slice_of
 from tallyframe.llm.wordhash import ragged
@@ -38,11 +42,18 @@ from tallyframe.sources.tables import read_table
 
 #: Characters aligned at a time; a longer text is taken whole.
 CHUNK_CHARS = 300_000
+#: Words whose alignment a task remembers before it starts afresh.
+REMEMBERED_WORDS = 400_000
 #: Pairs are hashed, counted and summed in this many slices.
 SLICES = 64
 #: Pairs that a task gathers before it hands them on, pairs sent to the executors at once, and vectors summed at once.
 TASK_PAIRS, TABLE_PAIRS, FAN = 2_000_000, 30_000_000, 32
 
+#: Where a text can be cut: at a space after a word, unless nothing follows; and texts where other spaces stand.
+WORD_END, OTHER_SPACE = re.compile(r"(?<=\S) (?=.)", re.DOTALL), re.compile(r"(?:\A|\s) | \Z")
+#: The pattern of the encoder fails on longer runs of white space.
+LONG_SPACE = re.compile(r"\s{10000}")
+
 FIGURES = ("n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum")
 ALIGNED = "struct<" + ", ".join(f"{name}: long" for name in FIGURES) + ", groups: string>"
 
@@ -67,7 +78,7 @@ class TokenTable:
         return self.data[ragged(self.starts[ids], self.lengths[ids])]
 
 
-def _byte_level(vocabulary: bytes) -> tuple[tiktoken.Encoding, TokenTable]:
+def _byte_level(vocabulary: bytes) -> tuple[Callable[[str], list[int]], TokenTable]:
     """Encoder and token bytes of a byte-level BPE vocabulary file whose ids follow the order of its merges."""
     content = json.loads(vocabulary)
     # Printable bytes stand for themselves, all others for the code points from 256.
@@ -79,7 +90,12 @@ def _byte_level(vocabulary: bytes) -> tuple[tiktoken.Encoding, TokenTable]:
     tokens = [b""] * (max(ranks.values()) + 1)
     for token, rank in ranks.items():
         tokens[rank] = token
-    return tiktoken.Encoding("byte-level", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={}), TokenTable.of(tokens)
+    quick = tiktoken.Encoding("byte-level", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+
+    def encode(text: str) -> list[int]:
+        return Vocabulary(ranks, PATTERN).encode([text])[0].tolist() if len(text) > 10_000 and LONG_SPACE.search(text) else quick(text)
+
+    return encode, TokenTable.of(tokens)
 
 
 def _piece_bytes(model: sentencepiece.SentencePieceProcessor) -> TokenTable:
@@ -118,7 +134,7 @@ class Tokenizers:
         return cls(Path(folder, a).read_bytes(), Path(folder, b).read_bytes())
 
     @cached_property
-    def a(self) -> tuple[tiktoken.Encoding, TokenTable]:
+    def a(self) -> tuple[Callable[[str], list[int]], TokenTable]:
         return _byte_level(self.a_file)
 
     @cached_property
@@ -126,14 +142,26 @@ class Tokenizers:
         model = sentencepiece.SentencePieceProcessor(model_proto=self.b_file)
         return model, _piece_bytes(model)
 
+    @cached_property
+    def by_word(self) -> bool:
+        """Whether no piece of ``b`` reaches from a word over the space behind it; a byte-level token never does."""
+        model = self.b[0]
+        return not any(re.search("[^▁]▁", model.id_to_piece(number)) for number in range(model.get_piece_size()))
+
+    def words(self, text: str) -> list[str]:
+        """The text in parts that can be aligned by themselves; the space before each part but the first is left out."""
+        if not self.by_word:
+            return [text]
+        return WORD_END.split(text) if OTHER_SPACE.search(text) else text.split(" ")
+
     def __getstate__(self):
         return {"a_file": self.a_file, "b_file": self.b_file}
 
     def align(self, texts: list[str]) -> Alignment:
         """Align texts that are not empty; one whose bytes a tokenizer does not give back has no tokens."""
-        (a_model, a_bytes), (b_model, b_bytes) = self.a, self.b
+        (encode_a, a_bytes), (b_model, b_bytes) = self.a, self.b
         sides = []
-        for ids, table in (([a_model.encode_ordinary(" " + t) for t in texts], a_bytes), (b_model.encode(texts, num_threads=1), b_bytes)):
+        for ids, table in (([encode_a(" " + t) for t in texts], a_bytes), (b_model.encode(texts, num_threads=1), b_bytes)):
             counts = np.fromiter(map(len, ids), dtype=np.int64, count=len(ids))
             flat = np.fromiter(chain.from_iterable(ids), dtype=np.int64, count=int(counts.sum()))
             sides.append([flat, np.repeat(np.arange(len(texts)), counts), table])
@@ -177,6 +205,27 @@ class Tokenizers:
         return len(self.a[1].lengths) * len(self.b[1].lengths)
 
 
+class _Words(dict):
+    """Place of each word met so far, with what ``describe`` finds for the words that are new."""
+
+    def __init__(self, tokenizers: Tokenizers, describe: Callable[[list[str]], None]):
+        self.tokenizers, self.describe, self.new = tokenizers, describe, []
+
+    def __missing__(self, word: str) -> int:
+        self.new.append(word)
+        self[word] = place = len(self)
+        return place
+
+    def places(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """(text, place) of every word of the texts."""
+        parts = [self.tokenizers.words(text) for text in texts]
+        places = np.fromiter(map(self.__getitem__, chain.from_iterable(parts)), dtype=np.int64)
+        if self.new:
+            self.describe(self.new)
+            self.new = []
+        return np.repeat(np.arange(len(texts)), list(map(len, parts))), places
+
+
 def _chunks(texts: pa.Array) -> Iterator[tuple[np.ndarray, list[str]]]:
     """(rows, texts) of the texts that are neither null nor empty, some ``CHUNK_CHARS`` at a time."""
     lengths = pc.fill_null(pc.utf8_length(texts), 0).to_numpy(zero_copy_only=False)
@@ -196,10 +245,37 @@ def _lists(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(values, pa.int64()))
 
 
+class _LinkedPairs:
+    """The distinct pairs linked in each word; a word that cannot be aligned has none."""
+
+    def __init__(self, tokenizers: Tokenizers):
+        self.tokenizers, self.words = tokenizers, _Words(tokenizers, self._add)
+        self.pairs, self.lengths = np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
+
+    def _add(self, words: list[str]) -> None:
+        found, size = self.tokenizers.align(words), self.tokenizers.n_pairs()
+        once = np.unique(found.link_row * size + self.tokenizers.pairs(found))
+        self.pairs = np.concatenate([self.pairs, once % size])
+        self.lengths = np.concatenate([self.lengths, np.bincount(once // size, minlength=len(words))])
+
+    def count(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """(pair, number of the texts that link it)."""
+        row, place = self.words.places(texts)
+        failed = np.zeros(len(texts), dtype=bool)
+        failed[row[self.lengths[place] == 0]] = True
+        once = np.unique((row * len(self.words) + place)[~failed[row]])
+        row, place = once // len(self.words), once % len(self.words)
+        lengths = self.lengths[place]
+        pairs = self.pairs[ragged((np.cumsum(self.lengths) - self.lengths)[place], lengths)]
+        size = self.tokenizers.n_pairs()
+        return np.unique(np.unique(np.repeat(row, lengths) * size + pairs) % size, return_counts=True)
+
+
 def count_pairs(texts: DataFrame, tokenizers: Tokenizers) -> DataFrame:
     """(slice, keys, counts): in how many of a task's texts each pair of ids is linked; ``texts`` has one column."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        linked = _LinkedPairs(tokenizers)
         keys, counts = [np.zeros(0, dtype=np.int64)], [np.zeros(0, dtype=np.int64)]
 
         def split() -> pa.RecordBatch:
@@ -211,11 +287,10 @@ def count_pairs(texts: DataFrame, tokenizers: Tokenizers) -> DataFrame:
 
         for batch in batches:
             for _, some in _chunks(batch.column(0)):
-                found = tokenizers.align(some)
-                once = np.unique(found.link_row * tokenizers.n_pairs() + tokenizers.pairs(found)) % tokenizers.n_pairs()
-                pair, texts_with = np.unique(once, return_counts=True)
-                keys.append(pair)
-                counts.append(texts_with)
+                if len(linked.words) > REMEMBERED_WORDS:
+                    linked = _LinkedPairs(tokenizers)
+                for values, new in zip((keys, counts), linked.count(some), strict=True):
+                    values.append(new)
                 if sum(map(len, keys[1:])) > max(TASK_PAIRS, len(keys[0])) / 2:
                     keys, counts = ([part] for part in _merged(keys, counts))
                     if len(keys[0]) > TASK_PAIRS:
@@ -347,22 +422,60 @@ def _written(found: Alignment, numbers: TokenTable, rows: int) -> list[str]:
     return [written[first : max(first, last - 1)].decode() for first, last in pairwise(bounds)]
 
 
+class _WordFigures:
+    """``FIGURES`` and written groups of each word, with counts of the given pairs only."""
+
+    def __init__(self, tokenizers: Tokenizers, counts: PairCounts):
+        self.tokenizers, self.counts, self.words = tokenizers, counts, _Words(tokenizers, self._add)
+        size = max(len(side[1].lengths) for side in (tokenizers.a, tokenizers.b))
+        self.numbers = TokenTable.of([b"%d," % number for number in range(size)])
+        self.figures, self.written = np.zeros((len(FIGURES), 0), dtype=np.int64), []
+
+    def _add(self, words: list[str]) -> None:
+        found, n = self.tokenizers.align(words), len(words)
+        count, best = self.counts.look_up(self.tokenizers.pairs(found))
+        rows = (found.a_row, found.b_row, found.link_row[found.closes], found.link_row, found.link_row[best])
+        sums = np.concatenate([[0], np.cumsum(count)])[np.searchsorted(found.link_row, np.arange(n + 1))]
+        new = np.array([*(np.bincount(row, minlength=n) for row in rows), np.diff(sums)])
+        self.figures = np.concatenate([self.figures, new], axis=1)
+        self.written += _written(found, self.numbers, n)
+
+    def describe(self, texts: list[str]) -> tuple[np.ndarray, list[str]]:
+        """(figures, groups) of each text: all zeros and empty if one of its words cannot be aligned."""
+        row, place = self.words.places(texts)
+        bounds = np.searchsorted(row, np.arange(len(texts) + 1))
+        own = self.figures[:, place]
+        sums = np.concatenate([np.zeros((len(FIGURES), 1), dtype=np.int64), np.cumsum(own, axis=1)], axis=1)[:, bounds]
+        failed = np.zeros(len(texts), dtype=bool)
+        failed[row[own[0] == 0]] = True
+        written = [self.written[at] for at in place.tolist()]
+        groups = ["" if bad else ";".join(written[a:b]) for bad, (a, b) in zip(failed.tolist(), pairwise(bounds.tolist()), strict=True)]
+        return np.where(failed, 0, np.diff(sums, axis=1)), groups
+
+
+class _Describer:
+    """What a task knows of the words it has met; every task starts with nothing."""
+
+    def __init__(self, tokenizers: Tokenizers, counts: PairCounts):
+        self.tokenizers, self.counts, self.known = tokenizers, counts, None
+
+    def describe(self, texts: list[str]) -> tuple[np.ndarray, list[str]]:
+        if self.known is None or len(self.known.words) > REMEMBERED_WORDS:
+            self.known = _WordFigures(self.tokenizers, self.counts)
+        return self.known.describe(texts)
+
+
 def _describe(text: Column, tokenizers: Tokenizers, counts: PairCounts) -> Column:
     """Alignment of the whole text, with counts of the given pairs only."""
+    task = _Describer(tokenizers, counts)
 
     @F.arrow_udf(ALIGNED)
     def run(texts: pa.Array) -> pa.Array:
         figures, groups = np.zeros((len(FIGURES), len(texts)), dtype=np.int64), [""] * len(texts)
-        numbers = TokenTable.of([b"%d," % number for number in range(max(len(side[1].lengths) for side in (tokenizers.a, tokenizers.b)))])
         for rows, some in _chunks(texts):
-            found, n = tokenizers.align(some), len(some)
-            count, best = counts.look_up(tokenizers.pairs(found))
-            own = (found.a_row, found.b_row, found.link_row[found.closes], found.link_row, found.link_row[best])
-            figures[:5, rows] = [np.bincount(row, minlength=n) for row in own]
-            sums = np.concatenate([[0], np.cumsum(count)])[np.searchsorted(found.link_row, np.arange(n + 1))]
-            figures[5, rows] = np.diff(sums)
-            for row, written in zip(rows.tolist(), _written(found, numbers, n), strict=True):
-                groups[row] = written
+            figures[:, rows], written = task.describe(some)
+            for row, own in zip(rows.tolist(), written, strict=True):
+                groups[row] = own
         return pa.StructArray.from_arrays([*map(pa.array, figures), pa.array(groups, pa.string())], [*FIGURES, "groups"])
 
     return run.asNondeterministic()(text)

@@ -16,7 +16,7 @@ from tallyframe.llm.perfect_hash import PerfectHash, hash_slice, slice_of
 # Made-up texts; some hold what a tokenizer does not give back, or the strings of special tokens.
 TEXTS = [
     None, "", " ", "a", "Plain words, plainly aligned.", "Plain words, again aligned  twice", "<|endoftext|> and <s> are text",
-    "keeps▁no mark", "Ünï çödé 漢字 🙂\n\n\tx", "nul \0 inside", "word " * 3_000, "x" * 5_000, " " * 2_000, "a", "a",
+    "keeps▁no mark", "Ünï çödé 漢字 🙂\n\n\tx", "nul \0 inside", "word " * 3_000, "x" * 5_000, " " * 2_000, "a", "a", " lead", "  two  spaces \n and lines\n ", "end ", "a\u00a0 b\x1f c \u3000 d", "good words and▁bad ones",
 ]
 
 
@@ -70,6 +70,13 @@ def test_alignment_matches_a_plain_version(spark, monkeypatch, table_pairs):
     assert empty.count() == 0
 
 
+def test_very_long_runs_are_encoded_whole():
+    tokenizers = token_alignment.Tokenizers.read(os.environ["TOKENIZER_DIR"])
+    for text in (" " * 300_000 + "x", "\n" * 300_000, "x" * 300_000):
+        found = tokenizers.align([text])
+        assert tokenizers.a[1].joined(found.a).tobytes() == b" " + text.encode() == tokenizers.b[1].joined(found.b).tobytes()
+
+
 def test_perfect_hash_gives_every_key_its_own_place():
     keys = np.unique(np.random.default_rng(2).integers(0, 1 << 31, 50_000))
     own = slice_of(keys, 7)
