@@ -160,13 +160,16 @@ class Tokenizers:
     def align(self, texts: list[str]) -> Alignment:
         """Align texts that are not empty; one whose bytes a tokenizer does not give back has no tokens."""
         (encode_a, a_bytes), (b_model, b_bytes) = self.a, self.b
-        sides = []
-        for ids, table in (([encode_a(" " + t) for t in texts], a_bytes), (b_model.encode(texts, num_threads=1), b_bytes)):
-            counts = np.fromiter(map(len, ids), dtype=np.int64, count=len(ids))
-            flat = np.fromiter(chain.from_iterable(ids), dtype=np.int64, count=int(counts.sum()))
-            sides.append([flat, np.repeat(np.arange(len(texts)), counts), table])
         wanted = [b" " + t.encode() for t in texts]
         sizes = np.fromiter(map(len, wanted), dtype=np.int64, count=len(texts))
+        # Texts that end with a word are encoded together: no byte-level token reaches over the space behind it.
+        stops = [0, *(at + 1 for at, text in enumerate(texts[:-1]) if text[-1].isspace()), len(texts)]
+        a = np.concatenate([np.array(encode_a(" " + " ".join(texts[i:j])), dtype=np.int64) for i, j in pairwise(stops) if i < j])
+        a_row = np.searchsorted(np.cumsum(sizes), np.cumsum(a_bytes.lengths[a]))
+        lists = b_model.encode(texts, num_threads=1)
+        counts = np.fromiter(map(len, lists), dtype=np.int64, count=len(texts))
+        b = np.fromiter(chain.from_iterable(lists), dtype=np.int64, count=int(counts.sum()))
+        sides = [[a, a_row, a_bytes], [b, np.repeat(np.arange(len(texts)), counts), b_bytes]]
         good = np.ones(len(texts), dtype=bool)
         for flat, row, table in sides:
             good &= np.bincount(row, table.lengths[flat], minlength=len(texts)) == sizes
@@ -236,6 +239,12 @@ def _chunks(texts: pa.Array) -> Iterator[tuple[np.ndarray, list[str]]]:
             yield own, texts.take(pa.array(own)).to_pylist()
 
 
+def _distinct(values: np.ndarray) -> np.ndarray:
+    """The distinct values in order; sorting is many times faster here than numpy's own hashing."""
+    values = np.sort(values)
+    return values[np.diff(values, prepend=-1) != 0]
+
+
 def _merged(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     found, place = np.unique(np.concatenate(keys), return_inverse=True)
     return found, np.bincount(place, np.concatenate(counts), minlength=len(found)).astype(np.int64)
@@ -254,7 +263,7 @@ class _LinkedPairs:
 
     def _add(self, words: list[str]) -> None:
         found, size = self.tokenizers.align(words), self.tokenizers.n_pairs()
-        once = np.unique(found.link_row * size + self.tokenizers.pairs(found))
+        once = _distinct(found.link_row * size + self.tokenizers.pairs(found))
         self.pairs = np.concatenate([self.pairs, once % size])
         self.lengths = np.concatenate([self.lengths, np.bincount(once // size, minlength=len(words))])
 
@@ -263,12 +272,12 @@ class _LinkedPairs:
         row, place = self.words.places(texts)
         failed = np.zeros(len(texts), dtype=bool)
         failed[row[self.lengths[place] == 0]] = True
-        once = np.unique((row * len(self.words) + place)[~failed[row]])
+        once = _distinct((row * len(self.words) + place)[~failed[row]])
         row, place = once // len(self.words), once % len(self.words)
         lengths = self.lengths[place]
         pairs = self.pairs[ragged((np.cumsum(self.lengths) - self.lengths)[place], lengths)]
         size = self.tokenizers.n_pairs()
-        return np.unique(np.unique(np.repeat(row, lengths) * size + pairs) % size, return_counts=True)
+        return np.unique(_distinct(np.repeat(row, lengths) * size + pairs) % size, return_counts=True)
 
 
 def count_pairs(texts: DataFrame, tokenizers: Tokenizers) -> DataFrame:
