@@ -9,7 +9,7 @@ many parts of the join.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyframe.functions.numbers import half_up_share
@@ -100,6 +100,21 @@ def abandoned_sessions(events: DataFrame) -> DataFrame:
     )
 
 
+def page_dropoff_by_channel(events: DataFrame, pages: DataFrame) -> DataFrame:
+    """Abandoned questionnaires by last page reached and first channel, with the page's title and the share of the channel.
+
+    ``pages`` lists the questionnaire's pages, a fixed small table; its largest number is the final page.
+    """
+    groups = abandoned_sessions(events).groupBy("last_page", "channel").agg(F.count(F.lit(1)).alias("respondent_count"))
+    groups = groups.withColumn("_channel", F.sum("respondent_count").over(Window.partitionBy("channel")))
+    titles = F.broadcast(pages.select(F.col("page_number").alias("_page"), "page_title"))
+    final = pages.select(F.max("page_number")).scalar()
+    return groups.join(titles, F.col("last_page") == F.col("_page"), "left").select(
+        "last_page", "channel", "page_title", F.coalesce(F.col("last_page") >= final, F.lit(False)).alias("on_final_page"),
+        "respondent_count", half_up_share(F.col("respondent_count"), F.col("_channel")).alias("share_of_channel"),
+    )
+
+
 def completion_funnel_by_channel(events: DataFrame) -> DataFrame:
     """Started, completed and abandoned questionnaires per first channel, with the completion rate."""
     ev = distinct_events(events)

@@ -10,11 +10,29 @@ folder first and return what they read back.
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-
-from tallyframe.plans import audits, build, compensation, crosstabs, events, long, marts, profiles, ranks, technology
+from pyspark.sql import functions as F
+
+from tallyframe.plans import (
+    associations,
+    audits,
+    build,
+    compensation,
+    copies,
+    crosstabs,
+    events,
+    long,
+    marts,
+    profiles,
+    ranks,
+    respondents,
+    technology,
+    weighting,
+)
 from tallyframe.plans import model_checks as checks
+from tallyframe.plans.schema import STAGED_TO_RAW
 from tallyframe.plans.staging import stage_responses
 from tallyframe.sources.sinks import publish_named_table, publish_view
 from tallyframe.sources.storage import job_folder
@@ -92,7 +110,8 @@ def task_mart(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _published(mart: DataFrame, name: str) -> DataFrame:
-    return publish_named_table(mart, name, job_folder(mart.sparkSession, "tables", name))
+    # A folder of its own for every run: earlier results stay readable after the table is replaced.
+    return publish_named_table(mart, name, job_folder(mart.sparkSession, "tables", name, uuid.uuid4().hex))
 
 
 def trust_by_role(spark: SparkSession, folder: str) -> DataFrame:
@@ -435,6 +454,81 @@ def export_log_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     return events.export_log_reconciliation(_raw(spark, folder), _events(spark, folder))
 
 
+# --- respondents: merged answers, weights, associations, copies --------------
+
+
+def _people(spark: SparkSession, folder: str, columns: list[str]) -> DataFrame:
+    return respondents.consolidated_responses(_raw(spark, folder), columns)
+
+
+def consolidated_responses(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per respondent with all 171 answers, repeated questionnaires merged question by question."""
+    return _people(spark, folder, [raw for raw in STAGED_TO_RAW.values() if raw != "RESPONSEID"])
+
+
+def response_quality_flags(spark: SparkSession, folder: str) -> DataFrame:
+    """Careless respondents: those who rushed, gave every statement one answer, or put tasks under several statuses."""
+    return respondents.response_quality_flags(
+        staged(spark, folder, [ID]), session_durations(spark, folder), agent_impact_long(spark, folder),
+        agent_challenges_long(spark, folder), long.tasks_long(staged(spark, folder, TASK_INPUT)),
+    )
+
+
+WEIGHT_INPUT = [*weighting.MARGINS, weighting.TRUST]
+
+
+def nonresponse_weights(spark: SparkSession, folder: str) -> DataFrame:
+    """Weights of those who answered the trust question, so that they stand for all respondents by age, role and country."""
+    return weighting.nonresponse_weights(_people(spark, folder, WEIGHT_INPUT).checkpoint()).select(ID, "ai_trust_level", "weight")
+
+
+def _careful_people(spark: SparkSession, folder: str) -> DataFrame:
+    """Merged respondents without the careless ones, who are stored as the table ``careless_respondents``."""
+    flags = response_quality_flags(spark, folder)
+    careless = _published(flags.where("is_speeder or is_straightliner"), "careless_respondents")
+    people = _people(spark, folder, WEIGHT_INPUT)
+    return people.join(careless.select(F.col(ID).alias("RESPONSEID")), "RESPONSEID", "left_anti").checkpoint()
+
+
+def survey_estimates(spark: SparkSession, folder: str) -> DataFrame:
+    """Weighted trust estimates per role, without careless respondents.
+
+    Stored as the table ``survey_estimates``; those left out are in ``careless_respondents``. Both are replaced on each run.
+    """
+    weighted = weighting.nonresponse_weights(_careful_people(spark, folder))
+    return _published(weighting.survey_estimates(weighted), "survey_estimates")
+
+
+def survey_estimate_errors(spark: SparkSession, folder: str) -> DataFrame:
+    """Standard errors of the weighted trust estimates per role."""
+    return weighting.survey_estimate_errors(_careful_people(spark, folder))
+
+
+def trust_association_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Per option of every choice question: how trust in AI differs between those who chose it and the others."""
+    catalog, options = read_table(spark, folder, "question_catalog"), read_table(spark, folder, "answer_options")
+    single = profiles.catalog_columns(catalog, "single_choice", [associations.TRUST])
+    multiple = profiles.catalog_columns(catalog, "multi_select")
+    people = _people(spark, folder, [associations.TRUST, *single, *multiple])
+    return associations.trust_association_scan(people, single, multiple, options)
+
+
+def adjusted_trust_effects(spark: SparkSession, folder: str) -> DataFrame:
+    """How each single-choice answer changes the odds of trusting AI when all other answers stay the same."""
+    single = profiles.catalog_columns(read_table(spark, folder, "question_catalog"), "single_choice", [associations.TRUST])
+    return associations.adjusted_trust_effects(_people(spark, folder, [associations.TRUST, *single]), single)
+
+
+def copied_answer_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of respondents whose whole questionnaires are at least 0.8 alike."""
+    return copies.copied_answer_pairs(_raw(spark, folder), [raw for raw in STAGED_TO_RAW.values() if raw != "RESPONSEID"])
+
+
+def page_dropoff_by_channel(spark: SparkSession, folder: str) -> DataFrame:
+    """Abandoned questionnaires by last page reached and first channel, with the share of the channel's abandoned ones."""
+    return events.page_dropoff_by_channel(_events(spark, folder), read_table(spark, folder, "questionnaire_pages"))
+
+
 # --- stored outputs: build, exports, streaming -------------------------------
 
 

@@ -54,6 +54,6 @@ def duck_rows(folder: str, sql: str):
 
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in ("survey_responses", "response_events", "question_catalog", "answer_options"):
+    for name in ("survey_responses", "response_events", "question_catalog", "answer_options", "questionnaire_pages"):
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')")
     return con.sql(sql).fetchall()
