@@ -88,7 +88,7 @@ def repeated_spans(docs: DataFrame, id: str = "doc_id", text: str = "text") -> D
         col(id).alias("id"), F.xxhash64(col(text)).alias("version"), _filled_units(col(text)).alias("units")
     )
     triples = F.arrays_zip(
-        F.col("units").alias("a"), F.slice("units", 2, 1 << 30).alias("b"), F.slice("units", 3, 1 << 30).alias("c")
+        F.col("units").alias("a"), F.slice("units", 2, F.size("units")).alias("b"), F.slice("units", 3, F.size("units")).alias("c")
     )
     windows = (
         units.select("id", "version", F.explode(triples).alias("w"))
