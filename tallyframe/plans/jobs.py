@@ -23,6 +23,7 @@ from tallyframe.plans import (
     copies,
     crosstabs,
     events,
+    learning,
     long,
     marts,
     profiles,
@@ -519,6 +520,44 @@ def adjusted_trust_effects(spark: SparkSession, folder: str) -> DataFrame:
     return associations.adjusted_trust_effects(_people(spark, folder, [associations.TRUST, *single]), single)
 
 
+def _choice_questions(spark: SparkSession, folder: str) -> tuple[list[str], list[str]]:
+    """All single-choice questions but that on trust, and all questions answered by lists."""
+    catalog = read_table(spark, folder, "question_catalog")
+    lists = [*profiles.catalog_columns(catalog, "multi_select"), *profiles.catalog_columns(catalog, "matrix")]
+    return profiles.catalog_columns(catalog, "single_choice", [learning.TRUST]), lists
+
+
+def trust_level_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted trust level of everyone who skipped the question, and of held-out respondents to measure it by."""
+    single, multiple = _choice_questions(spark, folder)
+    return learning.trust_level_classifier(_people(spark, folder, [learning.TRUST, *single, *multiple]), single, multiple)
+
+
+def _segment_questions(spark: SparkSession, folder: str) -> tuple[list[str], list[str]]:
+    """The questions on technologies in use and on the use of AI."""
+    _, lists = _choice_questions(spark, folder)
+    return ["AISELECT", "AISENT", "AIAGENTS"], [c for c in lists if c.endswith("HAVEWORKEDWITH") or c.startswith("AITOOL")]
+
+
+def respondent_segments(spark: SparkSession, folder: str) -> DataFrame:
+    """Respondents grouped by the technologies they use and the way they use AI."""
+    single, multiple = _segment_questions(spark, folder)
+    return learning.respondent_segments(_people(spark, folder, [*single, *multiple]), single, multiple)
+
+
+def respondent_segment_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    """What the members of each segment of respondents chose, next to everyone's choices."""
+    single, multiple = _segment_questions(spark, folder)
+    people = _people(spark, folder, [*single, *multiple]).checkpoint()
+    segments = learning.respondent_segments(people, single, multiple)
+    return learning.segment_profiles(people, segments, single, multiple)
+
+
+def write_in_topic_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Every write-in with its topic and the words that mark the topic."""
+    return learning.write_in_topic_clusters(write_in_texts(spark, folder))
+
+
 def copied_answer_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """Pairs of respondents whose whole questionnaires are at least 0.8 alike."""
     return copies.copied_answer_pairs(_raw(spark, folder), [raw for raw in STAGED_TO_RAW.values() if raw != "RESPONSEID"])
