@@ -3,8 +3,8 @@
 Items are numbered and cut into blocks. Every term knows its highest score in the
 whole index and in each block. A search walks the terms' posting lists together and
 skips every item, or whole block, whose possible score stays below what counts as
-a hit. An item is hit when the passage reaches ``SHARE`` of the score that the
-item's own text reaches.
+a hit. An item is hit when the passage reaches the lowest score that a quote of it can
+have, so no quote is lost before the words are compared.
 """
 
 from __future__ import annotations
@@ -18,7 +18,9 @@ from tallyframe.llm.wordhash import Words, ragged, text_chunks
 
 K1, B = 1.2, 0.75
 BLOCK_ITEMS = 2
-SHARE = 0.6
+
+#: Entries of the table of passages by blocks that is held at once, whatever the length of a text.
+TABLE_ENTRIES = 1 << 21
 
 
 def item_words(texts: list[str]) -> list[np.ndarray]:
@@ -33,11 +35,14 @@ def item_words(texts: list[str]) -> list[np.ndarray]:
 class ItemIndex:
     """Index over the given items; those without words are never hit.
 
+    ``quotes`` lists for each item the runs of its words that count as a quote when all
+    but the given number of words are there, as (words, number).
+
     Inside, items are numbered by their own score, so that a block holds items that
     need similar scores; ``order`` leads back to the given places.
     """
 
-    def __init__(self, items: list[np.ndarray]):
+    def __init__(self, items: list[np.ndarray], quotes: list[list[tuple[np.ndarray, int]]]):
         n, sizes = len(items), np.array([len(words) for words in items])
         owner = np.repeat(np.arange(n), sizes)
         self.terms, term = np.unique(np.concatenate(items), return_inverse=True)
@@ -47,8 +52,13 @@ class ItemIndex:
         idf = np.log(1 + (n - df + 0.5) / (df + 0.5))
         norm = K1 * (1 - B + B * sizes[item] / max(sizes.mean(), 1))
         scores = idf[term] * tf * (K1 + 1) / (tf + norm)
-        own_score = np.bincount(item, scores, minlength=n)
-        targets = np.where(sizes > 0, SHARE * own_score, np.inf)
+
+        def lowest(i: int, words: np.ndarray, missing: int) -> float:
+            # The missing words may be those that weigh most, but one word is always left.
+            own = np.sort(scores[np.searchsorted(pairs, np.searchsorted(self.terms, np.unique(words)) * n + i)])
+            return max(own[0], own[: max(0, len(own) - missing)].sum())
+
+        targets = np.array([min((lowest(i, *quote) for quote in quotes[i]), default=np.inf) for i in range(n)])
         self.order = np.argsort(targets, kind="stable")
         self.targets = targets[self.order]
         item = np.argsort(self.order)[item]
@@ -81,21 +91,27 @@ class ItemIndex:
         keys = np.unique(cell[known] * len(self.terms) + place[known])
         cell, term = keys // len(self.terms), keys % len(self.terms)
         total = int(n_cells.sum())
-        spread = np.diff(self.block_starts)[term]
-        at = ragged(self.block_starts[term], spread)
-        slot = np.repeat(cell, spread) * self.n_blocks + self.blocks[at]
-        bounds = np.bincount(slot, self.block_scores[at], minlength=total * self.n_blocks)
-        bounds = bounds.reshape(total, self.n_blocks)
         owner = np.repeat(np.arange(len(sizes)), n_cells)
-        joined = bounds.copy()
-        joined[:-1] += np.where((owner[1:] == owner[:-1])[:, None], bounds[1:], 0)
         starts = np.searchsorted(cell, np.arange(total + 2))
-        found = []
-        for p in np.flatnonzero((joined >= self.block_targets).any(axis=1)).tolist():
-            last = p + 1 + (p + 1 < total and owner[p + 1] == owner[p])
-            begin = int(words.bounds[owner[p]] + (p - first_cell[owner[p]]) * cell_words)
-            end = min(begin + 2 * cell_words, int(words.bounds[owner[p] + 1]))
-            found.append((int(owner[p]), begin, end, np.unique(term[starts[p] : starts[last]])))
+        paired = np.append(owner[1:] == owner[:-1], False)
+        found, step = [], max(1, TABLE_ENTRIES // self.n_blocks)
+        for first in range(0, total, step):
+            # One cell more than the passages that start here, as each reaches into the next.
+            last = min(first + step + 1, total)
+            own = slice(starts[first], starts[last])
+            spread = np.diff(self.block_starts)[term[own]]
+            at = ragged(self.block_starts[term[own]], spread)
+            slot = np.repeat(cell[own] - first, spread) * self.n_blocks + self.blocks[at]
+            bounds = np.bincount(slot, self.block_scores[at], minlength=(last - first) * self.n_blocks)
+            bounds = bounds.reshape(last - first, self.n_blocks)
+            joined = bounds[:step].copy()
+            following = bounds[1 : step + 1]
+            joined[: len(following)] += np.where(paired[first : first + len(following), None], following, 0)
+            for p in (first + np.flatnonzero((joined >= self.block_targets - 1e-9).any(axis=1))).tolist():
+                begin = int(words.bounds[owner[p]] + (p - first_cell[owner[p]]) * cell_words)
+                end = min(begin + 2 * cell_words, int(words.bounds[owner[p] + 1]))
+                terms = np.unique(term[starts[p] : starts[p + 1 + paired[p]]])
+                found.append((int(owner[p]), begin, end, terms))
         return found
 
     def _list(self, term: int) -> tuple[list, list, dict]:

@@ -2,6 +2,7 @@
 
 import hashlib
 import os
+import random
 import re
 from collections import Counter
 
@@ -90,7 +91,7 @@ def test_block_max_search_equals_scoring_everything():
     vocabulary = [f"t{k}" for k in range(120)]
     items = [" ".join(random.choice(vocabulary, random.integers(0, 25))) for _ in range(41)]
     words = item_index.item_words(items)
-    index = item_index.ItemIndex(words)
+    index = item_index.ItemIndex(words, [[(own, len(own) // 5)] if len(own) else [] for own in words])
     for _ in range(200):
         terms = np.unique(random.integers(0, len(index.terms), 40))
         scores = np.zeros(len(items))
@@ -113,6 +114,82 @@ def test_quoted_items_are_found_wherever_they_stand(spark):
     assert decontaminate.find_leaks(docs, benchmark.limit(0)).count() == 0
 
 
+def fewest_changes(part: list[str], passage: list[str]) -> int:
+    """Changes that turn the part into some run of the passage, by the plain table of all prefixes."""
+    row = [0] * (len(passage) + 1)
+    for i, word in enumerate(part, 1):
+        new = [i]
+        for j, other in enumerate(passage, 1):
+            new.append(min(row[j - 1] + (word != other), row[j] + 1, new[-1] + 1))
+        row = new
+    return min(row)
+
+
+def made_up_quotes(picks: random.Random) -> tuple[list[str], list[str]]:
+    vocabulary = [f"w{int(picks.paretovariate(0.6)) % 400}" for _ in range(3_000)]
+    items = [picks.choices(vocabulary, k=size) for size in (1, 4, 9, 14, 20, 20, 20, 37, 59, 59, 30, 30)]
+    texts = []
+    for k in range(160):
+        quote = list(items[k % len(items)])
+        if k % 3 == 0:
+            quote = quote[: len(quote) - len(quote) // 4]
+        for _ in range(picks.randrange(1 + len(quote) // 3)):
+            at = picks.randrange(len(quote))
+            quote[at : at + picks.choice([0, 1, 1])] = picks.choice([[], ["new"], [picks.choice(vocabulary)]])
+            quote = quote or ["new"]
+        texts.append(" ".join(picks.choices(vocabulary, k=picks.randrange(150)) + quote + picks.choices(vocabulary, k=picks.randrange(150))))
+    return [" ".join(words) for words in items], texts
+
+
+def test_a_smaller_table_finds_the_same_passages(monkeypatch):
+    items, texts = made_up_quotes(random.Random(6))
+    words = item_index.item_words(items)
+    index = item_index.ItemIndex(words, [[(own, len(own) // 5)] for own in words])
+    (chunk,) = text_chunks(pa.array(texts))
+
+    def passages() -> list[tuple]:
+        return [(*place, terms.tolist()) for *place, terms in index.promising(chunk.words(), 70)]
+
+    whole = passages()
+    for entries in (1, 7, 50, 200):
+        monkeypatch.setattr(item_index, "TABLE_ENTRIES", entries)
+        assert passages() == whole and len(whole) > 100
+
+
+def test_edited_quotes_equal_comparing_every_text_with_every_item(spark):
+    items, texts = made_up_quotes(random.Random(4))
+    find = decontaminate.leaks(F.col("text"), items)
+    found = texts_frame(spark, texts).select("doc_id", F.inline(find)).collect()
+    expected = {}
+    for doc, text in enumerate(texts):
+        for item, words in enumerate(map(str.split, items)):
+            question = words[: len(words) - len(words) // 4]
+            whole, asked = (1 - fewest_changes(part, text.split()) / len(part) for part in (words, question))
+            if whole >= 0.8 - 1e-9 or (len(question) >= 8 and asked >= 0.8 - 1e-9):
+                expected[doc, item] = asked
+    assert {(r.doc_id, r.item) for r in found} == set(expected) and len(expected) > 100
+    assert all(r.question_overlap <= expected[r.doc_id, r.item] + 1e-9 for r in found)
+
+
+def test_one_changed_word_or_a_whole_question_is_a_quote(spark):
+    item = [f"q{k}" for k in range(20)]
+    edited = [" ".join(["before", *item[:k], "other", *item[k + 1 :], "after"]) for k in range(20)]
+    texts = [*edited, " ".join(item[:15]), " ".join(item[15:]), " ".join(item[::-1]), " ".join(item[:8] + ["x"] * 12 + item[8:])]
+    benchmark = spark.createDataFrame([(7, " ".join(item))], "item_id long, text string")
+    found = {r.doc_id for r in decontaminate.find_leaks(texts_frame(spark, texts), benchmark).collect()}
+    assert found == set(range(21))
+
+
+def test_many_items_are_taken_in_passes(spark, monkeypatch):
+    items = [" ".join(f"q{k}w{j}" for j in range(20)) for k in range(12)]
+    texts = [*items[:5], "nothing here", None]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    monkeypatch.setattr(decontaminate, "PASS_BYTES", 300)
+    docs = texts_frame(spark, texts)
+    assert {(r.doc_id, r.item_id) for r in decontaminate.find_leaks(docs, benchmark).collect()} == {(k, k) for k in range(5)}
+    assert {r.doc_id for r in decontaminate.drop_leaked(docs, benchmark).collect()} == {5, 6}
+
+
 def test_toxicity_learns_words_and_scores_odd_texts(spark):
     # Made-up labels: texts that hold "grumblefoot" are marked.
     rows = [(k, f"a plain text number {k} with words" + " grumblefoot" * (k % 3 == 0), int(k % 3 == 0)) for k in range(600)]
