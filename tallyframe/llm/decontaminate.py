@@ -110,8 +110,8 @@ def leaks(text: Column, items: list[str]) -> Column:
         for chunk in text_chunks(texts):
             own = chunk.words()
             for first, index in indexes:
-                for row, begin, end, terms in index.promising(own, cell):
-                    hits = index.search(terms)
+                for row, begin, end, terms, blocks in index.promising(own, cell):
+                    hits = index.search(terms, blocks)
                     passage = own.hashes[begin:end].tolist() if hits else []
                     for place, score in hits:
                         item = first + int(index.order[place])

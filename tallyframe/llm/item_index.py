@@ -10,6 +10,7 @@ have, so no quote is lost before the words are compared.
 from __future__ import annotations
 
 from bisect import bisect_left
+from math import inf
 
 import numpy as np
 import pyarrow as pa
@@ -75,8 +76,8 @@ class ItemIndex:
         self.top_scores = np.maximum.reduceat(self.post_scores, self.post_starts[:-1])
         self._lists: dict[int, tuple[list, list, dict]] = {}
 
-    def promising(self, words: Words, cell_words: int) -> list[tuple[int, int, int, np.ndarray]]:
-        """(row, first word, end word, terms) of passages whose bound reaches a hit in some block.
+    def promising(self, words: Words, cell_words: int) -> list[tuple[int, int, int, np.ndarray, list[int]]]:
+        """(row, first word, end word, terms, blocks) of passages whose bound reaches a hit in these blocks.
 
         Rows are cut into cells of ``cell_words`` words; two neighbouring cells make a
         passage, so any run of ``cell_words`` words lies within one.
@@ -107,11 +108,13 @@ class ItemIndex:
             joined = bounds[:step].copy()
             following = bounds[1 : step + 1]
             joined[: len(following)] += np.where(paired[first : first + len(following), None], following, 0)
-            for p in (first + np.flatnonzero((joined >= self.block_targets - 1e-9).any(axis=1))).tolist():
+            reached = joined >= self.block_targets - 1e-9
+            for at in np.flatnonzero(reached.any(axis=1)).tolist():
+                p = first + at
                 begin = int(words.bounds[owner[p]] + (p - first_cell[owner[p]]) * cell_words)
                 end = min(begin + 2 * cell_words, int(words.bounds[owner[p] + 1]))
                 terms = np.unique(term[starts[p] : starts[p + 1 + paired[p]]])
-                found.append((int(owner[p]), begin, end, terms))
+                found.append((int(owner[p]), begin, end, terms, np.flatnonzero(reached[at]).tolist()))
         return found
 
     def _list(self, term: int) -> tuple[list, list, dict]:
@@ -122,17 +125,27 @@ class ItemIndex:
             self._lists[term] = (self.post_items[own].tolist(), self.post_scores[own].tolist(), blocks)
         return self._lists[term]
 
-    def search(self, terms: np.ndarray) -> list[tuple[int, float]]:
-        """(item, score) of every item that a passage with these distinct terms hits."""
+    def search(self, terms: np.ndarray, among: list[int] | None = None) -> list[tuple[int, float]]:
+        """(item, score) of every item that a passage with these distinct terms hits.
+
+        Only the blocks ``among`` are searched when given, in rising order.
+        """
         lists = [(*self._list(t), float(self.top_scores[t])) for t in terms.tolist()]
         # A cursor: current item, place in the posting list, and the term's lists.
         cursors = [[items[0], 0, items, scores, blocks, top] for items, scores, blocks, top in lists]
-        lowest, hits = float(self.targets.min()), []
-
-        def advance(cursor: list, item: int) -> None:
-            cursor[1] = bisect_left(cursor[2], item, cursor[1])
-            cursor[0] = cursor[2][cursor[1]] if cursor[1] < len(cursor[2]) else None
+        hits: list[tuple[int, float]] = []
+        if among is None:
+            self._walk(cursors, len(self.targets), float(self.targets.min()), hits)
+            return hits
+        for block in among:
+            inside = [c for c in cursors if block in c[4]]
+            for cursor in inside:
+                _advance(cursor, block * BLOCK_ITEMS)
+            self._walk(inside, (block + 1) * BLOCK_ITEMS, float(self.block_targets[block]), hits)
+        return hits
 
+    def _walk(self, cursors: list[list], end: int, lowest: float, hits: list[tuple[int, float]]) -> None:
+        """Add the hits before item ``end``; ``lowest`` is the least score that any of them needs."""
         while cursors:
             cursors.sort(key=lambda c: c[0])
             bound, pivot = 0.0, None
@@ -152,15 +165,20 @@ class ItemIndex:
                 beyond = (block + 1) * BLOCK_ITEMS
                 goal = min(beyond, cursors[pivot + 1][0]) if pivot + 1 < len(cursors) else beyond
                 for cursor in ahead:
-                    advance(cursor, goal)
+                    _advance(cursor, goal)
             elif ahead[0][0] == item:
                 score = sum(c[3][c[1]] for c in ahead)
                 if score >= self.targets[item] - 1e-9:
                     hits.append((item, score))
                 for cursor in ahead:
-                    advance(cursor, item + 1)
+                    _advance(cursor, item + 1)
             else:
                 for cursor in ahead:
-                    advance(cursor, item)
-            cursors = [c for c in cursors if c[0] is not None]
-        return hits
+                    _advance(cursor, item)
+            cursors = [c for c in cursors if c[0] < end]
+
+
+def _advance(cursor: list, item: int) -> None:
+    """Move to the first posting at or after ``item``; past the last one, to an endless item."""
+    cursor[1] = bisect_left(cursor[2], item, cursor[1])
+    cursor[0] = cursor[2][cursor[1]] if cursor[1] < len(cursor[2]) else inf

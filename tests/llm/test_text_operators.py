@@ -148,9 +148,11 @@ def test_a_smaller_table_finds_the_same_passages(monkeypatch):
     (chunk,) = text_chunks(pa.array(texts))
 
     def passages() -> list[tuple]:
-        return [(*place, terms.tolist()) for *place, terms in index.promising(chunk.words(), 70)]
+        return [(*place, terms.tolist(), blocks) for *place, terms, blocks in index.promising(chunk.words(), 70)]
 
     whole = passages()
+    for _, _, _, terms, blocks in whole:
+        assert index.search(np.array(terms), blocks) == index.search(np.array(terms))
     for entries in (1, 7, 50, 200):
         monkeypatch.setattr(item_index, "TABLE_ENTRIES", entries)
         assert passages() == whole and len(whole) > 100
