@@ -37,9 +37,10 @@ from tallyframe.plans.schema import STAGED_TO_RAW
 from tallyframe.plans.staging import stage_responses
 from tallyframe.sources.sinks import publish_named_table, publish_view
 from tallyframe.sources.storage import job_folder
-from tallyframe.sources.tables import read_table
+from tallyframe.sources.tables import read_table, stored_files
 from tallyframe.streaming import events as stream_events
 from tallyframe.streaming import marts as stream_marts
+from tallyframe.streaming.tables import progress_folder
 
 
 def staged(spark: SparkSession, folder: str, columns: list[str] | None = None) -> DataFrame:
@@ -619,31 +620,42 @@ def numeric_cast_failures(spark: SparkSession, folder: str) -> DataFrame:
     return publish_table(profiles.numeric_cast_failures(_raw(spark, folder)), path)
 
 
+def stream_folder(spark: SparkSession, folder: str, name: str) -> str:
+    """Where the streaming job ``name`` keeps its progress on the submission log of ``folder``.
+
+    It stays the same while the log only gains files. Once a file was replaced or removed, what was
+    counted no longer holds: the job gets a new folder there and starts over.
+    """
+    base = run_folder(spark, folder, name)
+    files = stored_files(spark, f"{folder.rstrip('/')}/response_events.parquet")
+    return progress_folder(spark, files, base)
+
+
 def deduplicated_events(spark: SparkSession, folder: str) -> DataFrame:
     """The submission log streamed into an exactly-once event table without redelivered copies."""
     return stream_events.deduplicated_events(
-        spark, stream_events.event_stream(spark, folder), run_folder(spark, folder, "deduplicated_events")
+        spark, stream_events.event_stream(spark, folder), stream_folder(spark, folder, "deduplicated_events")
     )
 
 
 def response_status_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Current status per respondent session, merged by respondent after every micro-batch of events."""
     return stream_events.response_status_upsert(
-        spark, stream_events.event_stream(spark, folder), run_folder(spark, folder, "response_status_upsert")
+        spark, stream_events.event_stream(spark, folder), stream_folder(spark, folder, "response_status_upsert")
     )
 
 
 def completed_responses_stream(spark: SparkSession, folder: str) -> DataFrame:
     """One row per respondent who completed: completions, first and last arrival, first event time."""
     return stream_events.completed_responses_stream(
-        spark, stream_events.event_stream(spark, folder), run_folder(spark, folder, "completed_responses_stream")
+        spark, stream_events.event_stream(spark, folder), stream_folder(spark, folder, "completed_responses_stream")
     )
 
 
 def daily_completions_windowed(spark: SparkSession, folder: str) -> DataFrame:
     """Completions per UTC day and channel from the event stream, with events over 48 hours late tallied apart."""
     return stream_events.daily_completions_windowed(
-        spark, stream_events.event_stream(spark, folder), run_folder(spark, folder, "daily_completions_windowed")
+        spark, stream_events.event_stream(spark, folder), stream_folder(spark, folder, "daily_completions_windowed")
     )
 
 
@@ -651,7 +663,7 @@ def streaming_trust_by_role(spark: SparkSession, folder: str) -> DataFrame:
     """The role mart over respondents the log shows as completed, kept current as completion events stream in."""
     return stream_marts.streaming_trust_by_role(
         spark, stream_events.event_stream(spark, folder), _raw(spark, folder),
-        run_folder(spark, folder, "streaming_trust_by_role"),
+        stream_folder(spark, folder, "streaming_trust_by_role"),
     )
 
 

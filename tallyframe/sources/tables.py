@@ -13,6 +13,11 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def stored_files(spark: SparkSession, path: str) -> DataFrame:
+    """The files at ``path`` with their length and time of change; their content is not read."""
+    return spark.read.format("binaryFile").load(path).select("path", "length", "modificationTime")
+
+
 def scan_responses(spark: SparkSession, source: str) -> DataFrame:
     """Scan the raw answer table: a Parquet path, or a table name known to the catalog."""
     if "/" in source or source.endswith(".parquet"):

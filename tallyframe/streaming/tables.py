@@ -32,6 +32,21 @@ def stored_rows(spark: SparkSession, path: str, schema: T.StructType) -> DataFra
         return spark.createDataFrame([], schema)
 
 
+def progress_folder(spark: SparkSession, files: DataFrame, base: str) -> str:
+    """``base``, or a new folder inside it each time that a file of an earlier call is no longer among ``files``.
+
+    Files are known by path, length and time of change, and remembered in ``base/_inputs``.
+    """
+    seen = stored_rows(spark, f"{base}/_inputs", T.StructType([*files.schema.fields, T.StructField("start", T.LongType())]))
+    start = seen.agg(F.max("start")).first()[0] or 0
+    known = seen.where(F.col("start") == start)
+    if not known.join(files, files.columns, "left_anti").isEmpty():
+        start, known = start + 1, known.limit(0)
+    added = files.join(known, files.columns, "left_anti").withColumn("start", F.lit(start).cast("long"))
+    added.write.mode("append").parquet(f"{base}/_inputs")
+    return f"{base}/start={start}" if start else base
+
+
 class VersionedTable:
     """A table replaced as a whole by each committed batch, readable at its latest version."""
 

@@ -1,5 +1,6 @@
 """Streaming jobs: the final rows equal the batch definition, and a stop and restart changes nothing."""
 
+import datetime
 import tempfile
 
 import pytest
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from tallyframe.plans import jobs, sql
 from tallyframe.streaming import events as se
 from tallyframe.streaming import marts as sm
-from tallyframe.streaming.tables import stored_rows
+from tallyframe.streaming.tables import progress_folder, stored_rows
 from tests.compare import duck_rows, same_rows
 
 
@@ -99,6 +100,32 @@ def test_job_resumes_on_a_log_that_gains_part_files(spark, odd_dir, name):
     assert progress.count() > 0
 
 
+@pytest.mark.parametrize("name", ["deduplicated_events", "daily_completions_windowed"])
+def test_job_starts_over_when_the_log_is_replaced(spark, odd_dir, name):
+    folder = tempfile.mkdtemp(prefix="run-log-")
+    log, job = spark.read.parquet(f"{odd_dir}/response_events.parquet"), getattr(jobs, name)
+    for part in (F.col("event_id") % 3 == 0, F.col("event_id") % 3 == 1, F.lit(True)):
+        log.where(part).write.mode("overwrite").parquet(f"{folder}/response_events.parquet")
+        result = job(spark, folder).collect()
+    ok, why = same_rows(result, duck_rows(odd_dir, sql.text(name)))
+    assert ok, why
+    assert sorted(job(spark, folder).collect(), key=str) == sorted(result, key=str)
+
+
+def test_a_file_changed_in_place_is_noticed(spark):
+    base = tempfile.mkdtemp(prefix="run-inputs-")
+    schema = "path string, length long, modificationTime timestamp"
+    times = [datetime.datetime(2026, 1, day) for day in (1, 2)]
+
+    def folder(*files):
+        return progress_folder(spark, spark.createDataFrame(files, schema), base).removeprefix(base)
+
+    one, two = ("a", 5, times[0]), ("b", 5, times[0])
+    assert [folder(one), folder(one), folder(one, two), folder(two, one)] == [""] * 4
+    assert [folder(one, ("b", 5, times[1])), folder(one, ("b", 5, times[1]))] == ["/start=1"] * 2
+    assert [folder(one), folder(one, two), folder(one, ("b", 6, times[0]))] == ["/start=2", "/start=2", "/start=3"]
+
+
 def test_only_a_missing_path_counts_as_no_state(spark):
     schema = "n long"
     folder = tempfile.mkdtemp(prefix="run-state-")
