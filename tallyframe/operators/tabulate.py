@@ -117,6 +117,15 @@ def level_distribution(
     return level_cells(counters, group, levels, out_group, out_level, out_order, out_count, out_base, out_share)
 
 
+def join_respondents(left: DataFrame, right: DataFrame, id_col: str, how: str = "inner") -> DataFrame:
+    """Join two tables that both grow with the number of respondents.
+
+    Both sides are sorted by id. Left to itself, Spark takes a few columns of a wide file for a small
+    table, collects all their rows on the driver and sends them to every executor.
+    """
+    return left.join(right.hint("merge"), id_col, how)
+
+
 def spread_join(large: DataFrame, small: DataFrame, keys: Sequence[str], how: str = "inner", parts: int = 32) -> DataFrame:
     """Join where a few keys may hold most rows of ``large``.
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyframe.functions.numbers import half_up_share
 from tallyframe.operators.reshape import split_selections
-from tallyframe.operators.tabulate import distinct_counts_by_levels
+from tallyframe.operators.tabulate import distinct_counts_by_levels, join_respondents
 from tallyframe.plans import marts
 from tallyframe.plans.schema import EXPERIENCE_BANDS, OTHER, OTHER_WRITE_IN
 
@@ -96,15 +96,15 @@ def frustration_pair_counts(staged: DataFrame, frustrations: DataFrame) -> DataF
     """
     a = frustrations.select(ID, F.col("ai_frustration").alias("option_a"))
     b = frustrations.select(F.col(ID).alias("_id_b"), F.col("ai_frustration").alias("option_b"))
-    pairs = a.join(b, (F.col(ID) == F.col("_id_b")) & (F.col("option_a") < F.col("option_b"))).select(
+    pairs = a.join(b.hint("merge"), (F.col(ID) == F.col("_id_b")) & (F.col("option_a") < F.col("option_b"))).select(
         ID, "option_a", "option_b"
     )
     trust = marts.known_trust_rows(staged)
-    counts = pairs.join(trust, ID).groupBy("ai_trust_level", "option_a", "option_b").agg(
+    counts = join_respondents(pairs, trust, ID).groupBy("ai_trust_level", "option_a", "option_b").agg(
         F.count(F.lit(1)).alias("respondent_count")
     )
     bases = (
-        frustrations.select(ID).distinct().join(trust, ID)
+        join_respondents(frustrations.select(ID).distinct(), trust, ID)
         .groupBy("ai_trust_level").agg(F.count_distinct(ID).alias("trust_group_respondent_count"))
     )
     return counts.join(F.broadcast(bases), "ai_trust_level").select(
@@ -149,7 +149,7 @@ def approx_respondents_by_cell(staged: DataFrame, rsd: float = 0.01) -> DataFram
     tokens = split_selections(
         staged, [ID], "ai_frustrations", out="ai_frustration", pos="_pos", recode={OTHER_WRITE_IN: OTHER}
     )
-    joined = tokens.select(ID, "ai_frustration").join(marts.known_trust_rows(staged), ID)
+    joined = join_respondents(tokens.select(ID, "ai_frustration"), marts.known_trust_rows(staged), ID)
     cells = joined.groupBy("ai_trust_level", "ai_frustration").agg(
         F.approx_count_distinct(ID, rsd).cast("double").alias("approx_respondent_count")
     )

@@ -17,7 +17,13 @@ from pyspark.sql import functions as F
 
 from tallyframe.functions.numbers import half_up_share, share_decimal
 from tallyframe.operators.clean import ordinal_expr, substantive_expr
-from tallyframe.operators.tabulate import dense_rank_desc, distinct_counts_by_levels, level_distribution, spread_join
+from tallyframe.operators.tabulate import (
+    dense_rank_desc,
+    distinct_counts_by_levels,
+    join_respondents,
+    level_distribution,
+    spread_join,
+)
 from tallyframe.plans.schema import NON_FRUSTRATIONS, TRUST_LEVELS
 
 ID = "response_id"
@@ -86,7 +92,7 @@ def prevalence_by_group(
     share as decimal(5,4), a flag (false for the excluded options) and a dense
     rank among the flagged cells of its group.
     """
-    joined = long.select(ID, option).join(groups, ID)
+    joined = join_respondents(long.select(ID, option), groups, ID)
     # A group may hold very many write-in options, so no window or join task gets a whole group.
     cells = joined.groupBy(*group_cols, option).agg(F.count_distinct(ID).alias("respondent_count"))
     cells = cells.withColumn(flag, substantive_expr(F.col(option), excluded))

@@ -27,6 +27,12 @@ def test_role_mart_needs_no_join(spark, sf_small):
     assert "Join" not in plan and "CartesianProduct" not in plan
 
 
+def test_respondents_are_not_sent_to_every_executor(spark, sf_small):
+    for job in (jobs.frustration_mart, jobs.check_flag_and_rank):
+        joins = [line for line in plan_text(job(spark, sf_small)).splitlines() if "HashJoin" in line or "MergeJoin" in line]
+        assert joins and not [line for line in joins if "Broadcast" in line and "response_id" in line]
+
+
 def test_models_are_published_by_name(spark, sf_small):
     published = {
         "trust_by_role": jobs.trust_by_role,
