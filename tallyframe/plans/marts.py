@@ -147,7 +147,7 @@ def matrix_by_trust(
     Bases: distinct ids per trust level with any long row, and distinct ids per
     (trust level, item) under any answer level.  Only observed cells appear.
     """
-    joined = long.select(ID, item, level, level_order).join(known_trust_rows(staged), ID)
+    joined = join_respondents(long.select(ID, item, level, level_order), known_trust_rows(staged), ID)
     counts = distinct_counts_by_levels(
         joined,
         ID,
