@@ -48,14 +48,15 @@ def copied_answer_pairs(raw: DataFrame, columns: Sequence[str], id_column: str =
     # Equal questionnaires are one sheet, with its respondents counted apart.
     rows = rows.select("id", F.xxhash64("answers").alias("sheet"), "answers").checkpoint()
     sheets = rows.groupBy("sheet").agg(F.any_value("answers").alias("answers")).checkpoint()
+    # Spark takes whole questionnaires for a few bytes each, so every large join says that it sorts and merges.
     keys = sheets.select("sheet", F.explode(_keys("answers")).alias("key"))
     other = keys.select(F.col("sheet").alias("sheet_b"), "key")
-    met = keys.withColumnRenamed("sheet", "sheet_a").join(other, "key").where("sheet_a < sheet_b").select("sheet_a", "sheet_b").distinct()
-    both = met.join(sheets.toDF("sheet_a", "a"), "sheet_a").join(sheets.toDF("sheet_b", "b"), "sheet_b")
+    met = keys.withColumnRenamed("sheet", "sheet_a").join(other.hint("merge"), "key").where("sheet_a < sheet_b").select("sheet_a", "sheet_b").distinct()
+    both = met.join(sheets.toDF("sheet_a", "a").hint("merge"), "sheet_a").join(sheets.toDF("sheet_b", "b").hint("merge"), "sheet_b")
     shared = F.size(F.array_intersect("a", "b"))
     close = both.select("sheet_a", "sheet_b", (shared / (F.size("a") + F.size("b") - shared)).alias("similarity")).where(F.col("similarity") >= SIMILARITY)
     people = rows.select("id", "sheet").distinct()
-    a, b = people.toDF("id_a", "sheet_a"), people.toDF("id_b", "sheet_b")
+    a, b = people.toDF("id_a", "sheet_a").hint("merge"), people.toDF("id_b", "sheet_b").hint("merge")
     across = close.join(a, "sheet_a").join(b, "sheet_b").select("id_a", "id_b", "similarity")
     within = a.join(b, F.col("sheet_a") == F.col("sheet_b")).select("id_a", "id_b", F.lit(1.0).alias("similarity"))
     pairs = across.unionByName(within).where("id_a != id_b")
