@@ -36,10 +36,13 @@ def check_accepted_values(
 
 
 def check_relationship(child: DataFrame, col: str, parent: DataFrame, field: str) -> DataFrame:
-    """Child rows whose non-null ``col`` has no ``field`` value in ``parent``."""
+    """Child rows whose non-null ``col`` has no ``field`` value in ``parent``.
+
+    Both tables may be large, so they are sorted and merged; neither is sent to every executor.
+    """
     keys = parent.select(F.col(field).alias("_parent_key")).filter(F.col("_parent_key").isNotNull())
     return child.filter(F.col(col).isNotNull()).join(
-        keys, F.col(col) == F.col("_parent_key"), "left_anti"
+        keys.hint("merge"), F.col(col) == F.col("_parent_key"), "left_anti"
     )
 
 

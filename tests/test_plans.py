@@ -28,7 +28,7 @@ def test_role_mart_needs_no_join(spark, sf_small):
 
 
 def test_respondents_are_not_sent_to_every_executor(spark, sf_small):
-    for job in (jobs.frustration_mart, jobs.check_flag_and_rank, jobs.task_mart, jobs.not_null_violations):
+    for job in (jobs.frustration_mart, jobs.check_flag_and_rank, jobs.task_mart, jobs.not_null_violations, jobs.orphan_long_rows):
         joins = [line for line in plan_text(job(spark, sf_small)).splitlines() if "HashJoin" in line or "MergeJoin" in line]
         assert joins and not [line for line in joins if "Broadcast" in line and "response_id" in line]
 
