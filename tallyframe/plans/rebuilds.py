@@ -77,7 +77,7 @@ def rebuild_trust_by_task(spark: SparkSession, staged: DataFrame) -> DataFrame:
         WHERE ai_trust_level IN ('Highly trust', 'Somewhat trust', 'Neither trust nor distrust',
                                  'Somewhat distrust', 'Highly distrust')
     ),
-    j AS (SELECT t.lvl, t.ord, l.task, l.status, l.status_order, l.response_id
+    j AS (SELECT /*+ MERGE(t) */ t.lvl, t.ord, l.task, l.status, l.status_order, l.response_id
           FROM long l JOIN trust t ON l.response_id = t.response_id),
     gb AS (SELECT lvl, count(DISTINCT response_id) AS gbase FROM j GROUP BY lvl),
     tb AS (SELECT lvl, task, count(DISTINCT response_id) AS tbase FROM j GROUP BY lvl, task),

@@ -1,6 +1,8 @@
 """Plan properties: scans read only the columns a job needs, and no Python runs per row."""
 
-from tallyframe.plans import jobs
+import re
+
+from tallyframe.plans import jobs, rebuilds
 
 
 def plan_text(df):
@@ -33,6 +35,12 @@ def test_respondents_are_not_sent_to_every_executor(spark, sf_small):
         assert joins and not [line for line in joins if "Broadcast" in line and "response_id" in line]
 
 
+def test_rebuilt_task_mart_merges_respondents(spark, sf_small):
+    plan = plan_text(rebuilds.rebuild_trust_by_task(spark, jobs.staged(spark, sf_small, jobs.TASK_MART_INPUT)))
+    joins = [line for line in plan.splitlines() if "HashJoin" in line or "MergeJoin" in line]
+    assert joins and not [line for line in joins if "Broadcast" in line and "response_id" in line]
+
+
 def test_models_are_published_by_name(spark, sf_small):
     published = {
         "trust_by_role": jobs.trust_by_role,
