@@ -120,6 +120,7 @@ def technology_usage_long(staged: DataFrame) -> DataFrame:
     """One row per distinct respondent, technology category, relation and technology.
 
     Tokens are trimmed, blanks dropped, nothing recoded and case kept; all rows
-    of one id are gathered.
+    of one id are gathered: the lists are shuffled whole, which is far less than
+    their options one by one.
     """
-    return technology_tokens(staged).distinct()
+    return technology_tokens(staged.repartition(ID)).distinct()

@@ -41,6 +41,13 @@ def test_rebuilt_task_mart_merges_respondents(spark, sf_small):
     assert joins and not [line for line in joins if "Broadcast" in line and "response_id" in line]
 
 
+def test_lists_are_shuffled_whole(spark, sf_small):
+    for job in (jobs.technology_usage_long,):
+        shuffles = re.findall(r"hashpartitioning\(([^)]*)\)", plan_text(job(spark, sf_small)))
+        by_id = [keys for keys in shuffles if re.search("response_?id", keys, re.IGNORECASE)]
+        assert by_id and all(keys.count("#") == 1 for keys in by_id)
+
+
 def test_models_are_published_by_name(spark, sf_small):
     published = {
         "trust_by_role": jobs.trust_by_role,
