@@ -42,7 +42,7 @@ def test_rebuilt_task_mart_merges_respondents(spark, sf_small):
 
 
 def test_lists_are_shuffled_whole(spark, sf_small):
-    for job in (jobs.technology_usage_long,):
+    for job in (jobs.technology_usage_long, jobs.multiselect_option_counts):
         shuffles = re.findall(r"hashpartitioning\(([^)]*)\)", plan_text(job(spark, sf_small)))
         by_id = [keys for keys in shuffles if re.search("response_?id", keys, re.IGNORECASE)]
         assert by_id and all(keys.count("#") == 1 for keys in by_id)
