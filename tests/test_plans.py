@@ -41,6 +41,12 @@ def test_rebuilt_task_mart_merges_respondents(spark, sf_small):
     assert joins and not [line for line in joins if "Broadcast" in line and "response_id" in line]
 
 
+def test_counts_hold_no_table_of_ids_per_group(spark, sf_small):
+    for job, group in ((jobs.rank_top_choice, "rank_group"),):
+        keys = re.findall(r"Aggregate\(keys=\[([^\]]*)\]", plan_text(job(spark, sf_small)))
+        assert keys and not [k for k in keys if re.search(rf"\b{group}#", k) and re.search("response_?id", k, re.IGNORECASE)]
+
+
 def test_lists_are_shuffled_whole(spark, sf_small):
     for job in (jobs.technology_usage_long, jobs.multiselect_option_counts):
         shuffles = re.findall(r"hashpartitioning\(([^)]*)\)", plan_text(job(spark, sf_small)))
