@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyframe.functions.numbers import half_up_share, share_decimal
@@ -234,9 +234,9 @@ def distinct_counts_by_levels(
 ) -> DataFrame:
     """Distinct ``id_col`` counts at several groupings in one aggregation pass.
 
-    Each input row is emitted once per level with that level's key columns set
-    (the others null) and a ``_level`` tag; one distinct-count aggregation then
-    yields every level.  Cells and their bases thus come from a single pass over
+    The rows of each id are gathered as a set, which gives the distinct keys of
+    every level (with a ``_level`` tag, the other columns null).  What is left is
+    a plain count, so no task holds a table of ids per group.  Cells and their bases thus come from a single pass over
     the (possibly joined) input instead of one pass per grouping, and consumers
     of different levels share the same shuffle output.
     """
@@ -246,17 +246,17 @@ def distinct_counts_by_levels(
             if c not in all_cols:
                 all_cols.append(c)
     types = {f.name: f.dataType for f in df.schema.fields}
-    variants = F.array(
-        *[
-            F.struct(
-                F.lit(name).alias("_level"),
-                *[(F.col(c) if c in cols else F.lit(None).cast(types[c])).alias(c) for c in all_cols],
-            )
-            for name, cols in levels.items()
-        ]
-    )
-    expanded = df.select(id_col, F.inline(variants))
-    return expanded.groupBy("_level", *all_cols).agg(F.count_distinct(id_col).alias(out))
+
+    def keys(name: str, cols: Sequence[str]) -> Column:
+        def key(row: Column) -> Column:
+            own = [(row[c] if c in cols else F.lit(None).cast(types[c])).alias(c) for c in all_cols]
+            return F.struct(F.lit(name).alias("_level"), *own)
+
+        return F.array_distinct(F.transform("_rows", key))
+
+    per_id = df.groupBy(id_col).agg(F.collect_set(F.struct(*all_cols)).alias("_rows"))
+    expanded = per_id.select(id_col, F.inline(F.concat(*[keys(name, cols) for name, cols in levels.items()])))
+    return expanded.groupBy("_level", *all_cols).agg(F.count(id_col).alias(out))
 
 
 def level_rows(counts: DataFrame, level: str, cols: Sequence[str], out: str = "n", alias: str | None = None) -> DataFrame:

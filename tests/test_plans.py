@@ -42,7 +42,7 @@ def test_rebuilt_task_mart_merges_respondents(spark, sf_small):
 
 
 def test_counts_hold_no_table_of_ids_per_group(spark, sf_small):
-    for job, group in ((jobs.rank_top_choice, "rank_group"),):
+    for job, group in ((jobs.task_mart, "_level"), (jobs.rank_top_choice, "rank_group")):
         keys = re.findall(r"Aggregate\(keys=\[([^\]]*)\]", plan_text(job(spark, sf_small)))
         assert keys and not [k for k in keys if re.search(rf"\b{group}#", k) and re.search("response_?id", k, re.IGNORECASE)]
 
