@@ -65,6 +65,8 @@ def adjusted_trust_effects(people: DataFrame, questions: list[str]) -> DataFrame
     question share the category null. Every effect is pulled towards none by ``PENALTY`` times its square.
     """
     rows = people.where(F.col(TRUST).isin(*TRUST_LABELS)).select(F.col(TRUST).isin(*TRUSTING).cast("double").alias("label"), *questions)
+    # Stored in few large parts: the regression goes over them hundreds of times, with one task per part.
+    rows = rows.checkpoint()
     cells = F.array(*(F.struct(F.lit(q).alias("column_name"), F.col(q).alias("answer")) for q in questions))
     counts = rows.select(F.inline(cells)).groupBy("column_name", "answer").agg(F.count("*").alias("n"))
     often = counts.where((F.col("n") >= MIN_RESPONDENTS) & F.col("answer").isNotNull())
@@ -72,18 +74,15 @@ def adjusted_trust_effects(people: DataFrame, questions: list[str]) -> DataFrame
     for row in often.toLocalIterator():
         known[row["column_name"]].append(row["answer"])
     # A leading mark tells answers from the common category.
-    coded = rows.select("label", *(F.when(F.col(q).isin(*known[q]), F.concat(F.lit("="), q)).otherwise("other").alias(q) for q in questions)).cache()
-    try:
-        if coded.select("label").distinct().count() < 2:
-            raise ValueError("all respondents trust AI, or none does: there is nothing to compare")
-        indexed, hot = [f"{q}_index" for q in questions], [f"{q}_hot" for q in questions]
-        indexer = StringIndexer(inputCols=questions, outputCols=indexed, stringOrderType="alphabetAsc").fit(coded)
-        encoder = OneHotEncoder(inputCols=indexed, outputCols=hot, dropLast=False)
-        numbered = indexer.transform(coded)
-        features = VectorAssembler(inputCols=hot, outputCol="features").transform(encoder.fit(numbered).transform(numbered))
-        model = LogisticRegression(regParam=2 * PENALTY, standardization=False, tol=1e-12, maxIter=1000).fit(features.select("label", "features"))
-    finally:
-        coded.unpersist()
+    coded = rows.select("label", *(F.when(F.col(q).isin(*known[q]), F.concat(F.lit("="), q)).otherwise("other").alias(q) for q in questions))
+    if coded.select("label").distinct().count() < 2:
+        raise ValueError("all respondents trust AI, or none does: there is nothing to compare")
+    indexed, hot = [f"{q}_index" for q in questions], [f"{q}_hot" for q in questions]
+    indexer = StringIndexer(inputCols=questions, outputCols=indexed, stringOrderType="alphabetAsc").fit(coded)
+    encoder = OneHotEncoder(inputCols=indexed, outputCols=hot, dropLast=False)
+    numbered = indexer.transform(coded)
+    features = VectorAssembler(inputCols=hot, outputCol="features").transform(encoder.fit(numbered).transform(numbered))
+    model = LogisticRegression(regParam=2 * PENALTY, standardization=False, tol=1e-12, maxIter=1000).fit(features.select("label", "features"))
     names = [(q, label[1:] if label.startswith("=") else None) for q, labels in zip(questions, indexer.labelsArray, strict=True) for label in labels]
     effects = [(q, answer, float(effect)) for (q, answer), effect in zip(names, model.coefficients.toArray(), strict=True)]
     effects = people.sparkSession.createDataFrame(effects, "question string, text string, effect double")

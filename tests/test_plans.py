@@ -2,7 +2,10 @@
 
 import re
 
-from tallyframe.plans import jobs, rebuilds
+import pytest
+from pyspark.sql import functions as F
+
+from tallyframe.plans import associations, jobs, rebuilds
 
 
 def plan_text(df):
@@ -54,6 +57,28 @@ def test_lists_are_shuffled_whole(spark, sf_small):
         assert by_id and all(keys.count("#") == 1 for keys in by_id)
 
 
+def test_regression_has_no_task_per_shuffle_partition(spark, monkeypatch):
+    parts = []
+
+    def fit(learner, rows):
+        parts.append(rows.rdd.getNumPartitions())
+        raise InterruptedError
+
+    monkeypatch.setattr(associations.LogisticRegression, "fit", fit)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "300")
+    try:
+        people = spark.range(400).select(
+            (F.col("id") + 1).alias("RESPONSEID"), F.when(F.col("id") % 2 == 0, "Highly trust").otherwise("Highly distrust").alias("AIACC"),
+            F.when(F.col("id") % 3 == 0, "x").otherwise("y").alias("Q"),
+        )
+        with pytest.raises(InterruptedError):
+            associations.adjusted_trust_effects(people.groupBy("RESPONSEID").agg(F.min("AIACC").alias("AIACC"), F.min("Q").alias("Q")), ["Q"])
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert parts[0] < 300
+
+
 def test_models_are_published_by_name(spark, sf_small):
     published = {
         "trust_by_role": jobs.trust_by_role,
