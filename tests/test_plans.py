@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tallyframe.plans import associations, jobs, rebuilds
+from tallyframe.plans import associations, jobs, learning, rebuilds
 
 
 def plan_text(df):
@@ -57,6 +57,13 @@ def test_lists_are_shuffled_whole(spark, sf_small):
         assert by_id and all(keys.count("#") == 1 for keys in by_id)
 
 
+def test_options_are_compared_within_their_list_only(spark):
+    people = spark.createDataFrame([("x", "b; b;;a", "b")], "one string, some string, more string")
+    cells = people.select(learning._cells(["one"], ["some", "more"]).alias("cells"))
+    assert "array_distinct(filter(" not in cells._jdf.queryExecution().analyzed().toString()
+    assert [tuple(c) for c in cells.first().cells] == [("one", "x"), ("some", "b"), ("some", "a"), ("more", "b")]
+
+
 def test_regression_has_no_task_per_shuffle_partition(spark, monkeypatch):
     parts = []
 
