@@ -65,8 +65,9 @@ def _lists(rows: DataFrame, item: str = "technology") -> DataFrame:
 
 def _pair_counts(lists: DataFrame) -> DataFrame:
     """Respondents having both ``a`` and ``b``, for a <= b; the pair of an item with itself counts its users."""
-    firsts = lists.select("items", F.explode("items").alias("a"))
-    pairs = firsts.select("a", F.explode(F.filter("items", lambda item: item >= F.col("a"))).alias("b"))
+    firsts = lists.select("items", F.posexplode("items").alias("at", "a"))
+    # The items are sorted, so those from its own place on are not smaller.
+    pairs = firsts.select("a", F.explode(F.slice("items", F.col("at") + 1, F.size("items"))).alias("b"))
     return pairs.groupBy("a", "b").agg(F.count(F.lit(1)).alias("both"))
 
 

@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tallyframe.plans import associations, jobs, learning, rebuilds
+from tallyframe.plans import associations, jobs, learning, rebuilds, technology
 
 
 def plan_text(df):
@@ -57,6 +57,15 @@ def test_lists_are_shuffled_whole(spark, sf_small):
         assert by_id and all(keys.count("#") == 1 for keys in by_id)
 
 
+def test_pairs_are_formed_without_comparing_items(spark):
+    lists = spark.createDataFrame([(["a", "b", "c"],), (["b", "c"],)], "items array<string>")
+    pairs = technology._pair_counts(lists)
+    assert "lambdafunction" not in plan_text(pairs)
+    assert {(r.a, r.b): r.both for r in pairs.collect()} == {
+        ("a", "a"): 1, ("a", "b"): 1, ("a", "c"): 1, ("b", "b"): 2, ("b", "c"): 2, ("c", "c"): 2,
+    }
+
+
 def test_options_are_compared_within_their_list_only(spark):
     people = spark.createDataFrame([("x", "b; b;;a", "b")], "one string, some string, more string")
     cells = people.select(learning._cells(["one"], ["some", "more"]).alias("cells"))
