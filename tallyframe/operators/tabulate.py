@@ -130,11 +130,12 @@ def spread_join(large: DataFrame, small: DataFrame, keys: Sequence[str], how: st
     """Join where a few keys may hold most rows of ``large``.
 
     Each key's rows are dealt over ``parts`` parts by their own hash, and ``small``
-    (a row per group or distinct value) is repeated for every part.
+    (a row per group or distinct value) is repeated for every part.  Both sides are
+    sorted: write-in options make ``small`` grow too, and the driver should not hold it.
     """
     dealt = large.withColumn("_part", F.pmod(F.xxhash64(*large.columns), F.lit(parts)).cast("int"))
     repeated = small.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
-    return dealt.join(repeated, [*keys, "_part"], how).drop("_part")
+    return dealt.join(repeated.hint("merge"), [*keys, "_part"], how).drop("_part")
 
 
 def dense_rank_desc(

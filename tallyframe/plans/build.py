@@ -1,8 +1,8 @@
 """The end-to-end build: staged view, long views, stored marts, dashboard exports and all checks.
 
 The raw table is scanned once: a narrow staged copy (the columns the models and
-checks read), the two long tables and the marts are persisted while the marts
-are stored and the checks run.  The published views stay lazy definitions over
+checks read) is persisted meanwhile.  The two long tables and the marts are stored,
+and the checks read them from there.  The published views stay lazy definitions over
 the raw table.  Every store overwrites, so a rerun after a stop, or on the same
 input, leaves the same tables and returns the same rows.
 """
@@ -26,21 +26,24 @@ MODEL_COLUMNS = [
 ]
 
 
-def cached_models(raw: DataFrame) -> tuple[Models, list[DataFrame]]:
-    """The six models with the narrow staged copy, the long tables and the marts persisted.
+def stored_models(raw: DataFrame, out: str) -> Models:
+    """The six models: the long tables and marts stored below ``out``, the narrow staged copy persisted.
 
-    The checks read each of them several times; persisting (memory, spilling to
-    disk) computes each once.  A lost cached block is recomputed from lineage.
-    Returns the models and the frames to unpersist afterwards.
+    The checks read each of them several times.  A stored table is a plain scan for its readers,
+    while plans over persisted tables that rest on each other hold all that led to them, and the
+    driver keeps those plans for every check that runs.  The caller unpersists ``stage_responses``.
     """
     narrow = stage_responses(raw, MODEL_COLUMNS).persist()
-    fl = long_models.frustrations_long(narrow).persist()
-    tl = long_models.tasks_long(narrow).persist()
-    role = mart_models.trust_by_role(narrow).persist()
-    fr = mart_models.trust_by_frustration(narrow, fl).persist()
-    task = mart_models.trust_by_task(narrow, tl).persist()
-    models = Models(narrow, fl, tl, role, fr, task)
-    return models, [narrow, fl, tl, role, fr, task]
+    try:
+        fl = publish_table(long_models.frustrations_long(narrow), f"{out}/long/frustrations_long")
+        tl = publish_table(long_models.tasks_long(narrow), f"{out}/long/tasks_long")
+        role = publish_table(mart_models.trust_by_role(narrow), f"{out}/marts/trust_by_role")
+        fr = publish_table(mart_models.trust_by_frustration(narrow, fl), f"{out}/marts/trust_by_frustration")
+        task = publish_table(mart_models.trust_by_task(narrow, tl), f"{out}/marts/trust_by_task")
+    except BaseException:
+        narrow.unpersist()
+        raise
+    return Models(narrow, fl, tl, role, fr, task)
 
 
 def checked_report(spark: SparkSession, models: Models) -> DataFrame:
@@ -60,18 +63,13 @@ def survey_build(spark: SparkSession, raw: DataFrame, out: str) -> DataFrame:
     staged = publish_view(stage_responses(raw), "stage_responses")
     publish_view(long_models.frustrations_long(staged), "frustrations_long")
     publish_view(long_models.tasks_long(staged), "tasks_long")
-    models, cached = cached_models(raw)
+    models = stored_models(raw, out)
     try:
-        role = publish_table(models.trust_by_role, f"{out}/marts/trust_by_role")
-        fr = publish_table(models.trust_by_frustration, f"{out}/marts/trust_by_frustration")
-        task = publish_table(models.trust_by_task, f"{out}/marts/trust_by_task")
-        export_role_mart(role, f"{out}/exports/trust_by_role")
-        export_frustration_mart(fr, f"{out}/exports/trust_by_frustration")
-        stored = Models(models.stage_responses, models.frustrations_long, models.tasks_long, role, fr, task)
-        return publish_table(run_checks(spark, stored), f"{out}/quality_report")
+        export_role_mart(models.trust_by_role, f"{out}/exports/trust_by_role")
+        export_frustration_mart(models.trust_by_frustration, f"{out}/exports/trust_by_frustration")
+        return publish_table(run_checks(spark, models), f"{out}/quality_report")
     finally:
-        for df in cached:
-            df.unpersist()
+        models.stage_responses.unpersist()
 
 
 def export_role_mart(mart: DataFrame, path: str) -> str:

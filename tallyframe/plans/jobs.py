@@ -589,13 +589,13 @@ def survey_build(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quality_report(spark: SparkSession, folder: str) -> DataFrame:
-    """The quality report over models computed once (persisted while the checks run)."""
-    models, cached = build.cached_models(_raw(spark, folder))
+    """The quality report over models computed once and stored for the checks."""
+    # A folder of its own for every run: reports on one folder can be made at the same time.
+    models = build.stored_models(_raw(spark, folder), job_folder(spark, "models", uuid.uuid4().hex))
     try:
         return build.checked_report(spark, models)
     finally:
-        for df in cached:
-            df.unpersist()
+        models.stage_responses.unpersist()
 
 
 def export_role_mart_csv(spark: SparkSession, folder: str) -> DataFrame:

@@ -83,7 +83,7 @@ def rebuild_trust_by_task(spark: SparkSession, staged: DataFrame) -> DataFrame:
     tb AS (SELECT lvl, task, count(DISTINCT response_id) AS tbase FROM j GROUP BY lvl, task),
     c AS (SELECT lvl, ord, task, status, status_order, count(DISTINCT response_id) AS n
           FROM j GROUP BY lvl, ord, task, status, status_order)
-    SELECT c.lvl AS ai_trust_level, c.ord AS ai_trust_order, c.task AS ai_task,
+    SELECT /*+ MERGE(tb) */ c.lvl AS ai_trust_level, c.ord AS ai_trust_order, c.task AS ai_task,
            c.status AS ai_task_status, CAST(c.status_order AS INT) AS ai_task_status_order,
            CAST(c.n AS BIGINT) AS respondent_count, CAST(gb.gbase AS BIGINT) AS trust_group_respondent_count,
            CAST(tb.tbase AS BIGINT) AS trust_task_respondent_count,

@@ -5,7 +5,9 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tallyframe.plans import associations, jobs, learning, rebuilds, technology
+from tallyframe.operators.tabulate import spread_join
+from tallyframe.plans import associations, build, jobs, learning, rebuilds, technology
+from tallyframe.sources.tables import read_table
 
 
 def plan_text(df):
@@ -107,3 +109,19 @@ def test_models_are_published_by_name(spark, sf_small):
         rows = job(spark, sf_small).count()
         job(spark, sf_small)
         assert rows > 0 and spark.table(name).count() == rows
+
+
+def test_small_side_of_a_spread_join_stays_off_the_driver(spark):
+    cells = spark.range(100).selectExpr("id % 5 as level", "id as cell")
+    joined = spread_join(cells, cells.groupBy("level").count(), ["level"])
+    assert {tuple(row) for row in joined.collect()} == {(cell % 5, cell, 20) for cell in range(100)}
+    assert "SortMergeJoin" in plan_text(joined) and "Broadcast" not in plan_text(joined)
+
+
+def test_checks_scan_stored_models(spark, sf_small, tmp_path):
+    models = build.stored_models(read_table(spark, sf_small, "survey_responses"), str(tmp_path))
+    try:
+        for name, model in models.by_name().items():
+            assert ("InMemoryTableScan" in plan_text(model)) == (name == "stage_responses"), name
+    finally:
+        models.stage_responses.unpersist()
