@@ -7,7 +7,8 @@ anchor and sorts them, spilling to disk. Each shard then orders the suffixes of
 different surroundings by induced sorting (see ``suffix_sort``), where equal strings of
 ``LENGTH`` bytes stand together, and marks those that a smaller document id holds too.
 
-Exact copies of a text are one text until the end.
+Exact copies of a text are one text until the end. Whole texts are shuffled once, by id;
+every later step meets them there.
 """
 
 from __future__ import annotations
@@ -43,19 +44,29 @@ def _sliding(fold: Callable, values: np.ndarray, width: int) -> np.ndarray:
     return fold(values[: len(values) - rest], values[rest:]) if rest else values
 
 
-def _anchors(chunk: TextBytes) -> tuple[np.ndarray, np.ndarray]:
-    """(place in the chunk, hash) of the anchors: strings with the lowest hash of some ``LENGTH`` bytes of a text."""
+def _anchors(chunk: TextBytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(first byte, last byte + 1, hash) of the surroundings of each anchor, as places in the chunk.
+
+    The anchor of ``LENGTH`` bytes of a text is the string with the lowest hash in them. Neighbouring
+    strings of ``LENGTH`` bytes with one anchor make up its surroundings.
+    """
     size, grams = len(chunk.data), LENGTH - ANCHOR + 1
     if size < LENGTH:
-        return np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.uint64)
+        return np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.uint64)
     starts = np.arange(size - ANCHOR + 1)
-    hashes = chunk.range_hashes(chunk.prefix_hash(), starts, starts + ANCHOR) | np.uint64(1)
+    # The upper 40 bits tell anchors apart well enough, and the zeros below them shrink the shuffle.
+    # Anchors that share a hash by chance only cost a comparison.
+    hashes = chunk.range_hashes(chunk.prefix_hash(), starts, starts + ANCHOR) >> np.uint64(24) << np.uint64(24) | np.uint64(1 << 24)
     lowest = _sliding(np.minimum, hashes, grams)
     # Strings that reach into the next text count for nothing.
     lowest[np.arange(len(lowest)) + LENGTH > np.repeat(chunk.offsets[1:], np.diff(chunk.offsets))[: len(lowest)]] = 0
-    edge = np.zeros(grams - 1, dtype=np.uint64)
-    at = np.flatnonzero(_sliding(np.maximum, np.concatenate([edge, lowest, edge]), grams) == hashes)
-    return at, hashes[at]
+    heads = np.flatnonzero(np.diff(lowest, prepend=~lowest[:1]))
+    ends = np.append(heads[1:], len(lowest))
+    heads, ends = heads[lowest[heads] > 0], ends[lowest[heads] > 0]
+    # An anchor that comes again and again has long surroundings; they are cut.
+    parts = -(-(ends - heads) // grams)
+    at = np.repeat(heads, parts) + grams * ragged(np.zeros(len(parts), dtype=np.int64), parts)
+    return at, np.minimum(at + grams, np.repeat(ends, parts)) + LENGTH - 1, lowest[at]
 
 
 def _distinct_pairs(rows: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -71,7 +82,7 @@ def _anchor_hashes(texts: pa.Array) -> pa.Array:
     """The distinct anchors of each text."""
     counts, found = np.zeros(len(texts), dtype=np.int64), [np.zeros(0, dtype=np.uint64)]
     for chunk in text_chunks(texts):
-        at, hashes = _anchors(chunk)
+        at, _, hashes = _anchors(chunk)
         rows, hashes = _distinct_pairs(np.searchsorted(chunk.offsets, at, side="right") - 1, hashes)
         counts[chunk.first : chunk.first + chunk.rows] = np.bincount(rows, minlength=chunk.rows)
         found.append(hashes)
@@ -84,21 +95,20 @@ PIECE = T.StructType().add("anchor", T.LongType()).add("first", T.IntegerType())
 
 @F.arrow_udf(T.ArrayType(PIECE))
 def _surroundings(texts: pa.Array, shared: pa.Array) -> pa.Array:
-    """For each place of a shared anchor, all bytes that any ``LENGTH`` bytes around it can reach, and where they start."""
+    """The surroundings of shared anchors, and where they start."""
     rows = []
     for chunk in text_chunks(texts):
-        at, hashes = _anchors(chunk)
+        at, ends, hashes = _anchors(chunk)
         data, own = chunk.data.tobytes(), np.searchsorted(at, chunk.offsets).tolist()
         hashes = hashes.view(np.int64)
         for row in range(chunk.rows):
-            begin, end = int(chunk.offsets[row]), int(chunk.offsets[row + 1])
+            begin, here = int(chunk.offsets[row]), slice(own[row], own[row + 1])
             wanted = np.sort(shared[chunk.first + row].values.to_numpy())
-            keys, places = hashes[own[row] : own[row + 1]], at[own[row] : own[row + 1]]
+            keys = hashes[here]
             there = wanted[np.minimum(np.searchsorted(wanted, keys), len(wanted) - 1)] == keys
             rows.append([
-                {"anchor": key, "first": first - begin, "bytes": data[first : min(end, place + LENGTH)]}
-                for key, place in zip(keys[there].tolist(), places[there].tolist(), strict=True)
-                for first in [max(begin, place + ANCHOR - LENGTH)]
+                {"anchor": key, "first": first - begin, "bytes": data[first:end]}
+                for key, first, end in zip(keys[there].tolist(), at[here][there].tolist(), ends[here][there].tolist(), strict=True)
             ])
     return pa.array(rows, pa.list_(pa.struct([("anchor", pa.int64()), ("first", pa.int32()), ("bytes", pa.binary())])))
 
@@ -121,8 +131,8 @@ def _repeats(data: np.ndarray, bounds: np.ndarray, ids: np.ndarray) -> tuple[np.
 
 
 def _mark_block(block: pa.Table) -> pa.RecordBatch:
-    """(row, first, last) of the repeated bytes of surroundings that are sorted by anchor, bytes and id."""
-    anchor, id, row, first = (block[name].to_numpy() for name in ("anchor", "id", "row", "first"))
+    """(id, part, first, last) of the repeated bytes of surroundings that are sorted by anchor, bytes and id."""
+    anchor, id, first = (block[name].to_numpy() for name in ("anchor", "id", "first"))
     pieces = block["bytes"].combine_chunks()
     sizes = np.diff(np.frombuffer(pieces.buffers()[1], dtype=np.int32)[pieces.offset : pieces.offset + len(pieces) + 1])
     new = np.ones(len(id), dtype=bool)
@@ -130,7 +140,7 @@ def _mark_block(block: pa.Table) -> pa.RecordBatch:
     heads, own = np.flatnonzero(new), np.cumsum(new) - 1
     # The same surroundings in a smaller document: all of it is repeated.
     whole = id > id[heads][own]
-    spans = [(row[whole], first[whole], (first + sizes)[whole])]
+    spans = [(np.flatnonzero(whole), first[whole], (first + sizes)[whole])]
 
     # Sort the suffixes of surroundings that differ but have an anchor in common.
     group = np.cumsum(np.diff(anchor[heads], prepend=anchor[0]) != 0)
@@ -150,9 +160,11 @@ def _mark_block(block: pa.Table) -> pa.RecordBatch:
         holders = np.flatnonzero(~whole)
         low, high = np.searchsorted(span_piece, own[holders], side="left"), np.searchsorted(span_piece, own[holders], side="right")
         place, holder = ragged(low, high - low), np.repeat(holders, high - low)
-        spans.append((row[holder], first[holder] + begin[place], first[holder] + end[place]))
-    rows, firsts, lasts = (np.concatenate(part) for part in zip(*spans, strict=True))
-    return pa.RecordBatch.from_arrays([pa.array(rows), pa.array(firsts, pa.int32()), pa.array(lasts, pa.int32())], ["row", "first", "last"])
+        spans.append((holder, first[holder] + begin[place], first[holder] + end[place]))
+    rows, firsts, lasts = (np.concatenate(column) for column in zip(*spans, strict=True))
+    owners = block.select(["id", "part"]).take(pa.array(rows)).combine_chunks()
+    found = owners.append_column("first", pa.array(firsts, pa.int32())).append_column("last", pa.array(lasts, pa.int32()))
+    return found.to_batches()[0] if len(rows) else pa.RecordBatch.from_pylist([], found.schema)
 
 
 def _mark_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -203,19 +215,21 @@ def repeated_bytes(docs: DataFrame, id: str = "doc_id", text: str = "text") -> D
     ids than ``id`` the text goes altogether. Rows without id are left out.
     """
     plain = docs.select(col(id).alias("id"), F.coalesce(col(text), F.lit("")).alias("text"))
-    plain = plain.where((F.octet_length("text") >= LENGTH) & F.col("id").isNotNull())
-    texts = plain.groupBy(text_key(F.col("text")).alias("key")).agg(F.min("id").alias("id"), F.any_value("text").alias("text"))
-    texts = stored(texts.withColumn("row", F.monotonically_increasing_id()), "texts")
+    plain = plain.where((F.octet_length("text") >= LENGTH) & F.col("id").isNotNull()).withColumn("key", text_key(F.col("text")))
+    # The texts that an id is the first to have, numbered by part. All joins are by id alone, so Spark reuses one shuffle of the texts.
+    own = plain.groupBy("key").agg(F.min("id").alias("id")).groupBy("id").agg(F.sort_array(F.collect_list("key")).alias("keys"))
+    texts = plain.repartition("id").dropDuplicates(["id", "key"]).join(own.hint("merge"), "id")
+    texts = texts.select("id", F.array_position("keys", F.col("key")).alias("part"), "key", "text").where("part > 0")
 
-    anchors = texts.select("row", "id", F.explode(_anchor_hashes("text")).alias("anchor"))
+    anchors = texts.select("id", F.explode(_anchor_hashes("text")).alias("anchor"))
     holders = Window.partitionBy("anchor")
-    shared = anchors.select("row", "anchor", F.min("id").over(holders).alias("low"), F.max("id").over(holders).alias("high"))
-    shared = shared.where("low < high").groupBy("row").agg(F.collect_list("anchor").alias("anchors"))
-    pieces = texts.join(shared, "row").select("row", "id", F.explode(_surroundings("text", "anchors")).alias("piece")).select("row", "id", "piece.*")
-    sharded = pieces.repartition("anchor").sortWithinPartitions("anchor", "bytes", "id")
-    spans = sharded.mapInArrow(_mark_shard, "row long, first int, last int")
-    spans = spans.groupBy("row").agg(F.collect_list(F.struct("first", "last")).alias("spans"))
-    joined = texts.join(spans, "row", "left")
+    shared = anchors.select("id", "anchor", F.min("id").over(holders).alias("low"), F.max("id").over(holders).alias("high"))
+    shared = shared.where("low < high").groupBy("id").agg(F.collect_list("anchor").alias("anchors"))
+    pieces = texts.join(shared.hint("merge"), "id").select("id", "part", F.explode(_surroundings("text", "anchors")).alias("piece"))
+    sharded = pieces.select("part", "piece.anchor", "id", "piece.first", "piece.bytes").repartition("anchor").sortWithinPartitions("anchor", "bytes", "id")
+    span = T.StructType([*sharded.select("id", "part").schema, T.StructField("first", T.IntegerType()), T.StructField("last", T.IntegerType())])
+    spans = sharded.mapInArrow(_mark_shard, span).groupBy("id").agg(F.collect_list(F.struct("part", "first", "last")).alias("spans"))
+    joined = texts.join(spans.hint("merge"), "id", "left").withColumn("spans", F.filter("spans", lambda s: s["part"] == F.col("part")))
     return joined.select("key", "id", _without("text", F.col("spans.first"), F.col("spans.last")).alias("remains"))
 
 

@@ -5,6 +5,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tallyframe.llm import repeated_bytes
 from tallyframe.llm.suffix_sort import suffix_order
@@ -51,6 +52,18 @@ def test_nothing_is_removed_from_an_empty_table(spark):
     assert repeated_bytes.repeated_bytes(none).count() == 0
 
 
+def test_whole_texts_are_shuffled_once(spark, capsys):
+    text = F.concat(F.sha2(F.expr("string(id)"), 256), F.lit("the same passage stands at the end of every one of these texts"))
+    docs = spark.range(200).select(F.col("id").alias("doc_id"), text.alias("text"))
+    found = repeated_bytes.repeated_bytes(docs)
+    found.collect()
+    found.explain()
+    plan = capsys.readouterr().out.split("== Initial Plan ==")[0]
+    shuffles = [line for line in plan.splitlines() if "Exchange" in line and "REPARTITION_BY_COL" in line and "hashpartitioning(id#" in line]
+    assert len(shuffles) == 3
+    assert sum("ReusedExchange" not in line for line in shuffles) == 1
+
+
 def test_suffix_order_matches_plain_sorting():
     picks = np.random.default_rng(1)
     for _ in range(200):
