@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyframe.operators.tabulate import spread_join
-from tallyframe.plans import associations, build, jobs, learning, rebuilds, technology
+from tallyframe.plans import associations, build, jobs, learning, profiles, rebuilds, technology
 from tallyframe.sources.tables import read_table
 
 
@@ -59,6 +59,19 @@ def test_lists_are_shuffled_whole(spark, sf_small):
         assert by_id and all(keys.count("#") == 1 for keys in by_id)
 
 
+def test_options_are_gathered_for_repeated_respondents_only(spark):
+    schema = "RESPONSEID long, A string, B string"
+    rows = [(1, "x; x ;y", "NA"), (2, "x", ";"), (2, "x;z", None), (None, "y", "w"), (None, "y", None)]
+    catalog = spark.createDataFrame([("A", "multi_select", 1), ("B", "multi_select", 2)], "column_name string, question_type string, column_position int")
+    options = spark.createDataFrame([("A", "x"), ("A", "x"), ("B", "y")], "column_name string, option_label string")
+    counts = profiles.multiselect_option_counts(spark.createDataFrame(rows, schema), catalog, options)
+    assert {tuple(row) for row in counts.collect()} == {
+        ("A", "x", 2, 2, 1.0, True), ("A", "y", 1, 2, 0.5, False), ("A", "z", 1, 2, 0.5, False), ("B", "w", 0, 1, 0.0, False),
+    }
+    once = plan_text(counts).split("Union")[-1].split("= 1)")[0]
+    assert "explode" in once and not re.search(r"Aggregate\(keys=\[[^\]]*RESPONSEID", once)
+
+
 def test_pairs_are_formed_without_comparing_items(spark):
     lists = spark.createDataFrame([(["a", "b", "c"],), (["b", "c"],)], "items array<string>")
     pairs = technology._pair_counts(lists)
