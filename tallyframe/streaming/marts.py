incremental_marts_refresh: read each batch of answers once

Symptom: A refresh reads far more rows than arrive, and joins the answers of each batch to trust levels twice.
Evidence: With 253,750 answer rows in ten batches it read 698,965 rows and shuffled 586 MB. Several stages start on a batch before its rows are kept, so executors read the same files again.
Fix: The rows of a batch are kept before anything is counted. Frustrations and tasks are split, joined to trust and counted together.
Effect: at 1 GB of input CPU 2294 -> 1864 s, shuffle 5.90 -> 5.75 GB, spill 0.00 -> 0.00 GB, read 4.87 -> 3.19 GB, longest task 28 -> 25 s, peak JVM execution memory of a task 263 -> 135 MB; at 6 GB of input CPU 7718 -> 7038 s, shuffle 35.22 -> 34.45 GB, spill 0.00 -> 0.00 GB, read 26.60 -> 17.68 GB, longest task 48 -> 52 s, peak JVM execution memory of a task 373 -> 373 MB; with hot keys, at 1 GB of input CPU 2176 -> 1921 s, shuffle 5.91 -> 5.76 GB, spill 0.00 -> 0.00 GB, read 4.87 -> 3.18 GB, longest task 28 -> 24 s, peak JVM execution memory of a task 264 -> 135 MB.

@@ -129,40 +129,26 @@ def batch_contributions(staged: DataFrame) -> DataFrame:
     counts provide, so the raw tokens are used without collapsing them into the
     long tables first (positions and repeat counts are not needed here).
     """
-    recode = {OTHER_WRITE_IN: OTHER}
-    trust = mart_models.known_trust_rows(staged)
-    fj = split_selections(staged, [ID], "ai_frustrations", out="item", pos="_pos", recode=recode).select(
-        ID, "item"
-    ).join(trust, ID)
-    cells = unpivot_matrix(
-        staged, [ID], [(RAW_TO_STAGED[raw], label, order) for raw, label, order in TASK_STATUS_COLUMNS],
-        label="status", order="status_order", value="_cell",
-    )
-    tj = split_selections(cells, [ID, "status", "status_order"], "_cell", out="item", pos="_pos", recode=recode).select(
-        ID, "item", "status", "status_order"
-    ).join(trust, ID)
-    frustration = distinct_counts_by_levels(
-        fj, ID, {"frustration_cells": [TRUST, TRUST_ORDER, "item"], "frustration_bases": [TRUST]}
-    )
-    task = distinct_counts_by_levels(
-        tj, ID,
+    # The frustrations are one more list beside the task lists, without a status: all are split, joined and counted together.
+    columns = [("ai_frustrations", None, None)] + [(RAW_TO_STAGED[raw], label, order) for raw, label, order in TASK_STATUS_COLUMNS]
+    cells = unpivot_matrix(staged, [ID], columns, label="status", order="status_order", value="_cell")
+    chosen = split_selections(
+        cells, [ID, "status", "status_order"], "_cell", out="item", pos="_pos", recode={OTHER_WRITE_IN: OTHER}
+    ).drop("_pos")
+    question = F.when(F.col("status").isNull(), "frustration").otherwise("task")
+    counts = distinct_counts_by_levels(
+        chosen.withColumn("_question", question).join(mart_models.known_trust_rows(staged), ID), ID,
         {
-            "task_cells": [TRUST, TRUST_ORDER, "item", "status", "status_order"],
-            "task_item_bases": [TRUST, "item"],
-            "task_group_bases": [TRUST],
+            "cells": ["_question", TRUST, TRUST_ORDER, "item", "status", "status_order"],
+            "item_bases": ["_question", TRUST, "item"],
+            "group_bases": ["_question", TRUST],
         },
     )
-    parts = {
-        "role": role_counters(staged),
-        "frustration": frustration.withColumnRenamed("_level", "kind"),
-        "task": task.withColumnRenamed("_level", "kind"),
-    }
-    tagged = [
-        df if "kind" in df.columns else df.select(F.lit(kind).alias("kind"), "*") for kind, df in parts.items()
-    ]
-    out = tagged[0]
-    for t in tagged[1:]:
-        out = out.unionByName(t, allowMissingColumns=True)
+    kind = F.concat_ws("_", "_question", "_level")
+    kind = F.when(kind == "frustration_group_bases", "frustration_bases").otherwise(kind)
+    lists = counts.withColumn("kind", kind).filter(F.col("kind").isin(*CONTRIBUTION_KEYS))
+    role = role_counters(staged).withColumn("kind", F.lit("role"))
+    out = role.unionByName(lists, allowMissingColumns=True)
     return out.select(
         "kind",
         F.col("developer_role").cast("string"), F.col(TRUST).cast("string"), F.col(TRUST_ORDER).cast("int"),
@@ -218,6 +204,8 @@ def apply_answer_batch(spark: SparkSession, raw_batch: DataFrame, batch_id: int,
     """
     staged = stage_responses(raw_batch, MART_COLUMNS).persist()
     try:
+        # Several stages start on the kept rows at once. Unless all rows are kept by then, each executor reads the batch again.
+        staged.count()
         batch_contributions(staged).write.mode("overwrite").parquet(f"{out}/contributions/batch={batch_id}")
     finally:
         staged.unpersist()

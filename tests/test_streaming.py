@@ -1,12 +1,14 @@
 """Streaming jobs: the final rows equal the batch definition, and a stop and restart changes nothing."""
 
 import datetime
+import re
 import tempfile
 
 import pytest
 from pyspark.sql import functions as F
 
 from tallyframe.plans import jobs, sql
+from tallyframe.plans.schema import TASK_STATUS_COLUMNS, TRUST_LEVELS
 from tallyframe.streaming import events as se
 from tallyframe.streaming import marts as sm
 from tallyframe.streaming.tables import progress_folder, stored_rows
@@ -78,6 +80,29 @@ def test_incremental_refresh_any_order_and_replay(spark, sf_small):
         assert expected.exceptAll(got[name]).count() == 0, name
 
 
+def test_lists_of_a_batch_meet_trust_in_one_join(spark):
+    trust, other = TRUST_LEVELS[0][0], TRUST_LEVELS[1][0]
+    rows = [
+        (1, "Dev", trust, "Other (write in):;x; ", "x;x", None, None, None, "Other"),
+        (1, "Dev", None, "x;y", None, "x", None, None, None),
+        (2, "Dev", trust, None, ";", None, None, None, "x"),
+        (3, None, "Unsure", "x", "x", None, None, None, None),
+        (None, "Dev", other, "x", "x", None, None, None, None),
+    ]
+    staged = spark.createDataFrame(rows, ", ".join(f"{c} {'long' if c == sm.ID else 'string'}" for c in sm.MART_COLUMNS))
+    contributions = sm.batch_contributions(staged)
+    plan = contributions._jdf.queryExecution().optimizedPlan().toString()
+    assert len(re.findall(r"\bJoin\b", plan)) == 1
+    first, second, last = (TASK_STATUS_COLUMNS[i][1] for i in (0, 1, -1))
+    found = [(r.kind, r.item, r.status, r.n) for r in contributions.filter("kind != 'role'").collect()]
+    assert sorted(found, key=str) == sorted([
+        ("frustration_cells", "Other", None, 1), ("frustration_cells", "x", None, 1), ("frustration_cells", "y", None, 1),
+        ("frustration_bases", None, None, 1), ("task_group_bases", None, None, 2),
+        ("task_cells", "x", first, 1), ("task_cells", "x", second, 1), ("task_cells", "x", last, 1), ("task_cells", "Other", last, 1),
+        ("task_item_bases", "x", None, 2), ("task_item_bases", "Other", None, 1),
+    ], key=str)
+
+
 @pytest.mark.parametrize(
     "name",
     ["deduplicated_events", "response_status_upsert", "completed_responses_stream", "daily_completions_windowed",
