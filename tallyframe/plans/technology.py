technology_admiration: hold less per respondent and technology

Symptom: Tasks spill when memory is short, because they hold a row for every respondent and technology.
Evidence: Over 253,750 answer rows one task held 268 MB, and 353 MB were shuffled. Each held row had a level name and three numbers for three yes-or-no facts.
Fix: The three facts are bits of one number, and the level name is gone: the row of a whole category is the one without a technology.
Effect: at 1 GB of input CPU 1332 -> 1020 s, shuffle 1.79 -> 1.25 GB, spill 3.02 -> 1.06 GB, read 0.29 -> 0.29 GB, longest task 84 -> 76 s, peak JVM execution memory of a task 1107 -> 885 MB; at 6 GB of input CPU 5294 -> 5070 s, shuffle 10.09 -> 6.85 GB, spill 10.03 -> 6.67 GB, read 1.74 -> 1.74 GB, longest task 109 -> 111 s, peak JVM execution memory of a task 671 -> 885 MB; with hot keys, at 1 GB of input CPU 1290 -> 1008 s, shuffle 1.80 -> 1.25 GB, spill 3.03 -> 1.06 GB, read 0.29 -> 0.29 GB, longest task 85 -> 74 s, peak JVM execution memory of a task 1107 -> 885 MB.

@@ -15,44 +15,43 @@ from pyspark.sql import functions as F
 from tallyframe.functions.numbers import half_up_share
 
 ID = "response_id"
+RELATION_BITS = {"have": 1, "want": 2, "admired": 4}
 
 
 def technology_admiration(usage: DataFrame) -> DataFrame:
     """Per (category, technology): users, wanters, admirers among users, and two shares.
 
     ``usage`` may repeat (respondent, category, relation, technology) rows: every
-    aggregate here is a max flag or a distinct count.
+    aggregate here is a set bit or a distinct count.
     """
-    rel = F.col("relation")
     # Every token is counted at two levels in the same passes: per technology and per
-    # category (technology left null).  Per respondent and level, max flags; per level,
-    # sums of those flags -- at the category level the want flag sums to the distinct
-    # respondents wanting anything in the category.  A window over the aggregate-sized
-    # rows then attaches that base to each technology row.
-    levels = F.array(
-        F.struct(F.lit("technology").alias("_level"), F.col("technology").alias("_tech")),
-        F.struct(F.lit("category").alias("_level"), F.lit(None).cast("string").alias("_tech")),
-    )
+    # category (technology left null).  A row per respondent and level is held until all
+    # tokens are read, so it is kept short: one number has a bit for each relation.  At the
+    # category level, the want bit counts the respondents wanting anything in the category.
+    # A window over the aggregate-sized rows then attaches that base to each technology row.
+    levels = F.explode(F.array("technology", F.lit(None).cast("string"))).alias("technology")
+    bits = F.lit(0)
+    for relation, bit in RELATION_BITS.items():
+        bits = F.when(F.col("relation") == relation, bit).otherwise(bits)
     per_id = (
-        usage.select(ID, "category", rel.alias("_rel"), F.inline(levels))
-        .groupBy("_level", "category", "_tech", ID)
-        .agg(
-            F.max((F.col("_rel") == "have").cast("int")).alias("_have"),
-            F.max((F.col("_rel") == "want").cast("int")).alias("_want"),
-            F.max((F.col("_rel") == "admired").cast("int")).alias("_admired"),
-        )
-    )
-    counts = per_id.groupBy("_level", "category", "_tech").agg(
-        F.sum("_have").cast("long").alias("used_count"),
-        F.sum("_want").cast("long").alias("wanted_count"),
-        F.sum(F.col("_have") * F.col("_admired")).cast("long").alias("admired_count"),
+        usage.select(ID, "category", bits.alias("_bits"), levels)
+        .groupBy("category", "technology", ID)
+        .agg(F.bit_or("_bits").alias("_bits"))
     )
-    with_base = counts.withColumn(
-        "_want_base",
-        F.max(F.when(F.col("_level") == "category", F.col("wanted_count"))).over(Window.partitionBy("category")),
+
+    def respondents(*relations: str) -> Column:
+        wanted = sum(RELATION_BITS[relation] for relation in relations)
+        return F.count_if(F.col("_bits").bitwiseAND(wanted) == wanted)
+
+    counts = per_id.groupBy("category", "technology").agg(
+        respondents("have").alias("used_count"),
+        respondents("want").alias("wanted_count"),
+        respondents("have", "admired").alias("admired_count"),
     )
-    return with_base.filter(F.col("_level") == "technology").select(
-        "category", F.col("_tech").alias("technology"), "used_count", "wanted_count", "admired_count",
+    of_category = F.when(F.col("technology").isNull(), F.col("wanted_count"))
+    with_base = counts.withColumn("_want_base", F.max(of_category).over(Window.partitionBy("category")))
+    return with_base.filter(F.col("technology").isNotNull()).select(
+        "category", "technology", "used_count", "wanted_count", "admired_count",
         half_up_share(F.col("admired_count"), F.col("used_count")).alias("admired_share"),
         half_up_share(F.col("wanted_count"), F.col("_want_base")).alias("desired_share"),
     )

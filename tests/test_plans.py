@@ -72,6 +72,18 @@ def test_options_are_gathered_for_repeated_respondents_only(spark):
     assert "explode" in once and not re.search(r"Aggregate\(keys=\[[^\]]*RESPONSEID", once)
 
 
+def test_admiration_holds_one_number_per_respondent_and_technology(spark):
+    rows = [
+        (1, "A", "have", "x"), (1, "A", "have", "x"), (1, "A", "admired", "x"), (1, "A", "want", "y"), (2, "A", "admired", "x"),
+        (2, "A", "want", "x"), (2, "A", "want", "y"), (None, "A", "have", "x"), (None, "A", "admired", "x"), (3, "B", "admired", "x"),
+    ]
+    usage = spark.createDataFrame(rows, "response_id long, category string, relation string, technology string")
+    result = technology.technology_admiration(usage)
+    assert {tuple(row) for row in result.collect()} == {("A", "x", 2, 1, 2, 1.0, 0.5), ("A", "y", 0, 2, 0, None, 1.0), ("B", "x", 0, 0, 0, None, None)}
+    held = re.findall(r"Aggregate\(keys=\[([^\]]*response_id[^\]]*)\], functions=\[([^\]]*)\]", plan_text(result))
+    assert held and all(keys.count("#") == 3 and functions.count("#") == 1 for keys, functions in held)
+
+
 def test_pairs_are_formed_without_comparing_items(spark):
     lists = spark.createDataFrame([(["a", "b", "c"],), (["b", "c"],)], "items array<string>")
     pairs = technology._pair_counts(lists)
